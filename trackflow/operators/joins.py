@@ -1,0 +1,21 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table (in rows) that is shipped to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``lookup`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the lookup table only (a cheap job on a dimension
+    table). Beyond the limit the table is left to a shuffle join, so a lookup
+    that grows with the data never floods executor memory.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup

@@ -81,10 +81,10 @@ GROUP BY t.timeout_s, protocol"""
 DEVICE_ARRIVALS_PER_DAY_SQL = readings_cte(
     f", {BATCH_GAPS_SQL.strip()}, "
     """arr AS (
-  SELECT CAST(to_timestamp(batch_time) AS DATE) AS day, protocol, count(*) AS arrivals
+  SELECT CAST(make_timestamp(batch_time * 1000000) AS DATE) AS day, protocol, count(*) AS arrivals
   FROM gaps WHERE gap IS NULL OR gap > 3600 GROUP BY ALL
 ), dev AS (
-  SELECT CAST(to_timestamp(epoch_us("timestamp") // 5000000 * 5) AS DATE) AS day, protocol,
+  SELECT CAST(make_timestamp(epoch_us("timestamp") // 5000000 * 5000000) AS DATE) AS day, protocol,
          count(DISTINCT id) AS devices
   FROM readings GROUP BY ALL
 )

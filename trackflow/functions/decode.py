@@ -53,16 +53,32 @@ def _string_map_ok(field: str) -> Column:
     )
 
 
-def decode_values(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
+def _lenient_speed_ok() -> Column:
+    """Speed as an older parser read it: an integer, a decimal or numeric text."""
+    v = F.col("_r.speed")
+    t = F.schema_of_variant(v)
+    as_number = F.try_variant_get(v, "$", "double")
+    numeric = t.isin("BIGINT", "DOUBLE", "FLOAT", "STRING") | t.startswith("DECIMAL")
+    in_range = as_number.between(float(-(2**31)), float(2**31 - 1))
+    return F.coalesce(t.isNull() | (t == "VOID") | (numeric & in_range), F.lit(False))
+
+
+def decode_values(
+    envelopes: DataFrame, value_col: str = "value", lenient_speed: bool = False
+) -> DataFrame:
     """Add the seven reading fields and ``reject_reason`` to envelope rows.
 
     Accepted rows have ``reject_reason`` null; absent or null numbers become 0,
     an absent protocol stays null, text is kept exactly. Rejected rows keep
     null reading fields. All envelope columns are kept.
+
+    ``lenient_speed`` reproduces the older archive job, which read a decimal
+    or numeric text speed (``20.7``, ``"20"``) as its integer part.
     """
     text = F.col(value_col).cast("string")
+    schema = _PARSE_SCHEMA.replace("speed int", "speed variant") if lenient_speed else _PARSE_SCHEMA
     parsed = envelopes.withColumn(
-        "_r", F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+        "_r", F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt"})
     )
     # Jackson stops after the first value, so trailing text must be checked apart.
     ends_as_object = F.expr(
@@ -80,6 +96,8 @@ def decode_values(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("_r._corrupt").isNotNull() | ~ends_as_object, classify)
         .when(~(_string_ok("protocol") & _string_map_ok("metaData")), F.lit("bad_type"))
     )
+    if lenient_speed:
+        reason = F.when(reason.isNull() & ~_lenient_speed_ok(), F.lit("bad_type")).otherwise(reason)
     parsed = parsed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
 
@@ -90,7 +108,11 @@ def decode_values(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
         "id": number("id", 0),
         "lat": number("lat", 0.0),
         "lon": number("lon", 0.0),
-        "speed": number("speed", 0),
+        "speed": (
+            F.when(ok, F.coalesce(F.try_variant_get("_r.speed", "$", "double").cast("int"), F.lit(0)))
+            if lenient_speed
+            else number("speed", 0)
+        ),
         "protocol": F.when(ok, F.variant_get(F.col("_r.protocol"), "$", "string")),
         "fuel": number("fuel", 0),
         "metaData": F.when(

@@ -1,0 +1,182 @@
+"""A ``foreachBatch`` driver that finalizes event-time chunks behind a watermark.
+
+Results that depend on all records of a time period (a micro-batch's offset
+range, a device's previous batch, an hour's distinct devices) can only be
+written once no more records of that period can arrive. Each trigger:
+
+1. prepares its records (decode, event-time column ``batch_time``),
+2. advances the watermark: the largest timestamp seen minus the allowed
+   lateness; periods are closed in chunks of ``chunk_s`` seconds,
+3. appends records of still-open chunks to a pending folder (one folder per
+   epoch, partitioned by chunk, never rewritten),
+4. finalizes the chunks the watermark has just closed: their pending records
+   are read back once, by partition pruning, and handed to ``emit``,
+5. hands records of already-closed chunks to ``emit_late``.
+
+State (watermark and the job's own tables) is versioned per epoch next to
+Spark's offset checkpoint, so a retried epoch recomputes the same result and a
+restart resumes exactly. ``finish`` closes every open chunk at the end of a
+bounded input (a replay or backfill); a continuously running job never calls it.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from trackflow.streaming.state import VersionedState
+
+META = T.StructType(
+    [T.StructField("max_ts_us", T.LongType()), T.StructField("bound", T.LongType())]
+)
+
+
+class FinalizingJob:
+    """Base class: subclasses define ``prepare``, ``pending_schema``, ``emit`` and ``emit_late``."""
+
+    name = "job"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        lateness_s: int,
+        chunk_s: int = 3600,
+    ):
+        self.spark = spark
+        self.out = out_dir.rstrip("/")
+        self.lateness_s = lateness_s
+        self.chunk_s = chunk_s
+        self.state = VersionedState(spark, f"{self.out}/state")
+        self.checkpoint = f"{self.out}/checkpoint"
+
+    # Hooks -----------------------------------------------------------------
+    pending_schema: T.StructType
+
+    def prepare(self, batch: DataFrame, version: int) -> DataFrame:
+        """Records of a trigger with ``timestamp`` and ``batch_time`` (epoch seconds)."""
+        raise NotImplementedError
+
+    def emit(self, final: DataFrame, version: int, bound: int) -> None:
+        """Write results for records of chunks closed in this epoch (all batch_time < bound)."""
+        raise NotImplementedError
+
+    def emit_late(self, late: DataFrame, version: int) -> None:
+        """Handle records that arrive after their chunk was closed."""
+
+    def side_outputs(self, rows: DataFrame, version: int) -> None:
+        """Write per-trigger outputs (for example a quarantine) from the prepared rows."""
+
+    # Driver ----------------------------------------------------------------
+    def _meta(self, version: int) -> tuple[int | None, int | None]:
+        row = self.state.read("meta", version, META).first()
+        return (None, None) if row is None else (row["max_ts_us"], row["bound"])
+
+    def _pending_paths(self, upto: int) -> list[str]:
+        return [f"{self.state.root}/pending/v={v}" for v in self.state.versions("pending") if v <= upto]
+
+    def _read_pending(self, upto: int, lo_chunk: int | None, hi_chunk: int) -> DataFrame:
+        paths = self._pending_paths(upto)
+        schema = T.StructType(list(self.pending_schema.fields) + [T.StructField("chunk", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(*paths)
+        cond = F.col("chunk") < F.lit(hi_chunk)
+        if lo_chunk is not None:
+            cond = cond & (F.col("chunk") >= F.lit(lo_chunk))
+        return df.filter(cond).drop("chunk")
+
+    def _advance(self, version: int, rows: DataFrame | None, final_flush: bool) -> None:
+        max_ts, bound_prev = self._meta(version)
+        if rows is not None:
+            batch_max = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+            if batch_max is not None:
+                max_ts = batch_max if max_ts is None else max(max_ts, batch_max)
+        if max_ts is None:
+            return
+        unit = self.chunk_s
+        if final_flush:
+            bound = (max_ts // 1_000_000 // unit) * unit + unit
+        else:
+            bound = ((max_ts // 1_000_000 - self.lateness_s) // unit) * unit
+        if bound_prev is not None:
+            bound = max(bound, bound_prev)
+        if rows is not None:
+            fresh = rows if bound_prev is None else rows.filter(F.col("batch_time") >= F.lit(bound_prev))
+            fresh = fresh.select(*self.pending_schema.fieldNames()).withColumn(
+                "chunk", F.floor(F.col("batch_time") / F.lit(unit)).cast("long")
+            )
+            fresh.write.mode("overwrite").partitionBy("chunk").parquet(
+                f"{self.state.root}/pending/v={version}"
+            )
+            if bound_prev is not None:
+                late = rows.filter(F.col("batch_time") < F.lit(bound_prev))
+                self.emit_late(late, version)
+        if bound_prev is None or bound > bound_prev:
+            lo = None if bound_prev is None else bound_prev // unit
+            final = self._read_pending(version, lo, bound // unit)
+            self.emit(final, version, bound)
+        meta = self.spark.createDataFrame([(max_ts, bound)], META)
+        self.state.write("meta", version, meta.coalesce(1))
+
+    def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """The ``foreachBatch`` function: one epoch, stored as version 2 * epoch."""
+        if batch.isEmpty():
+            return
+        version = 2 * epoch_id
+        rows = self.prepare(batch, version).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.side_outputs(rows, version)
+            self._advance(version, rows, final_flush=False)
+        finally:
+            rows.unpersist()
+
+    def finish(self) -> None:
+        """Close every open chunk at the end of a bounded input (idempotent)."""
+        done = self.state.versions("meta")
+        if not done or done[-1] % 2 == 1:
+            return
+        self._advance(done[-1] + 1, None, final_flush=True)
+
+    def start(
+        self,
+        stream: DataFrame,
+        trigger: dict | None = None,
+        query_name: str | None = None,
+    ) -> StreamingQuery:
+        writer = (
+            stream.writeStream.foreachBatch(self.process_batch)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+        )
+        if query_name:
+            writer = writer.queryName(query_name)
+        return writer.start()
+
+    def run_to_end(self, stream: DataFrame, finish: bool = True) -> None:
+        """Consume everything available, then (for a bounded input) close all chunks."""
+        query = self.start(stream)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        if finish:
+            self.finish()
+
+
+def read_versioned_output(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Read an output written per version and keep the latest row per key."""
+    full = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    latest = F.max(F.struct("version", *[c for c in schema.fieldNames() if c not in keys])).alias("_l")
+    return df.groupBy(*keys).agg(latest).select(
+        *[F.col(c) if c in keys else F.col(f"_l.{c}").alias(c) for c in schema.fieldNames()]
+    )
+

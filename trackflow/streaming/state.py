@@ -1,0 +1,56 @@
+"""Versioned state tables for ``foreachBatch`` jobs.
+
+A stream job keeps its state (devices, protocols, pending records, watermark)
+as small Parquet tables, one version per micro-batch epoch, in a folder next
+to Spark's offset checkpoint. Epoch ``e`` reads the newest committed version
+before ``e`` and writes version ``e`` with ``overwrite``; a retried epoch
+therefore recomputes from the same inputs and replaces its own output, and
+state and offsets always move together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class VersionedState:
+    """Per-epoch snapshots of named tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def versions(self, name: str) -> list[int]:
+        """Committed versions of a table (those with a success marker), ascending."""
+        fs, base = self._fs_path(f"{self.root}/{name}")
+        if not fs.exists(base):
+            return []
+        found = []
+        for status in fs.listStatus(base):
+            label = status.getPath().getName()
+            if not label.startswith("v="):
+                continue
+            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(label[2:]))
+        return sorted(found)
+
+    def latest_before(self, name: str, epoch: int) -> int | None:
+        older = [v for v in self.versions(name) if v < epoch]
+        return older[-1] if older else None
+
+    def read(self, name: str, epoch: int, schema: StructType) -> DataFrame:
+        """The newest committed version before ``epoch``, or an empty table."""
+        v = self.latest_before(name, epoch)
+        if v is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={v}")
+
+    def write(self, name: str, epoch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={epoch}")

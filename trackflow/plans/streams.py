@@ -112,3 +112,12 @@ SELECT * FROM s WHERE written_at <= (SELECT max(written_at) FROM s)
 """
 
 DEVICE_ARRIVALS_STREAM_SQL = DEVICE_ARRIVALS_SQL
+
+
+def hourly_devices_stream(spark: SparkSession, data_dir: str, lateness_s: int = DAY_S) -> DataFrame:
+    """Streaming distinct devices and readings per protocol and hour, each hour written once."""
+    from trackflow.streaming.hourly import HourlyDevicesJob
+
+    job = HourlyDevicesJob(spark, run_folder(spark, "hourly-devices-stream"), lateness_s=lateness_s)
+    job.run_to_end(log_stream(spark, data_dir))
+    return job.read_hours()

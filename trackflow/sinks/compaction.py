@@ -1,0 +1,112 @@
+"""Compaction of a partitioned Parquet archive.
+
+The rows of every (topic, kafkaPartition) folder are rewritten by one Spark
+job into at most ceil(folder bytes / target) files (and never more files than
+the folder had), staged in a hidden folder. Each partition folder is then
+swapped with one directory rename: the old folder moves into a hidden
+``_superseded-<run>`` folder and the staged one takes its place. A reader
+lists either the old folder or the new one, never a mix of their files.
+Hidden folders (leading underscore) are ignored by Spark readers; the
+superseded files are kept for the operator to remove.
+"""
+
+from __future__ import annotations
+
+import math
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from trackflow.schemas import ARCHIVE, ARCHIVE_PARTITIONS
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+@dataclass
+class FolderStats:
+    topic: str
+    kafka_partition: str
+    path: str
+    files: int
+    bytes: int
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _visible(name: str) -> bool:
+    return not (name.startswith("_") or name.startswith("."))
+
+
+def list_partition_folders(spark: SparkSession, archive_path: str) -> list[FolderStats]:
+    """Data files and bytes of each topic=/kafkaPartition= folder (metadata only)."""
+    fs, root = _fs(spark, archive_path)
+    out = []
+    if not fs.exists(root):
+        return out
+    for t in fs.listStatus(root):
+        tname = t.getPath().getName()
+        if not t.isDirectory() or not tname.startswith("topic="):
+            continue
+        for k in fs.listStatus(t.getPath()):
+            kname = k.getPath().getName()
+            if not k.isDirectory() or not kname.startswith("kafkaPartition="):
+                continue
+            files = [f for f in fs.listStatus(k.getPath()) if f.isFile() and _visible(f.getPath().getName())]
+            out.append(
+                FolderStats(
+                    tname.split("=", 1)[1], kname.split("=", 1)[1], k.getPath().toString(),
+                    len(files), sum(f.getLen() for f in files),
+                )
+            )
+    return out
+
+
+def compact_archive(
+    spark: SparkSession, archive_path: str, target_bytes: int = TARGET_FILE_BYTES
+) -> list[FolderStats]:
+    """Rewrite each partition folder of the archive into fewer, larger files.
+
+    Returns the folders that were rewritten. Rows (repeats included), columns
+    and partition folders are unchanged.
+    """
+    folders = [f for f in list_partition_folders(spark, archive_path) if f.files > 1]
+    if not folders:
+        return []
+    run = uuid.uuid4().hex[:12]
+    root = archive_path.rstrip("/")
+    staging = f"{root}/_staging-{run}"
+    plan = spark.createDataFrame(
+        [
+            (f.topic, int(f.kafka_partition), max(1, min(f.files, math.ceil(f.bytes / target_bytes))))
+            for f in folders
+        ],
+        "topic string, kafkaPartition int, _files int",
+    )
+    rows = spark.read.schema(ARCHIVE).parquet(archive_path).join(
+        F.broadcast(plan), list(ARCHIVE_PARTITIONS)
+    )
+    slot = F.pmod(F.xxhash64("offset", "timestamp", "id"), F.col("_files"))
+    (
+        rows.repartition(*ARCHIVE_PARTITIONS, slot)
+        .drop("_files")
+        .write.mode("overwrite")
+        .partitionBy(*ARCHIVE_PARTITIONS)
+        .parquet(staging)
+    )
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, root)
+    for f in folders:
+        rel = f"topic={f.topic}/kafkaPartition={f.kafka_partition}"
+        old = jvm.org.apache.hadoop.fs.Path(f.path)
+        new = jvm.org.apache.hadoop.fs.Path(f"{staging}/{rel}")
+        aside = jvm.org.apache.hadoop.fs.Path(f"{root}/_superseded-{run}/{rel}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(old, aside) or not fs.rename(new, old):
+            raise RuntimeError(f"could not swap compacted folder {rel}")
+    return folders

@@ -85,10 +85,20 @@ def decode_values(
         f"endswith(rtrim('{_JSON_SPACE}', CAST({value_col} AS STRING)), '}}')"
     )
     strict = F.try_parse_json(text)
+    kind = F.schema_of_variant(strict)
+    trimmed = F.expr(f"rtrim('{_JSON_SPACE}', ltrim('{_JSON_SPACE}', CAST({value_col} AS STRING)))")
+    # The parsers stop after the first JSON value, so the text must also end
+    # where that value ends; anything after it makes the text invalid JSON.
+    whole_value = (
+        F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
+        .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
+        .when(kind == "STRING", trimmed.endswith('"'))
+        .otherwise(~trimmed.rlike(r"\s"))
+    )
     # Only reached for rejected values: tell malformed text from other JSON.
     classify = (
-        F.when(strict.isNull(), F.lit("not_json"))
-        .when(~F.schema_of_variant(strict).startswith("OBJECT"), F.lit("not_object"))
+        F.when(strict.isNull() | ~whole_value, F.lit("not_json"))
+        .when(~kind.startswith("OBJECT"), F.lit("not_object"))
         .otherwise(F.lit("bad_type"))
     )
     reason = (

@@ -75,19 +75,22 @@ class FinalizingJob:
         row = self.state.read("meta", version, META).first()
         return (None, None) if row is None else (row["max_ts_us"], row["bound"])
 
-    def _pending_paths(self, upto: int) -> list[str]:
-        return [f"{self.state.root}/pending/v={v}" for v in self.state.versions("pending") if v <= upto]
-
     def _read_pending(self, upto: int, lo_chunk: int | None, hi_chunk: int) -> DataFrame:
-        paths = self._pending_paths(upto)
-        schema = T.StructType(list(self.pending_schema.fields) + [T.StructField("chunk", T.LongType())])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(*paths)
-        cond = F.col("chunk") < F.lit(hi_chunk)
+        """Pending records of versions up to ``upto`` in chunks [lo_chunk, hi_chunk).
+
+        Versions and chunks are partition folders, so both bounds prune files.
+        """
+        schema = T.StructType(
+            list(self.pending_schema.fields)
+            + [T.StructField("v", T.LongType()), T.StructField("chunk", T.LongType())]
+        )
+        if not self.state.versions("pending"):
+            return self.spark.createDataFrame([], self.pending_schema)
+        df = self.spark.read.schema(schema).parquet(f"{self.state.root}/pending")
+        cond = (F.col("v") <= F.lit(upto)) & (F.col("chunk") < F.lit(hi_chunk))
         if lo_chunk is not None:
             cond = cond & (F.col("chunk") >= F.lit(lo_chunk))
-        return df.filter(cond).drop("chunk")
+        return df.filter(cond).drop("v", "chunk")
 
     def _advance(self, version: int, rows: DataFrame | None, final_flush: bool) -> None:
         max_ts, bound_prev = self._meta(version)

@@ -69,17 +69,21 @@ def decode_values(
     """Add the seven reading fields and ``reject_reason`` to envelope rows.
 
     Accepted rows have ``reject_reason`` null; absent or null numbers become 0,
-    an absent protocol stays null, text is kept exactly. Rejected rows keep
-    null reading fields. All envelope columns are kept.
+    an absent protocol stays null, text is kept exactly. The reading fields of
+    rejected rows carry no meaning. All envelope columns are kept.
 
     ``lenient_speed`` reproduces the older archive job, which read a decimal
     or numeric text speed (``20.7``, ``"20"``) as its integer part.
     """
     text = F.col(value_col).cast("string")
     schema = _PARSE_SCHEMA.replace("speed int", "speed variant") if lenient_speed else _PARSE_SCHEMA
-    parsed = envelopes.withColumn(
-        "_r", F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    )
+    # The parsed struct is produced by a generator, which filters cannot be
+    # pushed through: the JSON is parsed once per record even when a later
+    # filter on the reject reason refers to many of its fields.
+    parsed_struct = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = envelopes.select("*", F.inline(F.array(parsed_struct.alias("_r")))).withColumn(
+        "_r", F.struct(*[F.col(f) for f in (*READING_FIELDS, "_corrupt")])
+    ).drop(*READING_FIELDS, "_corrupt")
     # Jackson stops after the first value, so trailing text must be checked apart.
     ends_as_object = F.expr(
         f"endswith(rtrim('{_JSON_SPACE}', CAST({value_col} AS STRING)), '}}')"
@@ -101,33 +105,34 @@ def decode_values(
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
         .otherwise(F.lit("bad_type"))
     )
+    types_ok = _string_ok("protocol") & _string_map_ok("metaData")
+    if lenient_speed:
+        types_ok = types_ok & _lenient_speed_ok()
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
         .when(F.col("_r._corrupt").isNotNull() | ~ends_as_object, classify)
-        .when(~(_string_ok("protocol") & _string_map_ok("metaData")), F.lit("bad_type"))
+        .when(~types_ok, F.lit("bad_type"))
     )
-    if lenient_speed:
-        reason = F.when(reason.isNull() & ~_lenient_speed_ok(), F.lit("bad_type")).otherwise(reason)
     parsed = parsed.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
 
+    # Fields are read unconditionally: a filter on reject_reason is evaluated
+    # once, and guarding each field with it would repeat the checks per field.
     def number(field: str, zero) -> Column:
-        return F.when(ok, F.coalesce(F.col(f"_r.{field}"), F.lit(zero)))
+        return F.coalesce(F.col(f"_r.{field}"), F.lit(zero))
 
+    speed = (
+        F.coalesce(F.try_variant_get("_r.speed", "$", "double").cast("int"), F.lit(0))
+        if lenient_speed
+        else number("speed", 0)
+    )
     fields = {
         "id": number("id", 0),
         "lat": number("lat", 0.0),
         "lon": number("lon", 0.0),
-        "speed": (
-            F.when(ok, F.coalesce(F.try_variant_get("_r.speed", "$", "double").cast("int"), F.lit(0)))
-            if lenient_speed
-            else number("speed", 0)
-        ),
-        "protocol": F.when(ok, F.variant_get(F.col("_r.protocol"), "$", "string")),
+        "speed": speed,
+        "protocol": F.try_variant_get(F.col("_r.protocol"), "$", "string"),
         "fuel": number("fuel", 0),
-        "metaData": F.when(
-            ok, F.variant_get(F.col("_r.metaData"), "$", "map<string,string>")
-        ),
+        "metaData": F.try_variant_get(F.col("_r.metaData"), "$", "map<string,string>"),
     }
     return parsed.withColumns(fields).drop("_r")
 

@@ -14,6 +14,7 @@ from trackflow.plans import (
     places,
     presence,
     readings,
+    steps,
     streams,
     traces,
 )
@@ -57,6 +58,14 @@ BATCH_CASES = [
     (traces.manifest_conflicts, traces.MANIFEST_CONFLICTS_SQL),
     (places.stop_place_regions, places.STOP_PLACE_REGIONS_SQL),
     (archive.archive_resume_from_position, archive.ARCHIVE_RESUME_SQL),
+    (steps.scan_from_offsets, steps.SCAN_FROM_OFFSETS_SQL),
+    (steps.archive_project, steps.ARCHIVE_PROJECT_SQL),
+    (steps.batch_dedup, steps.BATCH_DEDUP_SQL),
+    (steps.device_seen_flag, steps.DEVICE_SEEN_FLAG_SQL),
+    (steps.protocol_count, steps.PROTOCOL_COUNT_SQL),
+    (steps.micro_batch, steps.MICRO_BATCH_SQL),
+    (steps.totals_project, steps.TOTALS_PROJECT_SQL),
+    (steps.offset_high_water_query, steps.OFFSET_HIGH_WATER_SQL),
 ]
 
 STREAM_CASES = [

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackflow.session import reliable_checkpoint
+
 _NEIGHBOURS = [(dl, do) for dl in (-1, 0, 1) for do in (-1, 0, 1)]
 
 
@@ -50,11 +52,11 @@ def connected_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
     have not settled after ``max_rounds`` rounds (pointer jumping makes this
     logarithmic in the component diameter).
     """
-    labels = cells.select(
-        "cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label")
-    ).checkpoint(eager=True)
+    labels = reliable_checkpoint(
+        cells.select("cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label"))
+    )
     for _ in range(max_rounds):
-        nxt = _propagate(labels).checkpoint(eager=True)
+        nxt = reliable_checkpoint(_propagate(labels))
         changed = nxt.join(
             labels.withColumnRenamed("label", "_old"), ["cell_lat", "cell_lon"]
         ).filter(F.col("label") != F.col("_old")).limit(1).count()

@@ -14,7 +14,7 @@ from trackflow.operators.lineage import archive_rows, exact_rows, offset_high_wa
 from trackflow.plans.readings import readings_cte
 from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_connected_devices
 from trackflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITIONS, LEGACY_ARCHIVE, TOTALS
-from trackflow.session import run_folder, table_path
+from trackflow.session import reliable_checkpoint, run_folder, table_path
 from trackflow.sinks.compaction import compact_archive
 from trackflow.sources.tables import read_archive, read_message_log
 from trackflow.streaming.connected_devices import totals_rows
@@ -126,7 +126,7 @@ def upsert_totals(spark: SparkSession, rows: DataFrame, totals_path: str) -> Non
         & (existing["written_at"] == incoming["written_at"]),
         "left_anti",
     )
-    merged = incoming.unionByName(kept.select(*incoming.columns)).checkpoint(eager=True)
+    merged = reliable_checkpoint(incoming.unionByName(kept.select(*incoming.columns)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackflow.operators.components import connected_cells
 from trackflow.plans.devices import grid_cells, with_fix
 from trackflow.plans.readings import load_readings, readings_cte
+from trackflow.session import reliable_checkpoint
 
 # Busy zero-speed cells and the smallest cell of their 8-connected region (DuckDB SQL).
 STOP_PLACE_REGIONS_SQL = readings_cte(
@@ -40,11 +41,10 @@ def stop_place_regions(spark: SparkSession, data_dir: str, min_readings: int = 5
     or corner form a region, named by its smallest (cell_lat, cell_lon).
     """
     standing = grid_cells(with_fix(load_readings(spark, data_dir).filter(F.col("speed") == 0)))
-    busy = (
+    busy = reliable_checkpoint(
         standing.groupBy("cell_lat", "cell_lon")
         .agg(F.count(F.lit(1)).alias("readings"))
         .filter(F.col("readings") >= min_readings)
-        .checkpoint(eager=True)
     )
     regions = connected_cells(busy.select("cell_lat", "cell_lon"))
     return busy.join(regions, ["cell_lat", "cell_lon"]).select(

@@ -6,14 +6,12 @@ All share the presence operators; the defaults are the job's parameters
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.defaults import BATCH_WIDTH_S, DEVICE_TIMEOUT_S, PROTOCOL_TIMEOUT_S
-from trackflow.functions.decode import accepted_readings, decode_values, rejected_records
 from trackflow.operators import presence as P
-from trackflow.plans.readings import load_readings, readings_cte
+from trackflow.plans.readings import decode_log_to_table, load_readings, read_decoded, readings_cte
 from trackflow.session import run_folder
 from trackflow.sinks.files import overwrite_parquet, write_quarantine
 from trackflow.sources.tables import read_message_log
@@ -132,19 +130,16 @@ def connected_devices_job(
 ) -> DataFrame:
     """Batch connected-devices job over a message log.
 
-    Decodes once, quarantines rejected records with their reason, writes the
-    running totals ``(batch_time, protocol, total)`` as Parquet and returns
-    them read back.
+    Decodes once into a durable decoded table next to the output, writes the
+    quarantine (rejected records with their reason) and the running totals
+    ``(batch_time, protocol, total)`` as Parquet, and returns them read back.
     """
-    decoded = decode_values(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_quarantine(rejected_records(decoded), quarantine_path)
-        totals = P.running_totals(
-            accepted_readings(decoded), width_s, device_timeout_s, protocol_timeout_s
-        )
-        overwrite_parquet(totals, output_path)
-    finally:
-        decoded.unpersist()
+    decoded_path = f"{output_path.rstrip('/')}_decoded"
+    decode_log_to_table(envelopes, decoded_path)
+    readings, rejects = read_decoded(spark, decoded_path)
+    write_quarantine(rejects, quarantine_path)
+    totals = P.running_totals(readings, width_s, device_timeout_s, protocol_timeout_s)
+    overwrite_parquet(totals, output_path)
     return spark.read.parquet(output_path)
 
 

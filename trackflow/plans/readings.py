@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trackflow.functions.decode import accepted_readings, decode_values, rejected_records
-from trackflow.schemas import POSITIONED_READING
+from trackflow.functions.decode import accepted_readings, decode_values
+from trackflow.schemas import POSITIONED_READING, READING_FIELDS
 from trackflow.session import run_folder
 from trackflow.sinks.files import append_parquet, write_quarantine
 from trackflow.sources.tables import read_message_log
@@ -51,6 +52,12 @@ WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
 
 READING_DECODE_SQL = ACCEPTED_READINGS_SQL
 
+# Decoded log: typed fields, raw value of rejected records, and their status.
+DECODED = T.StructType(
+    list(POSITIONED_READING.fields)
+    + [T.StructField("value", T.BinaryType()), T.StructField("status", T.StringType())]
+)
+
 
 def readings_cte(body: str) -> str:
     """Wrap a DuckDB statement so that it can read ``readings`` (accepted readings)."""
@@ -62,20 +69,43 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_readings(decode_values(read_message_log(spark, data_dir)))
 
 
-def decode_log_to_tables(
-    envelopes: DataFrame, readings_path: str, quarantine_path: str
-) -> None:
-    """Decode envelopes once and write both the readings table and the quarantine.
+def decode_log_to_table(envelopes: DataFrame, decoded_path: str) -> None:
+    """Decode a log once into a durable table partitioned by ``status``.
 
-    The decoded rows are persisted so that the two writes share one scan and
-    one parse; readings are partitioned by topic.
+    ``status`` is ``ok`` for accepted readings and the reject reason otherwise.
+    Accepted rows keep the typed fields (their raw value is dropped); rejected
+    rows keep the raw value for the quarantine. One parse and one write serve
+    both, and later steps read the compact typed table instead of re-parsing
+    or holding the whole log in memory; a lost executor recomputes from it.
     """
-    decoded = decode_values(envelopes).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_parquet(accepted_readings(decoded), readings_path, partition_by=("topic",))
-        write_quarantine(rejected_records(decoded), quarantine_path)
-    finally:
-        decoded.unpersist()
+    decoded = decode_values(envelopes)
+    status = F.coalesce(F.col("reject_reason"), F.lit("ok"))
+    out = decoded.select(
+        *READING_FIELDS, "topic", "partition", "offset", "timestamp",
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        status.alias("status"),
+    )
+    out.write.mode("append").partitionBy("status").parquet(decoded_path)
+
+
+def read_decoded(spark: SparkSession, decoded_path: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted readings, quarantine) of a decoded table; each read prunes to its partitions."""
+    decoded = spark.read.schema(DECODED).parquet(decoded_path)
+    readings = decoded.filter(F.col("status") == "ok").select(*POSITIONED_READING.fieldNames())
+    quarantine = decoded.filter(F.col("status") != "ok").select(
+        "topic", "partition", "offset", "value", F.col("status").alias("reason")
+    )
+    return readings, quarantine
+
+
+def decode_log_to_tables(envelopes: DataFrame, readings_path: str, quarantine_path: str) -> None:
+    """Write the typed readings table (by topic) and the quarantine (by reason) from one parse."""
+    spark = envelopes.sparkSession
+    staged = f"{readings_path.rstrip('/')}_decoded"
+    decode_log_to_table(envelopes, staged)
+    readings, quarantine = read_decoded(spark, staged)
+    append_parquet(readings, readings_path, partition_by=("topic",))
+    write_quarantine(quarantine, quarantine_path)
 
 
 def reading_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackflow.operators.topk import top_k_per_group
 from trackflow.plans.readings import load_readings
+from trackflow.session import reliable_checkpoint
 
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error, exact for small sets.
 HLL_LG_K = 14
@@ -76,7 +77,7 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str, share: float = 0.01
     per_device = load_readings(spark, data_dir).groupBy("id").agg(
         F.count(F.lit(1)).alias("readings_est")
     )
-    per_device = per_device.checkpoint(eager=True)
+    per_device = reliable_checkpoint(per_device)
     total = per_device.agg(F.sum("readings_est")).first()[0] or 0
     return per_device.filter(F.col("readings_est") > F.lit(share * total)).select(
         "id",

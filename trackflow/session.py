@@ -62,6 +62,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``DataFrame.checkpoint`` to the shared folder (registered first if the session has none)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,6 +19,7 @@ timeout, because a device idle that long is new again anyway.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,12 +141,23 @@ class ConnectedDevicesJob(FinalizingJob):
         self._archive(late)
 
     def emit(self, final: DataFrame, version: int, bound: int) -> None:
-        self._archive(final)
-        if self.with_presence:
-            self._presence(final.filter("accepted"), version, bound)
+        # The finalized records feed the archive and the presence state: read them once.
+        final = final.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._archive(final)
+            if self.with_presence:
+                self._presence(final.filter("accepted"), version, bound)
+        finally:
+            final.unpersist()
 
     def _presence(self, readings: DataFrame, version: int, bound: int) -> None:
-        batches = P.first_reading_per_batch(readings, self.width_s)
+        batches = P.first_reading_per_batch(readings, self.width_s).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._advance_presence(batches, version, bound)
+        finally:
+            batches.unpersist()
+
+    def _advance_presence(self, batches: DataFrame, version: int, bound: int) -> None:
         devices = self.state.read("devices", version, DEVICES)
         by_device = Window.partitionBy("id").orderBy("batch_time")
         flagged = batches.withColumn("_lag", F.lag("batch_time").over(by_device)).join(

@@ -158,7 +158,7 @@ class ConnectedDevicesJob(FinalizingJob):
             batches.unpersist()
 
     def _advance_presence(self, batches: DataFrame, version: int, bound: int) -> None:
-        devices = self.state.read("devices", version, DEVICES)
+        devices = self.read_state("devices", DEVICES)
         by_device = Window.partitionBy("id").orderBy("batch_time")
         flagged = batches.withColumn("_lag", F.lag("batch_time").over(by_device)).join(
             devices.withColumnRenamed("last_batch_time", "_state_last"), "id", "left"
@@ -175,9 +175,9 @@ class ConnectedDevicesJob(FinalizingJob):
             .agg(F.max("last_batch_time").alias("last_batch_time"))
             .filter(F.col("last_batch_time") >= F.lit(bound - self.device_timeout_s))
         )
-        self.state.write("devices", version, new_devices)
+        self.write_state("devices", version, new_devices)
 
-        protocols = self.state.read("protocols", version, PROTOCOLS)
+        protocols = self.read_state("protocols", PROTOCOLS)
         totals, new_protocols = self._running_totals(
             self.spark.read.schema(ARRIVALS).parquet(f"{self.arrivals_path}/version={version}"),
             protocols,
@@ -186,7 +186,7 @@ class ConnectedDevicesJob(FinalizingJob):
         totals_rows(totals, self.ttl_s).write.mode("overwrite").parquet(
             f"{self.totals_path}/version={version}"
         )
-        self.state.write("protocols", version, new_protocols)
+        self.write_state("protocols", version, new_protocols)
 
     def _running_totals(
         self, arrivals: DataFrame, protocols: DataFrame, bound: int

@@ -30,7 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from trackflow.streaming.state import VersionedState
 
 META = T.StructType(
-    [T.StructField("max_ts_us", T.LongType()), T.StructField("bound", T.LongType())]
+    [
+        T.StructField("max_ts_us", T.LongType()),
+        T.StructField("bound", T.LongType()),
+        T.StructField("tables", T.MapType(T.StringType(), T.LongType())),
+    ]
 )
 
 
@@ -52,6 +56,8 @@ class FinalizingJob:
         self.chunk_s = chunk_s
         self.state = VersionedState(spark, f"{self.out}/state")
         self.checkpoint = f"{self.out}/checkpoint"
+        self._tables: dict[str, int] = {}
+        self._first_chunk: int | None = None
 
     # Hooks -----------------------------------------------------------------
     pending_schema: T.StructType
@@ -73,27 +79,40 @@ class FinalizingJob:
     # Driver ----------------------------------------------------------------
     def _meta(self, version: int) -> tuple[int | None, int | None]:
         row = self.state.read("meta", version, META).first()
+        self._tables = {} if row is None else dict(row["tables"] or {})
         return (None, None) if row is None else (row["max_ts_us"], row["bound"])
 
+    def read_state(self, name: str, schema: T.StructType) -> DataFrame:
+        """The job's state table as of the previous committed epoch."""
+        return self.state.read_version(name, self._tables.get(name), schema)
+
+    def write_state(self, name: str, version: int, df: DataFrame) -> None:
+        """Write a state table for this epoch; its version is recorded in the epoch's meta row."""
+        self.state.write(name, version, df)
+        self._tables[name] = version
+
     def _read_pending(self, upto: int, lo_chunk: int | None, hi_chunk: int) -> DataFrame:
         """Pending records of versions up to ``upto`` in chunks [lo_chunk, hi_chunk).
 
-        Versions and chunks are partition folders, so both bounds prune files.
+        Pending folders are laid out chunk first (``chunk=c/v=e``), so only the
+        folders of the chunks being closed are listed and read.
         """
         schema = T.StructType(
             list(self.pending_schema.fields)
-            + [T.StructField("v", T.LongType()), T.StructField("chunk", T.LongType())]
+            + [T.StructField("chunk", T.LongType()), T.StructField("v", T.LongType())]
         )
-        if not self.state.versions("pending"):
+        root = f"{self.state.root}/pending"
+        if lo_chunk is None:
+            lo_chunk = self._first_chunk if self._first_chunk is not None else hi_chunk
+        paths = [f"{root}/chunk={c}" for c in range(lo_chunk, hi_chunk) if self.state.exists(f"pending/chunk={c}")]
+        if not paths:
             return self.spark.createDataFrame([], self.pending_schema)
-        df = self.spark.read.schema(schema).parquet(f"{self.state.root}/pending")
-        cond = (F.col("v") <= F.lit(upto)) & (F.col("chunk") < F.lit(hi_chunk))
-        if lo_chunk is not None:
-            cond = cond & (F.col("chunk") >= F.lit(lo_chunk))
-        return df.filter(cond).drop("v", "chunk")
+        df = self.spark.read.option("basePath", root).schema(schema).parquet(*paths)
+        return df.filter(F.col("v") <= F.lit(upto)).drop("v", "chunk")
 
     def _advance(self, version: int, rows: DataFrame | None, final_flush: bool) -> None:
         max_ts, bound_prev = self._meta(version)
+        self._first_chunk = self._tables.pop("first_chunk", None)
         if rows is not None:
             batch_max = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
             if batch_max is not None:
@@ -109,11 +128,20 @@ class FinalizingJob:
             bound = max(bound, bound_prev)
         if rows is not None:
             fresh = rows if bound_prev is None else rows.filter(F.col("batch_time") >= F.lit(bound_prev))
-            fresh = fresh.select(*self.pending_schema.fieldNames()).withColumn(
-                "chunk", F.floor(F.col("batch_time") / F.lit(unit)).cast("long")
+            fresh = fresh.select(*self.pending_schema.fieldNames()).withColumns(
+                {
+                    "chunk": F.floor(F.col("batch_time") / F.lit(unit)).cast("long"),
+                    "v": F.lit(version).cast("long"),
+                }
             )
-            fresh.write.mode("overwrite").partitionBy("chunk").parquet(
-                f"{self.state.root}/pending/v={version}"
+            chunks = fresh.agg(F.min("chunk")).first()[0]
+            if chunks is not None:
+                self._first_chunk = chunks if self._first_chunk is None else min(self._first_chunk, chunks)
+            (
+                fresh.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("chunk", "v")
+                .parquet(f"{self.state.root}/pending")
             )
             if bound_prev is not None:
                 late = rows.filter(F.col("batch_time") < F.lit(bound_prev))
@@ -122,7 +150,10 @@ class FinalizingJob:
             lo = None if bound_prev is None else bound_prev // unit
             final = self._read_pending(version, lo, bound // unit)
             self.emit(final, version, bound)
-        meta = self.spark.createDataFrame([(max_ts, bound)], META)
+        tables = dict(self._tables)
+        if self._first_chunk is not None:
+            tables["first_chunk"] = self._first_chunk
+        meta = self.spark.createDataFrame([(max_ts, bound, tables)], META)
         self.state.write("meta", version, meta.coalesce(1))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:

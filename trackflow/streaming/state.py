@@ -41,16 +41,35 @@ class VersionedState:
                 found.append(int(label[2:]))
         return sorted(found)
 
-    def latest_before(self, name: str, epoch: int) -> int | None:
+    def committed(self, name: str, version: int) -> bool:
+        fs, path = self._fs_path(f"{self.root}/{name}/v={version}/_SUCCESS")
+        return bool(fs.exists(path))
+
+    def exists(self, relative: str) -> bool:
+        fs, path = self._fs_path(f"{self.root}/{relative}")
+        return bool(fs.exists(path))
+
+    def latest_before(self, name: str, epoch: int, probe: int = 2) -> int | None:
+        """Newest committed version below ``epoch``.
+
+        Consecutive epochs write consecutive versions, so the previous one or
+        two are probed directly; only after a gap is the folder listed.
+        """
+        for v in range(epoch - 1, max(epoch - 1 - probe, -1), -1):
+            if self.committed(name, v):
+                return v
         older = [v for v in self.versions(name) if v < epoch]
         return older[-1] if older else None
 
     def read(self, name: str, epoch: int, schema: StructType) -> DataFrame:
         """The newest committed version before ``epoch``, or an empty table."""
-        v = self.latest_before(name, epoch)
-        if v is None:
+        return self.read_version(name, self.latest_before(name, epoch), schema)
+
+    def read_version(self, name: str, version: int | None, schema: StructType) -> DataFrame:
+        """A given version of a table, or an empty table for None."""
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={v}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={version}")
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={epoch}")

@@ -19,6 +19,8 @@ timeout, because a device idle that long is new again anyway.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,8 +108,13 @@ class ConnectedDevicesJob(FinalizingJob):
         lateness_s: int = 24 * 3600,
         chunk_s: int = 3600,
         with_presence: bool = True,
+        totals_sink: Callable[[DataFrame, int], None] | None = None,
     ):
+        """``totals_sink``, when given, also receives each epoch's totals rows and the
+        version number, for example to insert them into a database table with a
+        time to live; the Parquet totals table is always written."""
         super().__init__(spark, out_dir, lateness_s, chunk_s)
+        self.totals_sink = totals_sink
         self.width_s = width_s
         self.device_timeout_s = device_timeout_s
         self.protocol_timeout_s = protocol_timeout_s
@@ -186,6 +193,9 @@ class ConnectedDevicesJob(FinalizingJob):
         totals_rows(totals, self.ttl_s).write.mode("overwrite").parquet(
             f"{self.totals_path}/version={version}"
         )
+        if self.totals_sink is not None:
+            written = self.spark.read.schema(TOTALS).parquet(f"{self.totals_path}/version={version}")
+            self.totals_sink(written, version)
         self.write_state("protocols", version, new_protocols)
 
     def _running_totals(

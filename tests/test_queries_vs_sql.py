@@ -98,3 +98,11 @@ def test_batch_query_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
 @pytest.mark.parametrize("fn,sql", STREAM_CASES, ids=[f.__name__ for f, _ in STREAM_CASES])
 def test_stream_query_matches_sql(spark, small_dir, fn, sql):
     _check(spark, small_dir, fn, sql)
+
+
+ODD_STREAM_CASES = [STREAM_CASES[0], STREAM_CASES[4]]
+
+
+@pytest.mark.parametrize("fn,sql", ODD_STREAM_CASES, ids=[f.__name__ for f, _ in ODD_STREAM_CASES])
+def test_stream_query_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
+    _check(spark, odd_dir, fn, sql)

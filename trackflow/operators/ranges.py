@@ -54,3 +54,31 @@ def count_in_ranges(
     return ranges.join(agg, range_cols, "left").select(
         *range_cols, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in counts]
     )
+
+
+def count_in_long_ranges(
+    records: DataFrame,
+    ranges: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    lo: str,
+    hi: str,
+    name: str = "records",
+) -> DataFrame:
+    """Like ``count_in_ranges`` for few, long ranges per key (for example one per consumer group).
+
+    Bucketing a range that spans a whole partition would expand it into
+    millions of buckets; instead the ranges table, checked to be small, is
+    broadcast and each record is tested against the ranges of its partition.
+    """
+    from trackflow.operators.joins import broadcast_if_small
+
+    range_cols = list(ranges.columns)
+    rec = records.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(position).alias("_r_pos"))
+    small = broadcast_if_small(ranges)
+    cond = [small[k] == rec[f"_r_{k}"] for k in keys]
+    matched = small.join(rec, cond).filter((F.col("_r_pos") >= F.col(lo)) & (F.col("_r_pos") < F.col(hi)))
+    agg = matched.groupBy(*range_cols).agg(F.count(F.lit(1)).alias(name))
+    return ranges.join(agg, range_cols, "left").select(
+        *range_cols, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    )

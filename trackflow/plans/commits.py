@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.operators.joins import broadcast_if_small
-from trackflow.operators.ranges import count_in_ranges
+from trackflow.operators.ranges import count_in_long_ranges
 from trackflow.operators.sequence import with_running_max_before
 from trackflow.sources.tables import read_commits, read_legacy_archive, read_message_log
 
@@ -133,9 +132,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("committed", "first_offset").alias("position"), "log_end",
         )
     )
-    lagging = count_in_ranges(
-        log, broadcast_if_small(candidates), ["topic", "partition"], "offset", "position", "log_end",
-        {"lag_records": F.count(F.lit(1))},
+    lagging = count_in_long_ranges(
+        log, candidates, ["topic", "partition"], "offset", "position", "log_end", "lag_records"
     )
     return lagging.select(
         "group_id", "topic", "partition", "position", "log_end",
@@ -163,9 +161,8 @@ def commit_archive_drift(spark: SparkSession, data_dir: str, group_id: str = STR
     )
     log = read_message_log(spark, data_dir).select("topic", "partition", "offset")
     ahead = joined.filter(F.col("drift") > 0)
-    counted = count_in_ranges(
-        log, ahead, ["topic", "partition"], "offset", "committed", "archive_end",
-        {"records": F.count(F.lit(1))},
+    counted = count_in_long_ranges(
+        log, ahead, ["topic", "partition"], "offset", "committed", "archive_end"
     ).select("topic", "partition", "records")
     return joined.join(counted, ["topic", "partition"], "left").select(
         "topic", "partition", "archive_end", "committed", "drift",

@@ -76,6 +76,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Location of one of the input tables inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -7,10 +7,9 @@ column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from trackflow import schemas
-from trackflow.session import table_path
+from trackflow.session import path_exists, table_path
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -66,9 +65,6 @@ def read_archive(spark: SparkSession, path: str, schema=schemas.ARCHIVE) -> Data
     A missing or empty archive yields an empty DataFrame with the schema: it
     means "no position". Any other failure to read it propagates.
     """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

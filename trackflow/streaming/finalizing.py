@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trackflow.session import path_exists
 from trackflow.streaming.state import VersionedState
 
 META = T.StructType(
@@ -203,12 +204,9 @@ class FinalizingJob:
 def read_versioned_output(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """Read an output written per version and keep the latest row per key."""
     full = T.StructType(list(schema.fields) + [T.StructField("version", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).parquet(path)
     latest = F.max(F.struct("version", *[c for c in schema.fieldNames() if c not in keys])).alias("_l")
     return df.groupBy(*keys).agg(latest).select(
         *[F.col(c) if c in keys else F.col(f"_l.{c}").alias(c) for c in schema.fieldNames()]

@@ -7,6 +7,8 @@ import os
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import T0, envelopes
@@ -136,3 +138,50 @@ def test_late_records_are_archived_but_not_counted(spark, scratch):
         job.read_totals().select(F.unix_seconds("written_at").alias("batch_time"), "protocol", "total")
     ) == EXPECTED
     assert job.read_archive().filter(F.col("id") == 99).count() == 1
+
+
+def sequential_totals(readings, device_timeout=3600, protocol_timeout=3600):
+    """A plain sequential model of the rules, one batch at a time in order."""
+    last_seen, runs, out = {}, {}, []
+    by_batch = {}
+    for bt, pos, dev, proto in sorted(readings):
+        by_batch.setdefault(bt, {}).setdefault(dev, proto)  # first position wins
+    for bt in sorted(by_batch):
+        new = {}
+        for dev, proto in by_batch[bt].items():
+            prev = last_seen.get(dev)
+            if prev is None or bt - prev > device_timeout:
+                new[proto] = new.get(proto, 0) + 1
+            last_seen[dev] = bt
+        for proto in sorted(new, key=lambda p: (p is None, p)):
+            last, total = runs.get(proto, (None, 0))
+            total = total + new[proto] if last is not None and bt - last <= protocol_timeout else new[proto]
+            runs[proto] = (bt, total)
+            out.append((bt, proto, total))
+    return sorted(out, key=lambda r: (r[0], r[1] is None, r[1]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from([0, 5, 10, 1800, 3600, 3605, 3610, 5400, 7200, 7205, 7215, 10900]),
+            st.integers(0, 5),
+            st.sampled_from(["H02", "X9", None]),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_batch_totals_match_sequential_model(spark, readings):
+    rows = []
+    for off, (bt, dev, proto) in enumerate(readings):
+        # Made-up readings; the protocol may be absent.
+        value = f'{{"id":{dev}}}' if proto is None else f'{{"id":{dev},"protocol":"{proto}"}}'
+        rows.append((value, "H02", 0, off, bt + 0.5))
+    got = sorted(
+        ((r["batch_time"] - T0_S, r["protocol"], r["total"]) for r in P.running_totals(decode_readings(envelopes(spark, rows))).collect()),
+        key=lambda r: (r[0], r[1] is None, r[1]),
+    )
+    model = sequential_totals([(bt, off, dev, proto) for off, (bt, dev, proto) in enumerate(readings)])
+    assert got == model

@@ -52,3 +52,13 @@ def test_routing_sends_unrouted_protocols_to_default(spark, small_dir):
     assert routed.filter("protocol = 'R5' AND routed_topic <> 'H02'").count() == 0
     assert routed.filter("protocol IS NULL AND routed_topic <> 'H02'").count() == 0
     assert routed.filter("protocol = 'X9' AND routed_topic <> 'X9'").count() == 0
+
+
+def test_quarantine_summary_adds_up(spark, small_dir):
+    from trackflow.plans.log_audit import quarantine_summary
+
+    summary = quarantine_summary(spark, small_dir)
+    rejected = steps.reading_filter(spark, small_dir)
+    assert summary.agg(F.sum("records")).first()[0] == rejected.count()
+    by_reason = {r["reason"]: r["n"] for r in summary.groupBy("reason").agg(F.sum("records").alias("n")).collect()}
+    assert by_reason == {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}

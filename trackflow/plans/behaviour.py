@@ -11,6 +11,7 @@ from trackflow.functions.columns import seconds_between
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous
 from trackflow.plans.readings import load_readings
+from trackflow.session import reliable_checkpoint
 
 POSITION = ("timestamp", "topic", "partition", "offset")
 EARTH_RADIUS_KM = 6371.0
@@ -22,7 +23,8 @@ def device_features(readings: DataFrame) -> DataFrame:
     readings, log10 of the median gap, share of gaps within 2 s of an hour,
     share of moving readings, mean speed and active days.
     """
-    seq = with_previous(readings.select("id", "speed", *POSITION), ["id"], list(POSITION), [], hour_chunk())
+    narrow = reliable_checkpoint(readings.select("id", "speed", *POSITION))
+    seq = with_previous(narrow, ["id"], list(POSITION), [], hour_chunk())
     gaps = seq.withColumn("gap", seconds_between("timestamp", "prev_timestamp"))
     return gaps.groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -94,7 +96,7 @@ def speed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the device's own implied speeds. ``score`` combines both (root of the sum
     of squares). Readings without a fix are scored on speed only.
     """
-    readings = load_readings(spark, data_dir).select("id", "speed", "lat", "lon", *POSITION)
+    readings = reliable_checkpoint(load_readings(spark, data_dir).select("id", "speed", "lat", "lon", *POSITION))
     seq = with_previous(readings, ["id"], list(POSITION), ["lat", "lon"], hour_chunk())
     hours = seconds_between("timestamp", "prev_timestamp") / 3600.0
     fix = ~((F.col("lat") == 0) & (F.col("lon") == 0)) & ~(
@@ -103,7 +105,7 @@ def speed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     implied = F.when(
         fix & (hours > 0), _haversine_km("prev_lat", "prev_lon", "lat", "lon") / hours
     )
-    scored = seq.withColumn("implied_kmh", implied)
+    scored = reliable_checkpoint(seq.withColumn("implied_kmh", implied))
     stats = scored.groupBy("id").agg(
         F.avg("speed").alias("_ms"), F.stddev_pop("speed").alias("_ss"),
         F.avg("implied_kmh").alias("_mj"), F.stddev_pop("implied_kmh").alias("_sj"),

@@ -17,6 +17,7 @@ from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous, with_running_sum
 from trackflow.operators.topk import top_k_per_group
 from trackflow.plans.readings import load_readings, readings_cte
+from trackflow.session import reliable_checkpoint
 from trackflow.sources.tables import read_routes
 
 POSITION = ("timestamp", "topic", "partition", "offset")
@@ -227,7 +228,9 @@ def device_report_interval_stats(spark: SparkSession, data_dir: str) -> DataFram
     The median is exact: gaps are counted per (device, gap value), and a
     cumulative count over those distinct values finds the ceil(n/2)-th gap.
     """
-    times = load_readings(spark, data_dir).groupBy("id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    times = reliable_checkpoint(
+        load_readings(spark, data_dir).groupBy("id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    )
     times = with_previous(times, ["id"], ["timestamp"], [], hour_chunk())
     gaps = times.select("id", seconds_between("timestamp", "prev_timestamp").alias("gap")).filter(
         F.col("gap").isNotNull()
@@ -245,7 +248,14 @@ def device_report_interval_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _sequenced(readings: DataFrame, values: list[str]) -> DataFrame:
-    return with_previous(readings, ["id"], list(POSITION), values, hour_chunk())
+    """Readings with their device's previous reading, materialized once.
+
+    The input is narrowed and checkpointed first: the sequence operators read
+    it twice (rows and per-chunk summary), and a later pass reads the result
+    again, so the JSON is decoded once and later passes read compact Parquet.
+    """
+    narrow = reliable_checkpoint(readings)
+    return reliable_checkpoint(with_previous(narrow, ["id"], list(POSITION), values, hour_chunk()))
 
 
 def device_sessions(

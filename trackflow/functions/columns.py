@@ -50,3 +50,29 @@ def uuid_from(*parts: str | Column) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
+
+
+def utc_floor(ts: str | Column, unit_s: int) -> Column:
+    """A timestamp truncated to a whole number of ``unit_s`` seconds since the epoch.
+
+    Computed on epoch micros, so the result is the same instant in every
+    session time zone (``date_trunc`` follows the session's zone).
+    """
+    return F.timestamp_seconds(epoch_floor(ts, unit_s))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The UTC hour of a timestamp."""
+    return utc_floor(ts, 3600)
+
+
+def utc_minute(ts: str | Column) -> Column:
+    """The UTC minute of a timestamp."""
+    return utc_floor(ts, 60)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    day = F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))

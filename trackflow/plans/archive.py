@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackflow.functions.columns import batch_time
+from trackflow.functions.columns import batch_time, utc_date
 from trackflow.functions.decode import decode_values
 from trackflow.operators import presence as P
 from trackflow.operators.lineage import archive_rows, exact_rows, offset_high_water
@@ -117,7 +117,7 @@ def upsert_totals(spark: SparkSession, rows: DataFrame, totals_path: str) -> Non
     days are checkpointed first, because a table cannot be read and
     overwritten by the same job.
     """
-    incoming = rows.withColumn("day", F.to_date("written_at"))
+    incoming = rows.withColumn("day", utc_date("written_at"))
     existing = read_archive(spark, totals_path, _totals_with_day())
     days = incoming.select("day").distinct()
     kept = existing.join(F.broadcast(days), "day", "left_semi").join(

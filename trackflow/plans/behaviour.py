@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.functions.columns import seconds_between
+from trackflow.functions.columns import seconds_between, utc_date
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous
 from trackflow.plans.readings import load_readings
@@ -32,7 +32,7 @@ def device_features(readings: DataFrame) -> DataFrame:
         F.avg(F.when(F.abs(F.col("gap") - 3600) <= 2, 1.0).otherwise(0.0)).alias("hourly_share"),
         F.avg(F.when(F.col("speed") > 0, 1.0).otherwise(0.0)).alias("moving_share"),
         F.avg("speed").alias("mean_speed"),
-        F.countDistinct(F.to_date("timestamp")).alias("active_days"),
+        F.countDistinct(utc_date("timestamp")).alias("active_days"),
     ).fillna(0.0, ["log_median_gap"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.defaults import DEVICE_TIMEOUT_S
-from trackflow.functions.columns import seconds_between
+from trackflow.functions.columns import seconds_between, utc_hour
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous, with_running_sum
 from trackflow.operators.topk import top_k_per_group
@@ -155,7 +155,7 @@ FROM r WHERE topic <> expected_topic GROUP BY ALL"""
 
 
 def _hour(ts: str = "timestamp"):
-    return F.date_trunc("hour", F.col(ts))
+    return utc_hour(ts)
 
 
 def hourly_devices_per_protocol(spark: SparkSession, data_dir: str) -> DataFrame:

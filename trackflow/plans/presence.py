@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.defaults import BATCH_WIDTH_S, DEVICE_TIMEOUT_S, PROTOCOL_TIMEOUT_S
+from trackflow.functions.columns import utc_date
 from trackflow.operators import presence as P
 from trackflow.plans.readings import decode_log_to_table, load_readings, read_decoded, readings_cte
 from trackflow.session import run_folder
@@ -216,7 +217,7 @@ def arrivals_by_timeout(
 def device_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and protocol: device arrivals counted by the totals, and reporting devices."""
     readings = load_readings(spark, data_dir)
-    day = F.to_date(F.timestamp_seconds(F.col("batch_time")))
+    day = utc_date(F.timestamp_seconds(F.col("batch_time")))
     arrivals = (
         P.device_arrivals(readings)
         .groupBy(day.alias("day"), "protocol")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.functions.columns import utc_date, utc_hour
 from trackflow.operators.topk import top_k_per_group
 from trackflow.plans.readings import load_readings
 from trackflow.session import reliable_checkpoint
@@ -20,7 +21,7 @@ def hourly_device_sketches(readings: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
     The sketches are binary columns that can be stored and later unioned into
     coarser periods without rereading the readings.
     """
-    return readings.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "protocol").agg(
+    return readings.groupBy(utc_hour("timestamp").alias("hour"), "protocol").agg(
         F.hll_sketch_agg("id", lg_k).alias("sketch"), F.count(F.lit(1)).alias("readings")
     )
 
@@ -35,7 +36,7 @@ def approx_hourly_devices_per_protocol(spark: SparkSession, data_dir: str) -> Da
 
 def rollup_sketches_to_days(sketches: DataFrame) -> DataFrame:
     """Union hourly sketches into daily ones: (day, protocol, devices_approx, readings)."""
-    return sketches.groupBy(F.to_date("hour").alias("day"), "protocol").agg(
+    return sketches.groupBy(utc_date("hour").alias("day"), "protocol").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices_approx"),
         F.sum("readings").cast("long").alias("readings"),
     )

@@ -44,11 +44,12 @@ def offset_high_water(archive: DataFrame) -> DataFrame:
     """Next offset to read per (topic, kafkaPartition): the numeric maximum of untilOffset.
 
     Accepts offsets stored as text (an older archive) or as integers; text is
-    cast before the maximum, so "100" ranks above "99".
+    cast before the maximum, so "100" ranks above "99". Text that is not a
+    number is ignored rather than failing the job.
     """
     return archive.groupBy(
-        "topic", F.col("kafkaPartition").cast("int").alias("kafkaPartition")
-    ).agg(F.max(F.col("untilOffset").cast("long")).alias("untilOffset"))
+        "topic", F.col("kafkaPartition").try_cast("int").alias("kafkaPartition")
+    ).agg(F.max(F.col("untilOffset").try_cast("long")).alias("untilOffset"))
 
 
 def exact_rows(archive: DataFrame) -> DataFrame:

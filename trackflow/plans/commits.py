@@ -148,8 +148,8 @@ def commit_archive_drift(spark: SparkSession, data_dir: str, group_id: str = STR
     commits archives them again.
     """
     archive_end = read_legacy_archive(spark, data_dir).groupBy(
-        "topic", F.col("kafkaPartition").cast("int").alias("partition")
-    ).agg(F.max(F.col("untilOffset").cast("long")).alias("archive_end"))
+        "topic", F.col("kafkaPartition").try_cast("int").alias("partition")
+    ).agg(F.max(F.col("untilOffset").try_cast("long")).alias("archive_end"))
     committed = (
         read_commits(spark, data_dir)
         .filter(F.col("group_id") == group_id)

@@ -136,12 +136,14 @@ def legacy_archive_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _legacy_ranges(legacy: DataFrame) -> DataFrame:
-    return legacy.select(
+    """Batch ranges of the legacy archive as integers; rows whose text is not a number are left out."""
+    ranges = legacy.select(
         "topic",
-        F.col("kafkaPartition").cast("int").alias("kafkaPartition"),
-        F.col("fromOffset").cast("long").alias("fromOffset"),
-        F.col("untilOffset").cast("long").alias("untilOffset"),
+        F.col("kafkaPartition").try_cast("int").alias("kafkaPartition"),
+        F.col("fromOffset").try_cast("long").alias("fromOffset"),
+        F.col("untilOffset").try_cast("long").alias("untilOffset"),
     )
+    return ranges.dropna(subset=["topic", "kafkaPartition", "fromOffset", "untilOffset"])
 
 
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

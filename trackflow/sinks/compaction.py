@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.operators.joins import BROADCAST_ROW_LIMIT
 from trackflow.schemas import ARCHIVE, ARCHIVE_PARTITIONS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -88,9 +89,9 @@ def compact_archive(
         ],
         "topic string, kafkaPartition int, _files int",
     )
-    rows = spark.read.schema(ARCHIVE).parquet(archive_path).join(
-        F.broadcast(plan), list(ARCHIVE_PARTITIONS)
-    )
+    # One plan row per folder, known on the driver: broadcast when the count is small.
+    plan = F.broadcast(plan) if len(folders) <= BROADCAST_ROW_LIMIT else plan
+    rows = spark.read.schema(ARCHIVE).parquet(archive_path).join(plan, list(ARCHIVE_PARTITIONS))
     slot = F.pmod(F.xxhash64("offset", "timestamp", "id"), F.col("_files"))
     (
         rows.repartition(*ARCHIVE_PARTITIONS, slot)

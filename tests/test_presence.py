@@ -185,3 +185,21 @@ def test_batch_totals_match_sequential_model(spark, readings):
     )
     model = sequential_totals([(bt, off, dev, proto) for off, (bt, dev, proto) in enumerate(readings)])
     assert got == model
+
+
+def test_replayed_epoch_changes_nothing(spark, scratch):
+    """A micro-batch retried after a failure recomputes the same totals and state."""
+    rows = scenario_rows()
+    job = ConnectedDevicesJob(spark, os.path.join(scratch, "job"), lateness_s=0, chunk_s=60)
+    first = envelopes(spark, rows[:5])
+    second = envelopes(spark, rows[5:])
+    job.process_batch(first, 0)
+    job.process_batch(second, 1)
+    before = sorted(tuple(r) for r in job.read_totals().collect())
+    devices_before = sorted(tuple(r) for r in job.state.read("devices", 10**9, DEVICES).collect())
+    job.process_batch(second, 1)
+    assert sorted(tuple(r) for r in job.read_totals().collect()) == before
+    assert sorted(tuple(r) for r in job.state.read("devices", 10**9, DEVICES).collect()) == devices_before
+    job.finish()
+    got = sorted((r["written_at"], r["protocol"], r["total"]) for r in job.read_totals().collect())
+    assert [(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) - T0_S, p, n) for t, p, n in got] == EXPECTED

@@ -114,10 +114,15 @@ class FinalizingJob:
     def _advance(self, version: int, rows: DataFrame | None, final_flush: bool) -> None:
         max_ts, bound_prev = self._meta(version)
         self._first_chunk = self._tables.pop("first_chunk", None)
+        first_new_chunk = None
         if rows is not None:
-            batch_max = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-            if batch_max is not None:
-                max_ts = batch_max if max_ts is None else max(max_ts, batch_max)
+            stats = rows.agg(
+                F.max(F.unix_micros("timestamp")).alias("ts"), F.min("batch_time").alias("bt")
+            ).first()
+            if stats["ts"] is not None:
+                max_ts = stats["ts"] if max_ts is None else max(max_ts, stats["ts"])
+            if stats["bt"] is not None:
+                first_new_chunk = stats["bt"] // self.chunk_s
         if max_ts is None:
             return
         unit = self.chunk_s
@@ -135,9 +140,10 @@ class FinalizingJob:
                     "v": F.lit(version).cast("long"),
                 }
             )
-            chunks = fresh.agg(F.min("chunk")).first()[0]
-            if chunks is not None:
-                self._first_chunk = chunks if self._first_chunk is None else min(self._first_chunk, chunks)
+            if first_new_chunk is not None and (bound_prev is None or first_new_chunk >= bound_prev // unit):
+                self._first_chunk = (
+                    first_new_chunk if self._first_chunk is None else min(self._first_chunk, first_new_chunk)
+                )
             (
                 fresh.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -66,11 +66,11 @@ def test_lenient_speed_reads_text_and_decimals(spark):
     env = envelopes(
         spark,
         [('{"id":1,"speed":"20"}', "H02", 0, 0, 0), ('{"id":1,"speed":20.7}', "H02", 0, 1, 0),
-         ('{"id":1,"speed":"fast"}', "H02", 0, 2, 0)],
+         ('{"id":1,"speed":"fast"}', "H02", 0, 2, 0), ('{"id":1,"speed":1e12}', "H02", 0, 3, 0)],
     )
     rows = decode_values(env, lenient_speed=True).orderBy("offset").select("speed", "reject_reason").collect()
     assert [(r["speed"], r["reject_reason"]) for r in rows[:2]] == [(20, None), (20, None)]
-    assert rows[2]["reject_reason"] == "bad_type"
+    assert rows[2]["reject_reason"] == "bad_type" and rows[3]["reject_reason"] == "bad_type"
 
 
 def test_rejects_keep_position(spark):

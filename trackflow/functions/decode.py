@@ -43,7 +43,7 @@ def _string_ok(field: str) -> Column:
 def _string_map_ok(field: str) -> Column:
     """Null, or an object whose values are all strings (or null)."""
     v = F.col(f"_r.{field}")
-    entries = F.variant_get(v, "$", "map<string,variant>")
+    entries = F.try_variant_get(v, "$", "map<string,variant>")
     all_strings = F.forall(
         F.map_values(entries),
         lambda x: x.isNull() | F.schema_of_variant(x).isin("STRING", "VOID"),
@@ -84,15 +84,14 @@ def decode_values(
     parsed = envelopes.select("*", F.inline(F.array(parsed_struct.alias("_r")))).withColumn(
         "_r", F.struct(*[F.col(f) for f in (*READING_FIELDS, "_corrupt")])
     ).drop(*READING_FIELDS, "_corrupt")
-    # Jackson stops after the first value, so trailing text must be checked apart.
+    # The parsers stop after the first JSON value, so the text must also end
+    # where that value ends; anything after it makes the text invalid JSON.
     ends_as_object = F.expr(
         f"endswith(rtrim('{_JSON_SPACE}', CAST({value_col} AS STRING)), '}}')"
     )
     strict = F.try_parse_json(text)
     kind = F.schema_of_variant(strict)
     trimmed = F.expr(f"rtrim('{_JSON_SPACE}', ltrim('{_JSON_SPACE}', CAST({value_col} AS STRING)))")
-    # The parsers stop after the first JSON value, so the text must also end
-    # where that value ends; anything after it makes the text invalid JSON.
     whole_value = (
         F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
         .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
@@ -121,7 +120,7 @@ def decode_values(
         return F.coalesce(F.col(f"_r.{field}"), F.lit(zero))
 
     speed = (
-        F.coalesce(F.try_variant_get("_r.speed", "$", "double").cast("int"), F.lit(0))
+        F.coalesce(F.try_variant_get("_r.speed", "$", "double").try_cast("int"), F.lit(0))
         if lenient_speed
         else number("speed", 0)
     )

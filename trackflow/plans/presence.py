@@ -6,7 +6,7 @@ All share the presence operators; the defaults are the job's parameters
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.defaults import BATCH_WIDTH_S, DEVICE_TIMEOUT_S, PROTOCOL_TIMEOUT_S
@@ -112,6 +112,19 @@ SELECT id, last_batch_time, bound.t - last_batch_time AS idle_seconds
 FROM last, bound WHERE bound.t - last_batch_time > 3600"""
 )
 
+# Periods in which each device's presence had not expired (DuckDB SQL).
+DEVICE_ONLINE_INTERVALS_SQL = readings_cte(
+    f", {BATCH_GAPS_SQL.strip()}, "
+    """numbered AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 3600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id ORDER BY batch_time ROWS UNBOUNDED PRECEDING) AS n
+  FROM gaps
+)
+SELECT id, to_timestamp(min(batch_time)) AS online_from, to_timestamp(max(batch_time) + 3600) AS online_until,
+       count(*) AS batches
+FROM numbered GROUP BY id, n"""
+)
+
 # Each device arrival with the position of the reading that counted (DuckDB SQL).
 DEVICE_ARRIVALS_SQL = readings_cte(
     f", {BATCH_GAPS_SQL.strip()}\n"
@@ -280,3 +293,24 @@ def idle_devices_as_of(
 def device_arrivals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device arrival (a device new in its batch) with the reading that counted."""
     return P.device_arrivals(load_readings(spark, data_dir))
+
+
+def device_online_intervals(
+    spark: SparkSession, data_dir: str, device_timeout_s: int = DEVICE_TIMEOUT_S
+) -> DataFrame:
+    """Periods in which each device's presence had not expired.
+
+    A period starts at a batch in which the device is new and ends when its
+    presence expires: ``device_timeout_s`` after its last batch of the period.
+    ``batches`` counts the period's 5 s batches with a reading. After
+    deduplication a device has at most one row per batch, so the per-device
+    window is bounded by time, not by reading volume.
+    """
+    flagged = P.flag_new_devices(P.first_reading_per_batch(load_readings(spark, data_dir)), device_timeout_s)
+    by_device = Window.partitionBy("id").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = flagged.withColumn("_n", F.sum(F.col("is_new").cast("int")).over(by_device))
+    return numbered.groupBy("id", "_n").agg(
+        F.timestamp_seconds(F.min("batch_time")).alias("online_from"),
+        F.timestamp_seconds(F.max("batch_time") + F.lit(device_timeout_s)).alias("online_until"),
+        F.count(F.lit(1)).alias("batches"),
+    ).drop("_n")

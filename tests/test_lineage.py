@@ -9,6 +9,7 @@ from trackflow.schemas import LEGACY_ARCHIVE
 
 
 def test_ranges_cover_the_whole_batch_of_each_partition(spark):
+    # Made-up records; "not json" is deliberately corrupted to show rejects count in the range.
     rows = [
         ('{"id":1}', "H02", 0, 97, 0.5),
         ("not json", "H02", 0, 98, 1.0),
@@ -23,6 +24,7 @@ def test_ranges_cover_the_whole_batch_of_each_partition(spark):
 
 
 def test_high_water_compares_numbers_not_text(spark):
+    # Made-up archive rows across a power of ten.
     legacy = spark.createDataFrame(
         [(0.0, 0.0, 0, 0, "97", "99", "0", "H02"), (0.0, 0.0, 0, 0, "99", "100", "0", "H02"),
          (0.0, 0.0, 0, 0, "99", "100", "0", "H02"), (0.0, 0.0, 0, 0, "0", "1", "1", "H02")],

@@ -32,6 +32,7 @@ EXPECTED = [(0, "H02", 2), (0, "X9", 1), (5, "H02", 3), (3605, "H02", 4), (3605,
 
 
 def scenario_rows():
+    """Envelope rows of the scenario; the readings are made up for the test."""
     rows, offset = [], 0
     for bt, readings in SCENARIO:
         for i, (dev, proto) in enumerate(readings):

@@ -62,3 +62,22 @@ def test_quarantine_summary_adds_up(spark, small_dir):
     assert summary.agg(F.sum("records")).first()[0] == rejected.count()
     by_reason = {r["reason"]: r["n"] for r in summary.groupBy("reason").agg(F.sum("records").alias("n")).collect()}
     assert by_reason == {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+
+
+def test_decoded_log_is_reused_per_log_version(spark, small_dir, scratch):
+    from trackflow.functions.decode import decode_readings
+    from trackflow.plans.readings import decoded_log, load_readings
+
+    log = spark.read.parquet(f"{small_dir}/message_log.parquet")
+    data_dir = f"{scratch}/data"
+    log.limit(300).write.parquet(f"{data_dir}/message_log.parquet")
+    first = decoded_log(spark, data_dir)
+    assert decoded_log(spark, data_dir) == first
+    cols = ["topic", "partition", "offset", "id", "lat", "lon", "speed", "protocol", "fuel"]
+    fresh = decode_readings(spark.read.parquet(f"{data_dir}/message_log.parquet")).select(*cols)
+    cached = load_readings(spark, data_dir).select(*cols)
+    assert fresh.exceptAll(cached).count() == 0 and cached.exceptAll(fresh).count() == 0
+    # A new log version (one more file) gets its own decoded table.
+    log.limit(5).write.mode("append").parquet(f"{data_dir}/message_log.parquet")
+    assert decoded_log(spark, data_dir) != first
+    assert load_readings(spark, data_dir).count() > cached.count()

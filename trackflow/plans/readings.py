@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackflow.functions.decode import accepted_readings, decode_values
 from trackflow.schemas import POSITIONED_READING, READING_FIELDS
-from trackflow.session import run_folder
+from trackflow.session import path_exists, run_folder, shared_root, table_path
 from trackflow.sinks.files import append_parquet, write_quarantine
 from trackflow.sources.tables import read_message_log
 
@@ -64,9 +67,61 @@ def readings_cte(body: str) -> str:
     return f"WITH readings AS ({ACCEPTED_READINGS_SQL})\n{body}"
 
 
+# Part of the decoded-table key: change it whenever the decoding rules change.
+DECODER_VERSION = "readings-v1"
+
+
+def log_fingerprint(spark: SparkSession, path: str) -> str:
+    """A key for one version of a log: its files' paths, sizes and modification times.
+
+    Lists file metadata only (no data is read).
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    digest = hashlib.sha256(DECODER_VERSION.encode())
+    for entry in sorted(entries):
+        digest.update(entry.encode())
+    return digest.hexdigest()[:24]
+
+
+def decoded_log(spark: SparkSession, data_dir: str) -> str:
+    """Path of the decoded table of the message log in ``data_dir``, decoding it if needed.
+
+    The log is decoded once per version (see ``log_fingerprint``) into a table
+    in the shared folder; every query on that version reads the compact typed
+    table instead of parsing JSON again. A writer decodes into a private folder
+    and renames it into place, so readers never see a partial table; when two
+    writers race, the first rename wins and the other removes its own copy.
+    """
+    log_path = table_path(data_dir, "message_log")
+    target = f"{shared_root(spark)}/decoded-log/{log_fingerprint(spark, log_path)}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return target
+    private = f"{target}.writing-{uuid.uuid4().hex[:12]}"
+    decode_log_to_table(read_message_log(spark, data_dir), private)
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(target)):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(private), True)
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            raise RuntimeError(f"could not publish the decoded log at {target}")
+    return target
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted readings of the message log in ``data_dir``, decoded on the fly."""
-    return accepted_readings(decode_values(read_message_log(spark, data_dir)))
+    """Accepted readings of the message log in ``data_dir`` (from its decoded table)."""
+    return read_decoded(spark, decoded_log(spark, data_dir))[0]
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records of the message log in ``data_dir``: position, raw value and reason."""
+    return read_decoded(spark, decoded_log(spark, data_dir))[1]
 
 
 def decode_log_to_table(envelopes: DataFrame, decoded_path: str) -> None:

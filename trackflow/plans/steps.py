@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from trackflow.defaults import DEFAULT_TOPIC
 from trackflow.functions.columns import batch_time
-from trackflow.functions.decode import decode_values, rejected_records
+from trackflow.functions.decode import decode_values
 from trackflow.functions.encode import encode_reading
 from trackflow.operators import presence as P
 from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.lineage import attach_lineage, offset_high_water
 from trackflow.plans.archive import ARCHIVE_ROWS_SQL, archive_log_batch, resume_positions
 from trackflow.plans.presence import BATCH_GAPS_SQL, CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
-from trackflow.plans.readings import load_readings, readings_cte
+from trackflow.plans.readings import load_readings, load_rejects, readings_cte
 from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_connected_devices
 from trackflow.plans.traces import load_traces, stamp_and_route, trace_backfill_publish
 from trackflow.schemas import ENVELOPE, LEGACY_ARCHIVE
@@ -115,7 +115,7 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: records that are not readings, with their position, value and reason."""
-    return rejected_records(decode_values(read_message_log(spark, data_dir)))
+    return load_rejects(spark, data_dir)
 
 
 def identity_stamp(spark: SparkSession, data_dir: str) -> DataFrame:

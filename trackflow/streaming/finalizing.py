@@ -111,14 +111,11 @@ class FinalizingJob:
         df = self.spark.read.option("basePath", root).schema(schema).parquet(*paths)
         return df.filter(F.col("v") <= F.lit(upto)).drop("v", "chunk")
 
-    def _advance(self, version: int, rows: DataFrame | None, final_flush: bool) -> None:
+    def _advance(self, version: int, rows: DataFrame | None, final_flush: bool, stats=None) -> None:
         max_ts, bound_prev = self._meta(version)
         self._first_chunk = self._tables.pop("first_chunk", None)
         first_new_chunk = None
-        if rows is not None:
-            stats = rows.agg(
-                F.max(F.unix_micros("timestamp")).alias("ts"), F.min("batch_time").alias("bt")
-            ).first()
+        if stats is not None:
             if stats["ts"] is not None:
                 max_ts = stats["ts"] if max_ts is None else max(max_ts, stats["ts"])
             if stats["bt"] is not None:
@@ -164,14 +161,21 @@ class FinalizingJob:
         self.state.write("meta", version, meta.coalesce(1))
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """The ``foreachBatch`` function: one epoch, stored as version 2 * epoch."""
-        if batch.isEmpty():
-            return
+        """The ``foreachBatch`` function: one epoch, stored as version 2 * epoch.
+
+        Empty triggers write nothing; emptiness is read from the same
+        aggregation that advances the watermark.
+        """
         version = 2 * epoch_id
         rows = self.prepare(batch, version).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            stats = rows.agg(
+                F.max(F.unix_micros("timestamp")).alias("ts"), F.min("batch_time").alias("bt")
+            ).first()
+            if stats["ts"] is None:
+                return
             self.side_outputs(rows, version)
-            self._advance(version, rows, final_flush=False)
+            self._advance(version, rows, final_flush=False, stats=stats)
         finally:
             rows.unpersist()
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.decode import decode_values
 from trackflow.operators.ranges import count_in_ranges
+from trackflow.plans.readings import DECODED, decoded_log
 from trackflow.schemas import LEGACY_COLUMNS
 from trackflow.session import run_folder
 from trackflow.sinks.files import append_parquet
@@ -146,6 +147,24 @@ def _legacy_ranges(legacy: DataFrame) -> DataFrame:
     return ranges.dropna(subset=["topic", "kafkaPartition", "fromOffset", "untilOffset"])
 
 
+def readable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log record with ``_readable``: whether the older archive job could read it.
+
+    That job also read a decimal or numeric-text speed. Statuses come from the
+    decoded log; only records rejected for a field type are parsed again, with
+    the lenient speed rule, so the JSON of the whole log is not parsed twice.
+    """
+    decoded = spark.read.schema(DECODED).parquet(decoded_log(spark, data_dir))
+    settled = decoded.filter(F.col("status") != "bad_type").select(
+        "topic", "partition", "offset", (F.col("status") == "ok").alias("_readable")
+    )
+    retried = decode_values(
+        decoded.filter(F.col("status") == "bad_type").select("topic", "partition", "offset", "timestamp", "value"),
+        lenient_speed=True,
+    ).select("topic", "partition", "offset", F.col("reject_reason").isNull().alias("_readable"))
+    return settled.unionByName(retried)
+
+
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive batch ranges whose archived rows differ from the readable log records in them.
 
@@ -156,9 +175,7 @@ def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = _legacy_ranges(read_legacy_archive(spark, data_dir)).groupBy(
         "topic", "kafkaPartition", "fromOffset", "untilOffset"
     ).agg(F.count(F.lit(1)).alias("archived"))
-    records = decode_values(read_message_log(spark, data_dir), lenient_speed=True).select(
-        "topic", "partition", "offset", F.col("reject_reason").isNull().alias("_readable")
-    ).withColumnRenamed("partition", "kafkaPartition")
+    records = readable_records(spark, data_dir).withColumnRenamed("partition", "kafkaPartition")
     counted = count_in_ranges(
         records, ranges, ["topic", "kafkaPartition"], "offset", "fromOffset", "untilOffset",
         {"records": F.count(F.lit(1)), "readable": F.count(F.when(F.col("_readable"), 1))},

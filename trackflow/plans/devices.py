@@ -8,7 +8,7 @@ chunked sequence operators, so a hot device is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.defaults import DEVICE_TIMEOUT_S
@@ -236,15 +236,18 @@ def device_report_interval_stats(spark: SparkSession, data_dir: str) -> DataFram
         F.col("gap").isNotNull()
     )
     hist = gaps.groupBy("id", "gap").agg(F.count(F.lit(1)).alias("c"))
-    by_gap = Window.partitionBy("id").orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("id")
-    hist = hist.withColumn("cum", F.sum("c").over(by_gap)).withColumn("n", F.sum("c").over(whole))
-    return hist.groupBy("id").agg(
-        F.first("n").alias("gaps"),
-        F.min("gap").alias("min_gap"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") / 2), F.col("gap"))).alias("median_gap"),
-        F.max("gap").alias("max_gap"),
-    ).select("id", F.col("gaps").cast("long"), "min_gap", "median_gap", "max_gap")
+    # Cumulative counts over a device's distinct gaps, chunked by the gap's
+    # order of magnitude so that a device with many distinct gaps is spread.
+    magnitude = F.floor(F.log2(F.col("gap") + F.lit(1.0)) * F.lit(16.0))
+    hist = with_running_sum(hist, ["id"], ["gap"], "c", magnitude, "cum")
+    totals = gaps.groupBy("id").agg(
+        F.count(F.lit(1)).alias("gaps"), F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap")
+    )
+    ranked = hist.join(broadcast_if_small(totals), "id")
+    median = ranked.filter(F.col("cum") >= F.ceil(F.col("gaps") / 2)).groupBy("id").agg(
+        F.min("gap").alias("median_gap")
+    )
+    return totals.join(median, "id").select("id", "gaps", "min_gap", "median_gap", "max_gap")
 
 
 def _sequenced(readings: DataFrame, values: list[str]) -> DataFrame:

@@ -88,7 +88,7 @@ def test_event_time_job_archives_late_records(spark, small_dir):
     from trackflow.plans.streams import run_connected_devices
 
     job = run_connected_devices(spark, small_dir, lateness_s=60)
-    archived = exact_rows(job.read_archive())
+    archived = exact_rows(job.read_archive()).withColumnRenamed("kafkaPartition", "partition")
     readings = load_readings(spark, small_dir)
     key = ["topic", "partition", "offset"]
     assert archived.count() == readings.count()

@@ -97,3 +97,11 @@ def test_event_time_job_archives_late_records(spark, small_dir):
     # so the count of arrivals can only come from records the job finalized.
     arrivals = job.read_arrivals()
     assert arrivals.join(readings.select(*key), key, "left_anti").count() == 0
+
+
+def test_catalog_lists_every_query_once():
+    from trackflow.catalog import all_queries
+
+    names = all_queries()
+    assert "connected_devices_batch" in names and "offset_high_water" in names
+    assert all(callable(fn) for fn in names.values()) and len(names) >= 75

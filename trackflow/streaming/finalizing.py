@@ -30,14 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from trackflow.session import path_exists
 from trackflow.streaming.state import VersionedState
 
-META = T.StructType(
-    [
-        T.StructField("max_ts_us", T.LongType()),
-        T.StructField("bound", T.LongType()),
-        T.StructField("tables", T.MapType(T.StringType(), T.LongType())),
-    ]
-)
-
 
 class FinalizingJob:
     """Base class: subclasses define ``prepare``, ``pending_schema``, ``emit`` and ``emit_late``."""
@@ -79,9 +71,9 @@ class FinalizingJob:
 
     # Driver ----------------------------------------------------------------
     def _meta(self, version: int) -> tuple[int | None, int | None]:
-        row = self.state.read("meta", version, META).first()
-        self._tables = {} if row is None else dict(row["tables"] or {})
-        return (None, None) if row is None else (row["max_ts_us"], row["bound"])
+        record = self.state.read_record("meta", version)
+        self._tables = {} if record is None else {k: int(v) for k, v in record["tables"].items()}
+        return (None, None) if record is None else (record["max_ts_us"], record["bound"])
 
     def read_state(self, name: str, schema: T.StructType) -> DataFrame:
         """The job's state table as of the previous committed epoch."""
@@ -157,8 +149,7 @@ class FinalizingJob:
         tables = dict(self._tables)
         if self._first_chunk is not None:
             tables["first_chunk"] = self._first_chunk
-        meta = self.spark.createDataFrame([(max_ts, bound, tables)], META)
-        self.state.write("meta", version, meta.coalesce(1))
+        self.state.write_record("meta", version, {"max_ts_us": max_ts, "bound": bound, "tables": tables})
 
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """The ``foreachBatch`` function: one epoch, stored as version 2 * epoch.

@@ -10,6 +10,8 @@ state and offsets always move together.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -73,3 +75,30 @@ class VersionedState:
 
     def write(self, name: str, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={epoch}")
+
+    def write_record(self, name: str, epoch: int, record: dict) -> None:
+        """Write a small JSON record as version ``epoch`` without a Spark job.
+
+        The record is written first and the success marker last, so a reader
+        that sees the marker sees the whole record.
+        """
+        fs, path = self._fs_path(f"{self.root}/{name}/v={epoch}/record.json")
+        out = fs.create(path, True)
+        try:
+            out.write(bytearray(json.dumps(record, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        fs.create(self._fs_path(f"{self.root}/{name}/v={epoch}/_SUCCESS")[1], True).close()
+
+    def read_record(self, name: str, epoch: int) -> dict | None:
+        """The newest committed record before ``epoch``, or None."""
+        v = self.latest_before(name, epoch)
+        if v is None:
+            return None
+        fs, path = self._fs_path(f"{self.root}/{name}/v={v}/record.json")
+        stream = fs.open(path)
+        try:
+            data = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return json.loads(bytes(data).decode("utf-8"))

@@ -204,3 +204,31 @@ def test_replayed_epoch_changes_nothing(spark, scratch):
     job.finish()
     got = sorted((r["written_at"], r["protocol"], r["total"]) for r in job.read_totals().collect())
     assert [(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) - T0_S, p, n) for t, p, n in got] == EXPECTED
+
+
+def test_hourly_stream_restart_equals_batch(spark, scratch):
+    from trackflow.streaming.hourly import HourlyDevicesJob
+
+    # Made-up readings over three hours, one of them arriving late.
+    rows = [
+        ('{"id":1,"protocol":"H02"}', "H02", 0, 0, 10),
+        ('{"id":2,"protocol":"H02"}', "H02", 0, 1, 20),
+        ('{"id":1,"protocol":"H02"}', "H02", 0, 2, 3700),
+        ('{"id":3}', "H02", 1, 0, 3710),
+        ('{"id":2,"protocol":"H02"}', "H02", 0, 3, 30),
+        ('{"id":4,"protocol":"X9"}', "X9", 0, 0, 7300),
+    ]
+    src = os.path.join(scratch, "log")
+    out = os.path.join(scratch, "job")
+    _write_split(spark, rows[:3], src, [1])
+    HourlyDevicesJob(spark, out, lateness_s=3600).run_to_end(
+        read_log_stream(spark, src, max_files_per_trigger=1), finish=False
+    )
+    _write_split(spark, rows[3:], src, [1])
+    job = HourlyDevicesJob(spark, out, lateness_s=3600)
+    job.run_to_end(read_log_stream(spark, src, max_files_per_trigger=1))
+    got = sorted((
+        (int(r["hour"].replace(tzinfo=dt.timezone.utc).timestamp()) - T0_S, r["protocol"], r["devices"], r["readings"])
+        for r in job.read_hours().collect()
+    ), key=repr)
+    assert got == sorted([(0, "H02", 2, 3), (3600, "H02", 1, 1), (3600, None, 1, 1), (7200, "X9", 1, 1)], key=repr)

@@ -165,6 +165,13 @@ class ConnectedDevicesJob(FinalizingJob):
             batches.unpersist()
 
     def _advance_presence(self, batches: DataFrame, version: int, bound: int) -> None:
+        """Arrivals, totals and new state for the finalized batches of one epoch.
+
+        A device's previous batch is the one before it among these batches,
+        or its stored last batch. State keeps only devices and protocols seen
+        within their timeout of ``bound``: anything idle longer is new again
+        for every later batch, so dropping it changes no result.
+        """
         devices = self.read_state("devices", DEVICES)
         by_device = Window.partitionBy("id").orderBy("batch_time")
         flagged = batches.withColumn("_lag", F.lag("batch_time").over(by_device)).join(

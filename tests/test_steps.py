@@ -105,3 +105,15 @@ def test_catalog_lists_every_query_once():
     names = all_queries()
     assert "connected_devices_batch" in names and "offset_high_water" in names
     assert all(callable(fn) for fn in names.values()) and len(names) >= 75
+
+
+def test_stream_reads_a_log_stored_as_a_folder(spark, small_dir, scratch):
+    from trackflow.plans.streams import connected_devices_stream
+    from trackflow.plans.presence import connected_devices_batch
+
+    data_dir = f"{scratch}/data"
+    spark.read.parquet(f"{small_dir}/message_log.parquet").repartition(3).write.parquet(
+        f"{data_dir}/message_log.parquet"
+    )
+    streamed = connected_devices_stream(spark, data_dir).count()
+    assert streamed > 0 and streamed == connected_devices_batch(spark, data_dir).count()

@@ -21,7 +21,7 @@ from trackflow.operators.lineage import attach_lineage, offset_high_water
 from trackflow.plans.archive import ARCHIVE_ROWS_SQL, archive_log_batch, resume_positions
 from trackflow.plans.presence import BATCH_GAPS_SQL, CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
 from trackflow.plans.readings import load_readings, load_rejects, readings_cte
-from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_connected_devices
+from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, log_stream, run_connected_devices
 from trackflow.plans.traces import load_traces, stamp_and_route, trace_backfill_publish
 from trackflow.schemas import ENVELOPE, LEGACY_ARCHIVE
 from trackflow.session import run_folder, table_path
@@ -33,7 +33,7 @@ from trackflow.sources.tables import (
     read_trace_manifest,
 )
 from trackflow.streaming.connected_devices import totals_rows
-from trackflow.streaming.source import from_positions, read_log_stream
+from trackflow.streaming.source import from_positions
 
 # Deduplicated micro-batches: one reading per (batch_time, id) (DuckDB SQL).
 BATCH_DEDUP_SQL = readings_cte(
@@ -89,7 +89,7 @@ def stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by topic, which is returned read back.
     """
     out = run_folder(spark, "stream-scan")
-    stream = read_log_stream(spark, path=data_dir, file_glob="message_log.parquet")
+    stream = log_stream(spark, data_dir)
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{out}/landed")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackflow.defaults import TOTALS_TTL_S
 from trackflow.operators.lineage import exact_rows
 from trackflow.plans.presence import CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
-from trackflow.session import run_folder
+from trackflow.session import is_directory, run_folder, table_path
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
 from trackflow.streaming.source import read_log_stream
 
@@ -22,7 +22,14 @@ DAY_S = 24 * 3600
 
 
 def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message log of ``data_dir`` as a file stream of envelopes."""
+    """The message log of ``data_dir`` as a file stream of envelopes.
+
+    A log stored as a folder of files is streamed as that folder; a log stored
+    as one file is streamed from its parent folder, limited to that file name.
+    """
+    path = table_path(data_dir, "message_log")
+    if is_directory(spark, path):
+        return read_log_stream(spark, path=path)
     return read_log_stream(spark, path=data_dir, file_glob="message_log.parquet")
 
 

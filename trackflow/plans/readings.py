@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackflow.functions.decode import decode_values
-from trackflow.schemas import POSITIONED_READING, READING_FIELDS
+from trackflow.schemas import ENVELOPE, POSITIONED_READING, READING_FIELDS
 from trackflow.session import path_exists, run_folder, shared_root, table_path
 from trackflow.sinks.files import append_parquet, write_quarantine
 from trackflow.sources.tables import read_message_log
@@ -72,21 +72,22 @@ DECODER_VERSION = "readings-v1"
 
 
 def log_fingerprint(spark: SparkSession, path: str) -> str:
-    """A key for one version of a log: its files' paths, sizes and modification times.
+    """A key for one version of a log: its file names, total bytes and file count.
 
-    Lists file metadata only (no data is read).
+    Two bulk metadata calls, whatever the number of files: the file system's
+    content summary and Spark's own listing of the input files. No data is read.
+    Logs are append-only; a file rewritten in place with the same name and the
+    same total size would keep its key.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    entries = []
-    files = fs.listFiles(root, True)
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    summary = fs.getContentSummary(root)
+    files = sorted(spark.read.schema(ENVELOPE).parquet(path).inputFiles())
     digest = hashlib.sha256(DECODER_VERSION.encode())
-    for entry in sorted(entries):
-        digest.update(entry.encode())
+    digest.update(f"{fs.makeQualified(root).toString()}|{summary.getLength()}|{summary.getFileCount()}".encode())
+    for name in files:
+        digest.update(name.encode())
     return digest.hexdigest()[:24]
 
 

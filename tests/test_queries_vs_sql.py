@@ -29,6 +29,7 @@ BATCH_CASES = [
     (presence.idle_devices_as_of, presence.IDLE_DEVICES_SQL),
     (presence.device_arrivals_batch, presence.DEVICE_ARRIVALS_SQL),
     (presence.device_online_intervals, presence.DEVICE_ONLINE_INTERVALS_SQL),
+    (presence.protocol_totals_at_day_end, presence.PROTOCOL_DAY_END_SQL),
     (devices.hourly_devices_per_protocol, devices.HOURLY_DEVICES_SQL),
     (devices.hourly_speed_stats, devices.HOURLY_SPEED_SQL),
     (devices.device_directory, devices.DEVICE_DIRECTORY_SQL),

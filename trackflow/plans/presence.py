@@ -125,6 +125,25 @@ SELECT id, to_timestamp(min(batch_time)) AS online_from, to_timestamp(max(batch_
 FROM numbered GROUP BY id, n"""
 )
 
+# Running totals and live devices at the end of each UTC day (DuckDB SQL).
+PROTOCOL_DAY_END_SQL = readings_cte(
+    f", {BATCH_GAPS_SQL.strip()}, {PROTOCOL_RUNS_SQL.strip()}, "
+    """t AS (
+  SELECT CAST(make_timestamp(batch_time * 1000000) AS DATE) AS day, protocol,
+         arg_max(total, batch_time) AS total_at_end
+  FROM totals WHERE batch_time >= (batch_time // 86400 + 1) * 86400 - 5 - 3600
+  GROUP BY ALL
+), last_batch AS (
+  SELECT id, CAST(make_timestamp(batch_time * 1000000) AS DATE) AS day,
+         arg_max(protocol, batch_time) AS protocol
+  FROM deduped WHERE batch_time >= (batch_time // 86400 + 1) * 86400 - 5 - 3600
+  GROUP BY ALL
+), live AS (SELECT day, protocol, count(*) AS live_devices FROM last_batch GROUP BY ALL)
+SELECT COALESCE(t.day, live.day) AS day, COALESCE(t.protocol, live.protocol) AS protocol,
+       COALESCE(t.total_at_end, 0) AS total_at_end, COALESCE(live.live_devices, 0) AS live_devices
+FROM t FULL OUTER JOIN live ON t.day = live.day AND t.protocol IS NOT DISTINCT FROM live.protocol"""
+)
+
 # Each device arrival with the position of the reading that counted (DuckDB SQL).
 DEVICE_ARRIVALS_SQL = readings_cte(
     f", {BATCH_GAPS_SQL.strip()}\n"
@@ -314,3 +333,49 @@ def device_online_intervals(
         F.timestamp_seconds(F.max("batch_time") + F.lit(device_timeout_s)).alias("online_until"),
         F.count(F.lit(1)).alias("batches"),
     ).drop("_n")
+
+
+def protocol_totals_at_day_end(
+    spark: SparkSession,
+    data_dir: str,
+    device_timeout_s: int = DEVICE_TIMEOUT_S,
+    protocol_timeout_s: int = PROTOCOL_TIMEOUT_S,
+) -> DataFrame:
+    """Per UTC day and protocol: the running total and the live devices at the day's last batch.
+
+    The total is that of the protocol's last totals row at most
+    ``protocol_timeout_s`` before the day's last batch (0 once the run has
+    lapsed); live devices are those whose latest batch lies within
+    ``device_timeout_s`` of it, counted under that batch's protocol. Both
+    timeouts are shorter than a day, so only each day's last hour is read: no
+    day-by-protocol grid is built. Pairs with neither are left out.
+    """
+    width = BATCH_WIDTH_S
+    day_last_batch = (F.floor(F.col("batch_time") / F.lit(86400)) + 1) * 86400 - width
+    day = utc_date(F.timestamp_seconds(F.col("batch_time")))
+    readings = load_readings(spark, data_dir)
+    batches = P.first_reading_per_batch(readings, width)
+    counts = P.count_arrivals(P.device_arrivals(readings, width, device_timeout_s))
+    totals = P.protocol_runs(counts, protocol_timeout_s)
+    at_end = (
+        totals.filter(F.col("batch_time") >= day_last_batch - protocol_timeout_s)
+        .groupBy(day.alias("day"), "protocol")
+        .agg(F.max(F.struct("batch_time", "total")).alias("_l"))
+        .select("day", "protocol", F.col("_l.total").cast("long").alias("total_at_end"))
+    )
+    live = (
+        batches.filter(F.col("batch_time") >= day_last_batch - device_timeout_s)
+        .groupBy(day.alias("day"), "id")
+        .agg(F.max(F.struct("batch_time", "protocol")).alias("_l"))
+        .groupBy("day", F.col("_l.protocol").alias("protocol"))
+        .agg(F.count(F.lit(1)).alias("live_devices"))
+    )
+    joined = at_end.join(
+        live, (at_end["day"] == live["day"]) & at_end["protocol"].eqNullSafe(live["protocol"]), "full_outer"
+    )
+    return joined.select(
+        F.coalesce(at_end["day"], live["day"]).alias("day"),
+        F.coalesce(at_end["protocol"], live["protocol"]).alias("protocol"),
+        F.coalesce(at_end["total_at_end"], F.lit(0)).cast("long").alias("total_at_end"),
+        F.coalesce(live["live_devices"], F.lit(0)).cast("long").alias("live_devices"),
+    )

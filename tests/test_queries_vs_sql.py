@@ -39,6 +39,7 @@ BATCH_CASES = [
     (devices.device_sessions, devices.DEVICE_SESSIONS_SQL),
     (devices.fuel_level_drops, devices.FUEL_LEVEL_DROPS_SQL),
     (devices.stationary_periods, devices.STATIONARY_PERIODS_SQL),
+    (devices.device_trip_segments, devices.DEVICE_TRIP_SEGMENTS_SQL),
     (devices.top_devices_by_readings, devices.TOP_DEVICES_SQL),
     (devices.swapped_coordinate_audit, devices.SWAPPED_COORDINATES_SQL),
     (devices.position_grid_counts, devices.POSITION_GRID_SQL),

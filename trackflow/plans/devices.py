@@ -120,6 +120,36 @@ FROM n WHERE speed = 0 GROUP BY id, stop
 HAVING epoch_us(max("timestamp")) - epoch_us(min("timestamp")) >= 300000000"""
 )
 
+# Trips: runs of moving readings between stops, with distance and fuel (DuckDB SQL).
+DEVICE_TRIP_SEGMENTS_SQL = readings_cte(
+    """, g AS (
+  SELECT *, lag(speed) OVER w AS prev_speed, lag("timestamp") OVER w AS prev_ts,
+         lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM readings WINDOW w AS (PARTITION BY id ORDER BY "timestamp", topic, "partition", "offset")
+), s AS (
+  SELECT *, CASE WHEN speed > 0 AND (prev_speed IS NULL OR prev_speed <= 0
+                     OR epoch_us("timestamp") - epoch_us(prev_ts) > 3600000000) THEN 1 ELSE 0 END AS start
+  FROM g
+), n AS (
+  SELECT *, sum(start) OVER (PARTITION BY id ORDER BY "timestamp", topic, "partition", "offset"
+                             ROWS UNBOUNDED PRECEDING) AS trip
+  FROM s
+), d AS (
+  SELECT *, CASE WHEN start = 0 AND NOT (lat = 0 AND lon = 0) AND NOT (prev_lat = 0 AND prev_lon = 0)
+                 THEN 2 * 6371.0 * asin(sqrt(least(1.0,
+                        pow(sin((radians(lat) - radians(prev_lat)) / 2), 2)
+                        + cos(radians(prev_lat)) * cos(radians(lat))
+                          * pow(sin((radians(lon) - radians(prev_lon)) / 2), 2))))
+                 ELSE 0 END AS km
+  FROM n WHERE speed > 0
+)
+SELECT id, min("timestamp") AS trip_start, max("timestamp") AS trip_end, count(*) AS readings,
+       round(sum(km), 3) AS distance_km, max(speed) AS max_speed,
+       arg_min(fuel, ("timestamp", topic, "partition", "offset")) AS fuel_start,
+       arg_max(fuel, ("timestamp", topic, "partition", "offset")) AS fuel_end
+FROM d GROUP BY id, trip"""
+)
+
 # The 100 busiest devices per protocol (DuckDB SQL).
 TOP_DEVICES_SQL = readings_cte(
     """, c AS (SELECT protocol, id, count(*) AS readings FROM readings GROUP BY ALL)
@@ -410,3 +440,54 @@ def route_mismatch_audit(spark: SparkSession, data_dir: str, default_topic: str
     return per_device.groupBy("protocol", "topic", "expected_topic").agg(
         F.sum("n").cast("long").alias("readings"), F.count(F.lit(1)).alias("devices")
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def haversine_km(lat1, lon1, lat2, lon2):
+    """Great-circle distance in km between two positions given in degrees."""
+    rl1, rl2 = F.radians(lat1), F.radians(lat2)
+    a = F.pow(F.sin((rl2 - rl1) / 2), 2) + F.cos(rl1) * F.cos(rl2) * F.pow(
+        F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2
+    )
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+
+
+def device_trip_segments(
+    spark: SparkSession, data_dir: str, max_gap_s: int = DEVICE_TIMEOUT_S
+) -> DataFrame:
+    """Trips: runs of consecutive moving readings of a device, between stops.
+
+    A trip starts at a moving reading (speed above 0) whose previous reading
+    stood still, or came more than ``max_gap_s`` earlier. Per trip: start and
+    end time, readings, distance in km (great-circle steps between consecutive
+    readings with a fix, rounded to metres), top speed, and fuel at the first
+    and last reading.
+    """
+    readings = load_readings(spark, data_dir).select("id", "speed", "fuel", "lat", "lon", *POSITION)
+    seq = _sequenced(readings, ["speed", "lat", "lon"])
+    start = (F.col("speed") > 0) & (
+        F.col("prev_speed").isNull()
+        | (F.col("prev_speed") <= 0)
+        | (seconds_between("timestamp", "prev_timestamp") > max_gap_s)
+    )
+    starts = seq.withColumn("_start", F.when(start, 1).otherwise(0))
+    numbered = with_running_sum(starts, ["id"], list(POSITION), "_start", hour_chunk(), "_trip")
+    fixes = ~((F.col("lat") == 0) & (F.col("lon") == 0)) & ~((F.col("prev_lat") == 0) & (F.col("prev_lon") == 0))
+    step = F.when(
+        (F.col("_start") == 0) & fixes, haversine_km("prev_lat", "prev_lon", "lat", "lon")
+    ).otherwise(F.lit(0.0))
+    moving = numbered.filter(F.col("speed") > 0).withColumn("_km", step)
+    return moving.groupBy("id", "_trip").agg(
+        F.min("timestamp").alias("trip_start"),
+        F.max("timestamp").alias("trip_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.round(F.sum("_km"), 3).alias("distance_km"),
+        F.max("speed").alias("max_speed"),
+        F.min(F.struct(*POSITION, "fuel")).alias("_first"),
+        F.max(F.struct(*POSITION, "fuel")).alias("_last"),
+    ).select(
+        "id", "trip_start", "trip_end", "readings", "distance_km", "max_speed",
+        F.col("_first.fuel").alias("fuel_start"), F.col("_last.fuel").alias("fuel_end"),
+    )

@@ -38,3 +38,12 @@ def test_exact_rows_drop_copies(spark):
     rows = archive_log_batch(envelopes(spark, [('{"id":1}', "H02", 0, 5, 0.0), ('{"id":2}', "H02", 0, 6, 0.0)]))
     doubled = rows.unionByName(rows)
     assert doubled.count() == 4 and exact_rows(doubled).count() == 2
+
+
+def test_kafka_starting_offsets_resume_saved_partitions_and_start_others_earliest():
+    import json
+
+    from trackflow.streaming.source import starting_offsets_json
+
+    spec = json.loads(starting_offsets_json([("H02", 0, 100), ("H02", 1, 1)], {"H02": [0, 1, 2], "X9": [0]}))
+    assert spec == {"H02": {"0": 100, "1": 1, "2": -2}, "X9": {"0": -2}}

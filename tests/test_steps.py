@@ -117,3 +117,11 @@ def test_stream_reads_a_log_stored_as_a_folder(spark, small_dir, scratch):
     )
     streamed = connected_devices_stream(spark, data_dir).count()
     assert streamed > 0 and streamed == connected_devices_batch(spark, data_dir).count()
+
+
+def test_command_line_parameters_are_typed():
+    from trackflow.__main__ import _parameter
+
+    assert _parameter("k=50") == ("k", 50)
+    assert _parameter("share=0.02") == ("share", 0.02)
+    assert _parameter("as_of=2026-11-03") == ("as_of", "2026-11-03")

@@ -2,6 +2,10 @@
 
     python -m trackflow list
     python -m trackflow run QUERY DATA_DIR [--show N | --out PATH] [--master local[8]]
+                                           [--set NAME=VALUE ...]
+
+``--set`` passes a keyword parameter to the query, for example
+``--set width_s=10 --set device_timeout_s=1800`` or ``--set k=50``.
 """
 
 from __future__ import annotations
@@ -12,6 +16,17 @@ import sys
 from trackflow.catalog import all_queries
 
 
+def _parameter(item: str) -> tuple[str, object]:
+    """``name=value`` with the value read as an int, a float or text."""
+    name, _, text = item.partition("=")
+    for convert in (int, float):
+        try:
+            return name, convert(text)
+        except ValueError:
+            pass
+    return name, text
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m trackflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -22,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     run.add_argument("--out", help="write the result as Parquet to this path instead of printing")
     run.add_argument("--master", help="Spark master, for example local[8]; default from the environment")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="query parameter")
     args = parser.parse_args(argv)
 
     queries = all_queries()
@@ -35,8 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     from trackflow.session import build_session
 
+    params = dict(_parameter(item) for item in args.set)
     spark = build_session(args.master)
-    result = queries[args.query](spark, args.data_dir)
+    result = queries[args.query](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

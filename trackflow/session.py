@@ -8,11 +8,10 @@ local runs and tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -48,21 +47,27 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the session's checkpoint folder (``spark.checkpoint.dir`` or the one
-    set on the context). Only when neither is set does it create a private one
-    and register it, so that later calls and ``DataFrame.checkpoint`` agree.
+    set on the context). A session in local mode that has none gets a private
+    folder, registered so that later calls and ``DataFrame.checkpoint`` agree.
+    On a cluster a missing setting is an error: executors would otherwise
+    write to their own disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="trackflow-")
-    spark.sparkContext.setCheckpointDir(local)
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trackflow-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def reliable_checkpoint(df):
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``DataFrame.checkpoint`` to the shared folder (registered first if the session has none)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -71,11 +76,22 @@ def reliable_checkpoint(df):
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     return path
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return the table read back.
+
+    Cuts the lineage like a checkpoint, but stays columnar: later readers scan
+    only the columns they need, and a lost executor rereads files.
+    """
+    path = f"{run_folder(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -10,7 +10,8 @@ pairs:
    makes its estimated cost smallest: longer prefixes cost more postings, more
    required matches leave fewer candidates to verify.
 2. Documents that share a prefix shingle meet in the group of that shingle's
-   smallest document, its leader. Every candidate pair shares a group.
+   smallest document, its leader. Every candidate pair shares a group; pairs that
+   also share the group of a smaller leader are left to that one.
 3. A group compares its members in blocks: first the prefix matches are counted,
    then the full sets of pairs with enough matches. Members already connected are
    not compared again, so a large group of near copies takes one comparison per
@@ -23,7 +24,7 @@ Documents with equal sets are one node throughout, so exact copies cost nothing.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -158,50 +159,65 @@ def link_members(sets: list[np.ndarray], prefixes: list[int], matches: list[int]
     return label
 
 
-def _linked(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _linked(rows: DataFrame, keys: list[str], order: Callable[[np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
     """Link the members of each group; ``query`` marks those to compare with all others.
 
-    Returns leader, node, root and apart: whether the node is not connected to the leader.
+    ``rows`` holds the keys, node, query and text. Returns leader, node, root and
+    apart: whether the node is not connected to the leader.
     """
 
-    def link(batches):
-        def solve(key, members):
-            nodes = {m["node"]: m for m in members}
-            queries = {m["node"] for m in members if m["query"]}
-            members = list(nodes.values())
-            label = link_members(
-                [np.frombuffer(m["shingles"], np.uint64) for m in members],
-                [m["prefix"] for m in members],
-                [m["matches"] for m in members],
-                # The leader first: most members connect to it.
-                sorted((i for i, m in enumerate(members) if m["node"] in queries), key=lambda i: members[i]["node"] != key[0]),
-            )
-            lead = next((label[i] for i, m in enumerate(members) if m["node"] == key[0]), -1)
-            return [(key[0], m["node"], members[label[i]]["node"], bool(label[i] != lead)) for i, m in enumerate(members)]
+    def solve(leader, members):
+        nodes = list(members)
+        sets, prefixes, matches = zip(*(order(shingles) for shingles, _ in members.values()))
+        # The leader first: most members connect to it.
+        queries = sorted((i for i, n in enumerate(nodes) if members[n][1]), key=lambda i: nodes[i] != leader)
+        label = link_members(list(sets), list(prefixes), list(matches), queries)
+        lead = label[nodes.index(leader)] if leader in members else -1
+        return [(leader, n, nodes[label[i]], bool(label[i] != lead)) for i, n in enumerate(nodes)]
 
+    def link(batches):
         def emit(found):
             columns = list(zip(*found)) or [[]] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["leader", "node", "root", "apart"])
 
-        key, members, found = None, [], []
-        for batch in batches:
-            for row in batch.to_pylist():
-                at = tuple(row[k] for k in keys)
-                if at != key:
+        key, members = None, {}
+        for batch in small_batches(batches, "text"):
+            found = []
+            at = zip(*(batch.column(k).to_pylist() for k in keys))
+            for now, node, query, shingles in zip(at, batch.column("node").to_pylist(), batch.column("query").to_pylist(), shingle_sets(batch.column("text"))):
+                if now != key:
                     if members:
-                        found += solve(key, members)
-                    key, members = at, []
-                members.append(row)
+                        found += solve(key[0], members)
+                    key, members = now, {}
+                if _node(shingles) == node:  # else the row repeats another document's id
+                    members[node] = (shingles, query or (node in members and members[node][1]))
             yield emit(found)
-            found = []
         if members:
-            yield emit(solve(key, members))
+            yield emit(solve(key[0], members))
 
     dealt = rows.repartition(*keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(link, "leader long, node long, root long, apart boolean")
 
 
+def _uncovered(groups: DataFrame) -> DataFrame:
+    """Mark the members of each group that its parent group does not hold.
+
+    The parent is the smallest leader whose group holds this group's leader. Two
+    members that both belong to the parent meet there, so only the others (column
+    ``query``) have to be compared here. Groups without such members are dropped.
+    """
+    parents = groups.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("parent"))
+    held = groups.select(F.col("leader").alias("parent"), "node", F.lit(True).alias("held"))
+    marked = (
+        groups.join(parents, "leader", "left")
+        .join(held, ["parent", "node"], "left")
+        .select("leader", "node", F.col("held").isNull().alias("query"), F.col("parent").isNull().alias("top"))
+    )
+    open_groups = marked.filter("query").select("leader").distinct()
+    return marked.join(open_groups, "leader", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The component of near-duplicates that each document belongs to.
 
@@ -243,40 +259,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "shingle-groups",
     )
     nodes = index.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
-    needed = groups.select("node").union(groups.select(F.col("leader").alias("node"))).distinct()
-    wanted = written_table(nodes.join(needed, "node").select(F.col("first_id").alias("id")), "shingle-members")
-
-    def full_sets(batches):
-        for batch in small_batches(batches, "text"):
-            found = [(_node(s), *rare_first(s, counters.value, noise)) for s in shingle_sets(batch.column("text")) if len(s)]
-            nodes, sets, lengths, matches = zip(*found) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(lengths, pa.int32()), pa.array(matches, pa.int32())],
-                ["node", "shingles", "prefix", "matches"],
-            )
-
-    texts = prefilter(docs, wanted, "id").join(wanted, "id", "left_semi").select("text")
-    sets = written_table(texts.mapInArrow(full_sets, "node long, shingles binary, prefix int, matches int"), "shingle-sets")
+    open_groups = written_table(_uncovered(groups), "shingle-open-groups")
+    needed = open_groups.select("node").union(open_groups.select(F.col("leader").alias("node"))).distinct()
+    wanted = written_table(nodes.join(needed, "node").select(F.col("first_id").alias("id"), "node"), "shingle-members")
+    texts = written_table(prefilter(docs, wanted, "id").join(wanted, "id").select("node", "text"), "shingle-texts")
+    order = lambda shingles: rare_first(shingles, counters.value, noise)
 
     # Each group in blocks of bounded size, the leader in all of them.
-    sizes = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "leader").select("leader", "node", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-    own = sizes.select("leader", F.col("leader").alias("node"), "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    sizes = open_groups.groupBy("leader", "top").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = open_groups.join(sizes.drop("top"), "leader").select(
+        "leader", "node", "query", "top", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+    )
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = sizes.select("leader", F.col("leader").alias("node"), F.lit(True).alias("query"), "top", "blocks", each("blocks").alias("block"))
     placed = written_table(members.unionByName(own), "shingle-blocks")
-    first = written_table(_linked(placed.join(sets, "node").withColumn("query", F.lit(True)), ["leader", "block"]), "shingle-links")
+    first = written_table(
+        _linked(placed.select("leader", "block", "node", "query").join(texts, "node"), ["leader", "block"], order), "shingle-links"
+    )
 
-    # In groups of several blocks, members apart from the leader also meet the other blocks.
+    # In groups of several blocks, some members also meet the other blocks: those that the
+    # parent doesn't hold or, without a parent, those that didn't connect to the leader.
     split = placed.filter("blocks > 1")
-    apart = first.filter("apart").join(split.filter("node <> leader"), ["leader", "node"]).select("leader", "node", "blocks")
+    apart = (
+        split.filter("node <> leader")
+        .join(first.select("leader", "node", "apart"), ["leader", "node"])
+        .filter(F.when(F.col("top"), F.col("apart")).otherwise(F.col("query")))
+        .select("leader", "node", "blocks")
+    )
     parts = apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     asking = (
         apart.join(parts, "leader")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .select("leader", "node", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
     )
     asked = split.join(parts, "leader").select("leader", "node", each("parts").alias("part"), "block", F.lit(False).alias("query"))
-    second = _linked(asking.unionByName(asked).join(sets, "node"), ["leader", "block", "part"])
+    second = _linked(asking.unionByName(asked).join(texts, "node"), ["leader", "block", "part"], order)
 
     links = first.select("node", "root").union(second.select("node", "root"))
     connected = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -23,6 +23,7 @@ Documents with equal sets are one node throughout, so exact copies cost nothing.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -42,7 +43,7 @@ THRESHOLD = (75, 100)
 #: Counters of the frequency sketch: 4 MB, however large the corpus.
 COUNTERS = 1 << 20
 SLICE = 1 << 14
-MOST_MATCHES = 4
+MOST_MATCHES = 8
 #: Cost of one more prefix shingle, in units of one comparison of two shingles.
 POSTING_COST = 50
 #: Members of a group that one task compares with each other.
@@ -159,27 +160,28 @@ def link_members(sets: list[np.ndarray], prefixes: list[int], matches: list[int]
     return label
 
 
-def _linked(rows: DataFrame, keys: list[str], order: Callable[[np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
+def _linked(rows: DataFrame, keys: tuple[str, ...], order: Callable[[np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
     """Link the members of each group; ``query`` marks those to compare with all others.
 
-    ``rows`` holds the keys, node, query and text. Returns leader, node, root and
-    apart: whether the node is not connected to the leader.
+    ``rows`` holds the keys, node, query and text. Returns leader, band, node, root
+    and apart: whether the node is not connected to the leader.
     """
 
-    def solve(leader, members):
+    def solve(key, members):
+        leader, band = key[:2]
         nodes = list(members)
         sets, prefixes, matches = zip(*(order(shingles) for shingles, _ in members.values()))
         # The leader first: most members connect to it.
         queries = sorted((i for i, n in enumerate(nodes) if members[n][1]), key=lambda i: nodes[i] != leader)
         label = link_members(list(sets), list(prefixes), list(matches), queries)
         lead = label[nodes.index(leader)] if leader in members else -1
-        return [(leader, n, nodes[label[i]], bool(label[i] != lead)) for i, n in enumerate(nodes)]
+        return [(leader, band, n, nodes[label[i]], bool(label[i] != lead)) for i, n in enumerate(nodes)]
 
     def link(batches):
         def emit(found):
-            columns = list(zip(*found)) or [[]] * 4
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["leader", "node", "root", "apart"])
+            columns = list(zip(*found)) or [[]] * 5
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["leader", "band", "node", "root", "apart"])
 
         key, members = None, {}
         for batch in small_batches(batches, "text"):
@@ -188,34 +190,61 @@ def _linked(rows: DataFrame, keys: list[str], order: Callable[[np.ndarray], tupl
             for now, node, query, shingles in zip(at, batch.column("node").to_pylist(), batch.column("query").to_pylist(), shingle_sets(batch.column("text"))):
                 if now != key:
                     if members:
-                        found += solve(key[0], members)
+                        found += solve(key, members)
                     key, members = now, {}
                 if _node(shingles) == node:  # else the row repeats another document's id
                     members[node] = (shingles, query or (node in members and members[node][1]))
             yield emit(found)
         if members:
-            yield emit(solve(key[0], members))
+            yield emit(solve(key, members))
 
     dealt = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return dealt.mapInArrow(link, "leader long, node long, root long, apart boolean")
+    return dealt.mapInArrow(link, "leader long, band int, node long, root long, apart boolean")
+
+
+def _groups(postings: DataFrame) -> DataFrame:
+    """Who may be similar to whom: leader, band and node for each member of a group.
+
+    ``postings`` has shingle, node, n_shingles and matches. Similar sets are of
+    similar size, so a shingle's documents only meet within a band of two
+    neighbouring size classes. Documents with fewer shared prefix shingles than
+    they require are left out.
+    """
+    spread = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
+    spread = written_table(spread.select("shingle"), "shared-shingles")
+    shared = written_table(prefilter(postings, spread, "shingle").join(spread, "shingle"), "shared-postings")
+    size_class = F.floor(F.log("n_shingles") / math.log(THRESHOLD[1] / THRESHOLD[0])).cast("int")
+    banded = shared.select("shingle", "node", "matches", size_class.alias("class")).select(
+        "*", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("band")
+    )
+    leaders = (
+        banded.groupBy("shingle", "band")
+        .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.max("class").alias("largest"))
+        .filter("leader <> last AND largest = band")
+        .select("shingle", "band", "leader")
+    )
+    members = written_table(banded.join(leaders, ["shingle", "band"]).select("shingle", "band", "leader", "node", "matches"), "group-members")
+    matched = members.select("node", "matches", "shingle").distinct().groupBy("node", "matches").count().filter("count >= matches")
+    return members.select("leader", "band", "node").distinct().join(matched.select("node"), "node").filter("node <> leader")
 
 
 def _uncovered(groups: DataFrame) -> DataFrame:
     """Mark the members of each group that its parent group does not hold.
 
-    The parent is the smallest leader whose group holds this group's leader. Two
-    members that both belong to the parent meet there, so only the others (column
-    ``query``) have to be compared here. Groups without such members are dropped.
+    The parent is the group of the same band with the smallest leader that holds
+    this group's leader. Two members that both belong to the parent meet there, so
+    only the others (column ``query``) have to be compared here. Groups without
+    such members are dropped.
     """
-    parents = groups.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("parent"))
-    held = groups.select(F.col("leader").alias("parent"), "node", F.lit(True).alias("held"))
+    parents = groups.groupBy(F.col("node").alias("leader"), "band").agg(F.min("leader").alias("parent"))
+    held = groups.select(F.col("leader").alias("parent"), "band", "node", F.lit(True).alias("held"))
     marked = (
-        groups.join(parents, "leader", "left")
-        .join(held, ["parent", "node"], "left")
-        .select("leader", "node", F.col("held").isNull().alias("query"), F.col("parent").isNull().alias("top"))
+        groups.join(parents, ["leader", "band"], "left")
+        .join(held, ["parent", "band", "node"], "left")
+        .select("leader", "band", "node", F.col("held").isNull().alias("query"), F.col("parent").isNull().alias("top"))
     )
-    open_groups = marked.filter("query").select("leader").distinct()
-    return marked.join(open_groups, "leader", "left_semi")
+    open_groups = marked.filter("query").select("leader", "band").distinct()
+    return marked.join(open_groups, ["leader", "band"], "left_semi")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,69 +260,61 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     frequencies = shingle_frequencies(docs, "text")
-    mean = float(frequencies.mean())
-    noise = mean + 3 * mean**0.5
+    noise = float(frequencies.mean())
     counters = spark.sparkContext.broadcast(frequencies)
+    order = lambda shingles: rare_first(shingles, counters.value, noise)
 
     def prefixes(batches):
         for batch in small_batches(batches, "text"):
-            nodes, sizes, chosen = [], [], []
+            nodes, sizes, required, chosen = [], [], [], []
             for doc, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"))):
                 usable = len(shingles) and doc is not None
                 nodes.append(_node(shingles) if usable else None)
                 sizes.append(len(shingles))
-                ordered, length, _ = rare_first(shingles, counters.value, noise) if usable else (shingles, 0, 0)
+                ordered, length, matches = order(shingles) if usable else (shingles, 0, 0)
+                required.append(matches)
                 chosen.append(ordered[:length].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(chosen, pa.list_(pa.int64()))],
-                ["id", "node", "n_shingles", "prefix"],
+                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(required, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))],
+                ["id", "node", "n_shingles", "matches", "prefix"],
             )
 
-    index = written_table(docs.mapInArrow(prefixes, "id long, node long, n_shingles long, prefix array<long>"), "shingle-index")
-    postings = index.select("node", F.explode("prefix").alias("shingle"))
-    leaders = (
-        postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader <> last")
-    )
-    groups = written_table(
-        postings.join(leaders.select("shingle", "leader"), "shingle").filter("node <> leader").select("leader", "node").distinct(),
-        "shingle-groups",
-    )
+    index = written_table(docs.mapInArrow(prefixes, "id long, node long, n_shingles long, matches int, prefix array<long>"), "shingle-index")
+    postings = index.select(F.explode("prefix").alias("shingle"), "node", "n_shingles", "matches")
+    groups = written_table(_groups(postings), "shingle-groups")
     nodes = index.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
     open_groups = written_table(_uncovered(groups), "shingle-open-groups")
     needed = open_groups.select("node").union(open_groups.select(F.col("leader").alias("node"))).distinct()
     wanted = written_table(nodes.join(needed, "node").select(F.col("first_id").alias("id"), "node"), "shingle-members")
     texts = written_table(prefilter(docs, wanted, "id").join(wanted, "id").select("node", "text"), "shingle-texts")
-    order = lambda shingles: rare_first(shingles, counters.value, noise)
 
     # Each group in blocks of bounded size, the leader in all of them.
-    sizes = open_groups.groupBy("leader", "top").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = open_groups.join(sizes.drop("top"), "leader").select(
-        "leader", "node", "query", "top", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-    )
+    group = ["leader", "band"]
+    sizes = open_groups.groupBy(*group, "top").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = sizes.select("leader", F.col("leader").alias("node"), F.lit(True).alias("query"), "top", "blocks", each("blocks").alias("block"))
+    members = open_groups.join(sizes.drop("top"), group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    own = sizes.select(*group, F.col("leader").alias("node"), F.lit(True).alias("query"), "top", "blocks", each("blocks").alias("block"))
     placed = written_table(members.unionByName(own), "shingle-blocks")
-    first = written_table(
-        _linked(placed.select("leader", "block", "node", "query").join(texts, "node"), ["leader", "block"], order), "shingle-links"
-    )
+    first = _linked(placed.select(*group, "block", "node", "query").join(texts, "node"), (*group, "block"), order)
+    first = written_table(first, "shingle-links")
 
     # In groups of several blocks, some members also meet the other blocks: those that the
     # parent doesn't hold or, without a parent, those that didn't connect to the leader.
     split = placed.filter("blocks > 1")
     apart = (
         split.filter("node <> leader")
-        .join(first.select("leader", "node", "apart"), ["leader", "node"])
+        .join(first.select(*group, "node", "apart"), [*group, "node"])
         .filter(F.when(F.col("top"), F.col("apart")).otherwise(F.col("query")))
-        .select("leader", "node", "blocks")
+        .select(*group, "node", "blocks")
     )
-    parts = apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = apart.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     asking = (
-        apart.join(parts, "leader")
+        apart.join(parts, group)
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-        .select("leader", "node", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
+        .select(*group, "node", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
     )
-    asked = split.join(parts, "leader").select("leader", "node", each("parts").alias("part"), "block", F.lit(False).alias("query"))
-    second = _linked(asking.unionByName(asked).join(texts, "node"), ["leader", "block", "part"], order)
+    asked = split.join(parts, group).select(*group, "node", each("parts").alias("part"), "block", F.lit(False).alias("query"))
+    second = _linked(asking.unionByName(asked).join(texts, "node"), (*group, "block", "part"), order)
 
     links = first.select("node", "root").union(second.select("node", "root"))
     connected = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -40,8 +40,8 @@ from trackflow.session import written_table
 SHINGLE = 5
 #: Similarity as a fraction, so that sizes are compared in whole numbers.
 THRESHOLD = (75, 100)
-#: Counters of the frequency sketch: 4 MB, however large the corpus.
-COUNTERS = 1 << 20
+#: Counters of the frequency sketch: 16 MB, however large the corpus.
+COUNTERS = 1 << 22
 SLICE = 1 << 14
 MOST_MATCHES = 8
 #: Cost of one more prefix shingle, in units of one comparison of two shingles.
@@ -66,7 +66,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(42)).astype(np.int64)
 
 
 def shingle_frequencies(docs: DataFrame, text: str) -> np.ndarray:

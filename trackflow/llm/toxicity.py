@@ -152,7 +152,8 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
         weights = np.zeros(TABLE, np.float32)
         weights[insults] = 1
         return ToxicityModel(weights, -0.5, 4.0)
-    features = document_features(pa.array(texts))
+    sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    features = [f for part in small_batches([sample], "text") for f in document_features(part.column("text"))]
     known = labels >= 0
     voters = [insults]
     for kind in (0, 1):

@@ -53,6 +53,8 @@ def stream_groups(
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Many small stores: no disk space set aside for each store's logs.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     # A stream reads folders; for a table in one file that is its folder, narrowed to the file's name.
     folder, name = (path, "*") if is_directory(spark, path) else path.rstrip("/").rsplit("/", 1)
     arriving = (

@@ -228,9 +228,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = find_personal_data(docs, keep_text=False)
     found = F.col("personal")
     base = F.filter(found, lambda s: s["kind"].isin(*BASE))
+    count = lambda kind: F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
     return scanned.select(
         "doc_id",
-        *[F.size(F.filter(found, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE],
+        *[count(k).alias(f"n_{k}") for k in BASE],
         F.sha2(joined_spans(base), 256).alias("base_sha256"),
         joined_spans(found).alias("spans"),
         (F.size(found) - F.size(base)).cast("long").alias("n_more"),

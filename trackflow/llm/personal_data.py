@@ -186,8 +186,8 @@ def fit(counts: dict[tuple[str, str], int], rounds: int = 50) -> SpanModel:
         total = np.stack([((vote >= 0) * ((1 - belief) * n)[:, None]).sum(0), ((vote >= 0) * (belief * n)[:, None]).sum(0)], 1)
         reliability = np.clip((right + 3) / (total + 4), 0.5, 0.99)
         prior = float(np.clip((belief * n).sum() / max(n.sum(), 1), 0.05, 0.95))
-    x = np.array([_features(*k) for k in keys]).reshape(len(keys), -1)
     weights = np.zeros(1 + len(KINDS) + 2 * VOTERS)
+    x = np.array([_features(*k) for k in keys]).reshape(len(keys), len(weights))
     share = np.sqrt(n) / max(np.sqrt(n).sum(), 1)
     for _ in range(500 if keys else 0):
         error = 1 / (1 + np.exp(-x @ weights)) - belief

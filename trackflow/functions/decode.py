@@ -63,6 +63,14 @@ def _lenient_speed_ok() -> Column:
     return F.coalesce(t.isNull() | (t == "VOID") | (numeric & in_range), F.lit(False))
 
 
+# Standard JSON only: no single quotes, and no NaN or Infinity, bare or as text.
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
 def decode_values(
     envelopes: DataFrame, value_col: str = "value", lenient_speed: bool = False
 ) -> DataFrame:
@@ -80,7 +88,7 @@ def decode_values(
     # The parsed struct is produced by a generator, which filters cannot be
     # pushed through: the JSON is parsed once per record even when a later
     # filter on the reject reason refers to many of its fields.
-    parsed_struct = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed_struct = F.from_json(text, schema, _PARSE_OPTIONS)
     parsed = envelopes.select("*", F.inline(F.array(parsed_struct.alias("_r")))).withColumn(
         "_r", F.struct(*[F.col(f) for f in (*READING_FIELDS, "_corrupt")])
     ).drop(*READING_FIELDS, "_corrupt")
@@ -89,6 +97,11 @@ def decode_values(
     ends_as_object = F.expr(
         f"endswith(rtrim('{_JSON_SPACE}', CAST({value_col} AS STRING)), '}}')"
     )
+    # A closing brace followed by another brace may end a nested object or start
+    # trailing text. As the first of two array elements, only a whole value parses.
+    may_trail = text.rlike(r"\}[\x20\t\r\n]*[{}]")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    one_value = F.when(may_trail, F.coalesce(F.size(F.try_variant_get(pair, "$", "array<variant>")) == 2, F.lit(False))).otherwise(True)
     strict = F.try_parse_json(text)
     kind = F.schema_of_variant(strict)
     trimmed = F.expr(f"rtrim('{_JSON_SPACE}', ltrim('{_JSON_SPACE}', CAST({value_col} AS STRING)))")
@@ -100,7 +113,7 @@ def decode_values(
     )
     # Only reached for rejected values: tell malformed text from other JSON.
     classify = (
-        F.when(strict.isNull() | ~whole_value, F.lit("not_json"))
+        F.when(strict.isNull() | ~whole_value | ~one_value | ~F.is_valid_utf8(text), F.lit("not_json"))
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
         .otherwise(F.lit("bad_type"))
     )
@@ -109,7 +122,7 @@ def decode_values(
         types_ok = types_ok & _lenient_speed_ok()
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
-        .when(F.col("_r._corrupt").isNotNull() | ~ends_as_object, classify)
+        .when(F.col("_r._corrupt").isNotNull() | ~ends_as_object | ~one_value | ~F.is_valid_utf8(text), classify)
         .when(~types_ok, F.lit("bad_type"))
     )
     parsed = parsed.withColumn("reject_reason", reason)

@@ -14,6 +14,7 @@ from trackflow.plans.archive import (
     upsert_totals,
 )
 from trackflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITIONS, LEGACY_ARCHIVE
+from trackflow.sinks import compaction
 from trackflow.sinks.compaction import compact_archive, list_partition_folders
 from trackflow.sources.tables import read_archive
 
@@ -41,6 +42,27 @@ def test_compaction_keeps_rows_and_folders(spark, tmp_path):
     assert all(n == 1 for n in folders_after.values())
 
 
+def test_compaction_keeps_files_appended_meanwhile(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "archive")
+    rows = archive_log_batch(_log(spark))
+
+    def append():
+        rows.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
+
+    append()
+    append()
+    listing = compaction.list_partition_folders
+
+    def list_then_append(*args):
+        found = listing(*args)
+        append()
+        return found
+
+    monkeypatch.setattr(compaction, "list_partition_folders", list_then_append)
+    compact_archive(spark, path)
+    assert read_archive(spark, path).count() == 3 * rows.count()
+
+
 def test_missing_archive_means_no_position(spark, tmp_path):
     empty = read_archive(spark, str(tmp_path / "nothing-here"), LEGACY_ARCHIVE)
     assert empty.count() == 0 and resume_positions(empty).count() == 0

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from trackflow.operators.components import connected_cells
-from trackflow.operators.ranges import count_in_ranges
+from trackflow.operators.ranges import count_in_long_ranges, count_in_ranges
 from trackflow.operators.sequence import with_previous, with_running_max_before, with_running_sum
 from trackflow.operators.topk import top_k_per_group
 
@@ -65,6 +65,29 @@ def test_top_k_matches_sorting(spark):
     assert got == sorted(want)
 
 
+def test_connected_cells_of_a_long_bent_region(spark):
+    """A corridor that climbs and comes down again is one region, named by its smallest cell."""
+    leg = 300
+    cells = [(i, 0) for i in range(leg)] + [(leg, 1)] + [(i, 2) for i in range(leg)]
+    df = spark.createDataFrame([(a + 5, b) for a, b in cells], "cell_lat long, cell_lon long")
+    got = connected_cells(df).collect()
+    assert len(got) == len(cells) and {(r["region_lat"], r["region_lon"]) for r in got} == {(5, 0)}
+
+
+def test_long_ranges_match_brute_force(spark):
+    rnd = random.Random(8)
+    records = [(k, p) for k in "ab" for p in rnd.sample(range(9000), 4000)]
+    edges = [(0, 1024), (1024, 1024), (5, 9), (1000, 1030), (2048, 8192), (100, 8999), (8990, 20000)]
+    ranges = [(g, k, lo, hi) for g in (1, 2) for k in "abc" for lo, hi in edges]
+    got = count_in_long_ranges(
+        spark.createDataFrame(records, "k string, pos long"),
+        spark.createDataFrame(ranges, "g int, k string, lo long, hi long"),
+        ["k"], "pos", "lo", "hi",
+    )
+    want = {r: sum(k == r[1] and r[2] <= p < r[3] for k, p in records) for r in ranges}
+    assert {tuple(r)[:4]: r["records"] for r in got.collect()} == want
+
+
 def test_connected_cells_match_flood_fill(spark):
     rnd = random.Random(4)
     cells = {(rnd.randint(0, 14), rnd.randint(0, 14)) for _ in range(90)}

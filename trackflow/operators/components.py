@@ -1,69 +1,34 @@
-"""Connected components of grid cells by iterative label propagation.
-
-Every cell starts labelled with itself. Each round, a cell takes the smallest
-label among itself and its eight neighbours (a join on neighbour
-coordinates), then jumps to its label's label (pointer jumping), which
-halves the remaining distance on long chains. Rounds repeat until no label
-changes; each round's labels are checkpointed to cut the lineage.
-"""
+"""Connected components of grid cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.session import reliable_checkpoint
-
-_NEIGHBOURS = [(dl, do) for dl in (-1, 0, 1) for do in (-1, 0, 1)]
-
+from trackflow.operators.graph import connected_components
 
-def _propagate(labels: DataFrame) -> DataFrame:
-    offsets = F.explode(
-        F.array(*[F.struct(F.lit(dl).alias("dl"), F.lit(do).alias("do")) for dl, do in _NEIGHBOURS])
-    )
-    sent = labels.select(
-        "cell_lat", "cell_lon", "label", offsets.alias("_d")
-    ).select(
-        (F.col("cell_lat") + F.col("_d.dl")).alias("cell_lat"),
-        (F.col("cell_lon") + F.col("_d.do")).alias("cell_lon"),
-        F.col("label").alias("_offered"),
-    )
-    received = sent.join(labels.select("cell_lat", "cell_lon"), ["cell_lat", "cell_lon"])
-    spread = received.groupBy("cell_lat", "cell_lon").agg(F.min("_offered").alias("label"))
-    parent = spread.select(
-        F.col("cell_lat").alias("_pl"), F.col("cell_lon").alias("_po"), F.col("label").alias("_parent_label")
-    )
-    jumped = spread.join(
-        parent,
-        (spread["label.cell_lat"] == parent["_pl"]) & (spread["label.cell_lon"] == parent["_po"]),
-        "left",
-    )
-    return jumped.select(
-        "cell_lat",
-        "cell_lon",
-        F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
-    )
+# One of each pair of opposite neighbours; edges have no direction.
+_NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label each (cell_lat, cell_lon) with the smallest cell of its 8-connected component.
+def connected_cells(cells: DataFrame) -> DataFrame:
+    """Label each distinct (cell_lat, cell_lon) with the smallest cell of its 8-connected component.
 
-    Returns cell_lat, cell_lon, region_lat, region_lon. Raises if the labels
-    have not settled after ``max_rounds`` rounds (pointer jumping makes this
-    logarithmic in the component diameter).
+    Returns cell_lat, cell_lon, region_lat, region_lon. The rounds grow with the
+    logarithm of a region's size, also for long and winding regions.
     """
-    labels = reliable_checkpoint(
-        cells.select("cell_lat", "cell_lon", F.struct("cell_lat", "cell_lon").alias("label"))
+    cell = F.struct("cell_lat", "cell_lon")
+    nodes = cells.select(cell.alias("node")).distinct()
+    beside = F.array(
+        *[
+            F.struct((F.col("cell_lat") + lat).alias("cell_lat"), (F.col("cell_lon") + lon).alias("cell_lon"))
+            for lat, lon in _NEIGHBOURS
+        ]
+    )
+    touching = cells.select(cell.alias("a"), F.explode(beside).alias("b")).join(
+        nodes.withColumnRenamed("node", "b"), "b", "left_semi"
+    )
+    region = F.coalesce("component", "node")
+    return nodes.join(connected_components(touching), "node", "left").select(
+        "node.*", region["cell_lat"].alias("region_lat"), region["cell_lon"].alias("region_lon")
     )
-    for _ in range(max_rounds):
-        nxt = reliable_checkpoint(_propagate(labels))
-        changed = nxt.join(
-            labels.withColumnRenamed("label", "_old"), ["cell_lat", "cell_lon"]
-        ).filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels.select(
-                "cell_lat", "cell_lon",
-                F.col("label.cell_lat").alias("region_lat"), F.col("label.cell_lon").alias("region_lon"),
-            )
-    raise RuntimeError(f"cell labels did not settle within {max_rounds} rounds")

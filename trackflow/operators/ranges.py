@@ -65,20 +65,39 @@ def count_in_long_ranges(
     hi: str,
     name: str = "records",
 ) -> DataFrame:
-    """Like ``count_in_ranges`` for few, long ranges per key (for example one per consumer group).
+    """Like ``count_in_ranges`` for long ranges, such as a consumer group's backlog.
 
-    Bucketing a range that spans a whole partition would expand it into
-    millions of buckets; instead the ranges table, checked to be small, is
-    broadcast and each record is tested against the ranges of its partition.
+    Records are counted once per bucket of offsets. A range sums the buckets that
+    it covers whole and meets single records only in the buckets at its two ends,
+    so the work doesn't multiply with the number of ranges over a partition.
     """
-    from trackflow.operators.joins import broadcast_if_small
-
     range_cols = list(ranges.columns)
-    rec = records.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(position).alias("_r_pos"))
-    small = broadcast_if_small(ranges)
-    cond = [small[k] == rec[f"_r_{k}"] for k in keys]
-    matched = small.join(rec, cond).filter((F.col("_r_pos") >= F.col(lo)) & (F.col("_r_pos") < F.col(hi)))
-    agg = matched.groupBy(*range_cols).agg(F.count(F.lit(1)).alias(name))
-    return ranges.join(agg, range_cols, "left").select(
+    size = F.lit(BUCKET)
+    ranges = ranges.withColumns(
+        {"_first": F.ceil(F.col(lo) / size).cast("long"), "_last": F.floor(F.col(hi) / size).cast("long")}
+    )
+    per_bucket = records.groupBy(
+        *[F.col(k).alias(f"_b_{k}") for k in keys], F.floor(F.col(position) / size).cast("long").alias("_b")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    inside = [F.col(k) == F.col(f"_b_{k}") for k in keys]
+    whole = ranges.join(per_bucket, [*inside, F.col("_b") >= F.col("_first"), F.col("_b") < F.col("_last")]).select(
+        *range_cols, "_n"
+    )
+    head_end = F.least(F.col("_first") * size, F.col(hi))
+    tail_start = F.greatest(F.col("_last") * size, head_end)
+    ends = ranges.select(
+        *range_cols,
+        F.explode(
+            F.array(
+                F.struct(F.col(lo).alias("lo"), head_end.alias("hi")),
+                F.struct(tail_start.alias("lo"), F.col(hi).alias("hi")),
+            )
+        ).alias("_end"),
+    ).select(*range_cols, F.col("_end.lo").alias("_end_lo"), F.col("_end.hi").alias("_end_hi"))
+    rest = count_in_ranges(
+        records, ends.filter("_end_hi > _end_lo"), keys, position, "_end_lo", "_end_hi", {"_n": F.count(F.lit(1))}
+    ).select(*range_cols, "_n")
+    total = whole.unionByName(rest).groupBy(*range_cols).agg(F.sum("_n").alias(name))
+    return ranges.join(total, range_cols, "left").select(
         *range_cols, F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
     )

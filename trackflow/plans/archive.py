@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from trackflow.functions.columns import batch_time, utc_date
 from trackflow.functions.decode import decode_values
 from trackflow.operators import presence as P
-from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.lineage import archive_rows, exact_rows, offset_high_water
 from trackflow.plans.readings import readings_cte
 from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_connected_devices
@@ -82,7 +81,7 @@ def archive_from_positions(
     pos = positions.select(
         "topic", F.col("partition").alias("kafkaPartition"), F.col("position").alias("_position")
     )
-    new = rows.join(broadcast_if_small(pos), ["topic", "kafkaPartition"], "left").filter(
+    new = rows.join(pos, ["topic", "kafkaPartition"], "left").filter(
         F.col("offset") >= F.coalesce(F.col("_position"), F.lit(0))
     )
     new.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path)
@@ -121,7 +120,7 @@ def upsert_totals(spark: SparkSession, rows: DataFrame, totals_path: str) -> Non
     incoming = rows.withColumn("day", utc_date("written_at"))
     existing = read_archive(spark, totals_path, _totals_with_day())
     days = incoming.select("day").distinct()
-    kept = existing.join(broadcast_if_small(days), "day", "left_semi").join(
+    kept = existing.join(days, "day", "left_semi").join(
         incoming.select("protocol", "written_at"),
         (existing["protocol"].eqNullSafe(incoming["protocol"]))
         & (existing["written_at"] == incoming["written_at"]),

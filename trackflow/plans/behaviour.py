@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.columns import seconds_between, utc_date
-from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous
 from trackflow.plans.readings import load_readings
 from trackflow.session import reliable_checkpoint
@@ -110,7 +109,7 @@ def speed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("speed").alias("_ms"), F.stddev_pop("speed").alias("_ss"),
         F.avg("implied_kmh").alias("_mj"), F.stddev_pop("implied_kmh").alias("_sj"),
     )
-    joined = scored.join(broadcast_if_small(stats), "id")
+    joined = scored.join(stats, "id")
     z_speed = F.when(F.col("_ss") > 0, (F.col("speed") - F.col("_ms")) / F.col("_ss")).otherwise(0.0)
     z_jump = F.when(F.col("_sj") > 0, (F.col("implied_kmh") - F.col("_mj")) / F.col("_sj"))
     return joined.select(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from trackflow.defaults import DEVICE_TIMEOUT_S
 from trackflow.functions.columns import seconds_between, utc_hour
-from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.sequence import hour_chunk, with_previous, with_running_sum
 from trackflow.operators.topk import top_k_per_group
 from trackflow.plans.readings import load_readings, readings_cte
@@ -273,7 +272,7 @@ def device_report_interval_stats(spark: SparkSession, data_dir: str) -> DataFram
     totals = gaps.groupBy("id").agg(
         F.count(F.lit(1)).alias("gaps"), F.min("gap").alias("min_gap"), F.max("gap").alias("max_gap")
     )
-    ranked = hist.join(broadcast_if_small(totals), "id")
+    ranked = hist.join(totals, "id")
     median = ranked.filter(F.col("cum") >= F.ceil(F.col("gaps") / 2)).groupBy("id").agg(
         F.min("gap").alias("median_gap")
     )
@@ -423,10 +422,8 @@ def position_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_mismatch_audit(spark: SparkSession, data_dir: str, default_topic: str = "H02") -> DataFrame:
     """Readings published on a topic other than their protocol's route."""
-    routes = broadcast_if_small(
-        read_routes(spark, data_dir).select(
-            F.col("protocol").alias("_route_protocol"), F.col("topic").alias("_route_topic")
-        )
+    routes = read_routes(spark, data_dir).select(
+        F.col("protocol").alias("_route_protocol"), F.col("topic").alias("_route_topic")
     )
     readings = load_readings(spark, data_dir)
     joined = readings.join(routes, readings["protocol"] == routes["_route_protocol"], "left")

@@ -90,6 +90,11 @@ SELECT * FROM counted WHERE kind = 'overlap' OR records > 0
 """
 
 
+MIGRATED = (
+    "lat double, lon double, fuel int, speed int, fromOffset long, untilOffset long, kafkaPartition int, topic string"
+)
+
+
 def typed_legacy(legacy: DataFrame) -> DataFrame:
     """Distinct legacy rows with offsets as BIGINT and partition as INT; ``_ok`` marks parsable rows."""
     distinct = legacy.select(*LEGACY_COLUMNS).distinct()
@@ -97,6 +102,9 @@ def typed_legacy(legacy: DataFrame) -> DataFrame:
         F.col("fromOffset").rlike(_INTEGER_TEXT)
         & F.col("untilOffset").rlike(_INTEGER_TEXT)
         & F.col("kafkaPartition").rlike(_INTEGER_TEXT)
+        & F.col("fromOffset").try_cast("long").isNotNull()
+        & F.col("untilOffset").try_cast("long").isNotNull()
+        & F.col("kafkaPartition").try_cast("int").isNotNull()
     )
     return distinct.withColumn("_ok", F.coalesce(ok, F.lit(False))).withColumns(
         {
@@ -130,10 +138,7 @@ def legacy_archive_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the legacy archive to typed columns, dropping whole-row repeats; read it back."""
     out = run_folder(spark, "legacy-migrate")
     migrate_legacy_archive(read_legacy_archive(spark, data_dir), f"{out}/archive", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/archive").select(
-        "lat", "lon", "fuel", "speed", "fromOffset", "untilOffset",
-        F.col("kafkaPartition").cast("int"), "topic",
-    )
+    return spark.read.schema(MIGRATED).parquet(f"{out}/archive").select(*LEGACY_COLUMNS)
 
 
 def _legacy_ranges(legacy: DataFrame) -> DataFrame:

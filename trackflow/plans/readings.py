@@ -72,23 +72,24 @@ DECODER_VERSION = "readings-v2"
 
 
 def log_fingerprint(spark: SparkSession, path: str) -> str:
-    """A key for one version of a log: its file names, total bytes and file count.
+    """A key for one version of a log: the path, length and modification time of each of its files.
 
-    Two bulk metadata calls, whatever the number of files: the file system's
-    content summary and Spark's own listing of the input files. No data is read.
-    Logs are append-only; a file rewritten in place with the same name and the
-    same total size would keep its key.
+    Executors hash one row of metadata per file; no file is opened.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    sums = [
+        F.sum(F.xxhash64(F.lit(seed), "path", "length", "modificationTime").cast("decimal(38,0)")) for seed in (1, 2)
+    ]
+    found = files.agg(F.count(F.lit(1)), *sums).first()
+    return hashlib.sha256(f"{DECODER_VERSION}|{path}|{tuple(map(str, found))}".encode()).hexdigest()[:24]
+
+
+def _complete_copies(spark: SparkSession, folder: str) -> list[str]:
+    """Finished copies of a decoded log, in the order of their names."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(root)
-    files = sorted(spark.read.schema(ENVELOPE).parquet(path).inputFiles())
-    digest = hashlib.sha256(DECODER_VERSION.encode())
-    digest.update(f"{fs.makeQualified(root).toString()}|{summary.getLength()}|{summary.getFileCount()}".encode())
-    for name in files:
-        digest.update(name.encode())
-    return digest.hexdigest()[:24]
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return [f"{folder}/{n}" for n in sorted(names) if path_exists(spark, f"{folder}/{n}/_SUCCESS")]
 
 
 def decoded_log(spark: SparkSession, data_dir: str) -> str:
@@ -96,23 +97,15 @@ def decoded_log(spark: SparkSession, data_dir: str) -> str:
 
     The log is decoded once per version (see ``log_fingerprint``) into a table
     in the shared folder; every query on that version reads the compact typed
-    table instead of parsing JSON again. A writer decodes into a private folder
-    and renames it into place, so readers never see a partial table; when two
-    writers race, the first rename wins and the other removes its own copy.
+    table instead of parsing JSON again. Each writer has a folder of its own,
+    which counts once Spark has marked it as finished, so readers never see a
+    partial table and writers that start together don't touch each other's files.
     """
     log_path = table_path(data_dir, "message_log")
-    target = f"{shared_root(spark)}/decoded-log/{log_fingerprint(spark, log_path)}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return target
-    private = f"{target}.writing-{uuid.uuid4().hex[:12]}"
-    decode_log_to_table(read_message_log(spark, data_dir), private)
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(private), jvm.org.apache.hadoop.fs.Path(target)):
-        fs.delete(jvm.org.apache.hadoop.fs.Path(private), True)
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            raise RuntimeError(f"could not publish the decoded log at {target}")
-    return target
+    versions = f"{shared_root(spark)}/decoded-log/{log_fingerprint(spark, log_path)}"
+    if not _complete_copies(spark, versions):
+        decode_log_to_table(read_message_log(spark, data_dir), f"{versions}/{uuid.uuid4().hex[:12]}")
+    return _complete_copies(spark, versions)[0]
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

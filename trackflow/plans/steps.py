@@ -16,7 +16,6 @@ from trackflow.functions.columns import batch_time
 from trackflow.functions.decode import decode_values
 from trackflow.functions.encode import encode_reading
 from trackflow.operators import presence as P
-from trackflow.operators.joins import broadcast_if_small
 from trackflow.operators.lineage import attach_lineage, offset_high_water
 from trackflow.plans.archive import ARCHIVE_ROWS_SQL, archive_log_batch, resume_positions
 from trackflow.plans.presence import BATCH_GAPS_SQL, CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
@@ -126,9 +125,7 @@ def identity_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_route(spark: SparkSession, data_dir: str, default_topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every accepted reading with the topic its protocol routes to (default topic otherwise)."""
-    routes = broadcast_if_small(
-        read_routes(spark, data_dir).select(F.col("protocol").alias("_rp"), F.col("topic").alias("_rt"))
-    )
+    routes = read_routes(spark, data_dir).select(F.col("protocol").alias("_rp"), F.col("topic").alias("_rt"))
     readings = load_readings(spark, data_dir).drop("metaData")
     routed = readings.join(routes, readings["protocol"] == routes["_rp"], "left")
     return routed.withColumn("routed_topic", F.coalesce("_rt", F.lit(default_topic))).drop("_rp", "_rt")

@@ -8,6 +8,8 @@ at the end of the input. The query returns the job's output table read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +96,10 @@ def live_totals_as_of(totals: DataFrame, as_of=None) -> DataFrame:
     return totals.filter((F.col("written_at") <= t) & (t < F.col("expires_at")))
 
 
-def live_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every totals row still alive at the latest write of the totals table."""
-    return live_totals_as_of(run_connected_devices(spark, data_dir).read_totals())
+def live_totals(spark: SparkSession, data_dir: str, as_of: str | datetime | None = None) -> DataFrame:
+    """Every totals row alive at ``as_of``, a timestamp; by default the latest write of the totals table."""
+    at = None if as_of is None else F.lit(as_of).cast("timestamp")
+    return live_totals_as_of(run_connected_devices(spark, data_dir).read_totals(), at)
 
 
 # The totals table the stream job writes (DuckDB SQL).

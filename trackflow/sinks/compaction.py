@@ -3,9 +3,11 @@
 The rows of every (topic, kafkaPartition) folder are rewritten by one Spark
 job into at most ceil(folder bytes / target) files (and never more files than
 the folder had), staged in a hidden folder. Each partition folder is then
-swapped with one directory rename: the old folder moves into a hidden
+swapped with two directory renames: the old folder moves into a hidden
 ``_superseded-<run>`` folder and the staged one takes its place. A reader
 lists either the old folder or the new one, never a mix of their files.
+Files that another job appends while the compaction runs are not rewritten:
+they return to their folder right after the swap.
 Hidden folders (leading underscore) are ignored by Spark readers; the
 superseded files are kept for the operator to remove.
 """
@@ -19,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.operators.joins import BROADCAST_ROW_LIMIT
 from trackflow.schemas import ARCHIVE, ARCHIVE_PARTITIONS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -30,9 +31,13 @@ class FolderStats:
     topic: str
     kafka_partition: str
     path: str
-    files: int
+    names: frozenset[str]
     bytes: int
 
+    @property
+    def files(self) -> int:
+        return len(self.names)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -62,7 +67,7 @@ def list_partition_folders(spark: SparkSession, archive_path: str) -> list[Folde
             out.append(
                 FolderStats(
                     tname.split("=", 1)[1], kname.split("=", 1)[1], k.getPath().toString(),
-                    len(files), sum(f.getLen() for f in files),
+                    frozenset(f.getPath().getName() for f in files), sum(f.getLen() for f in files),
                 )
             )
     return out
@@ -89,9 +94,8 @@ def compact_archive(
         ],
         "topic string, kafkaPartition int, _files int",
     )
-    # One plan row per folder, known on the driver: broadcast when the count is small.
-    plan = F.broadcast(plan) if len(folders) <= BROADCAST_ROW_LIMIT else plan
-    rows = spark.read.schema(ARCHIVE).parquet(archive_path).join(plan, list(ARCHIVE_PARTITIONS))
+    listed = [f"{f.path}/{name}" for f in folders for name in f.names]
+    rows = spark.read.schema(ARCHIVE).option("basePath", root).parquet(*listed).join(plan, list(ARCHIVE_PARTITIONS))
     slot = F.pmod(F.xxhash64("offset", "timestamp", "id"), F.col("_files"))
     (
         rows.repartition(*ARCHIVE_PARTITIONS, slot)
@@ -110,4 +114,8 @@ def compact_archive(
         fs.mkdirs(aside.getParent())
         if not fs.rename(old, aside) or not fs.rename(new, old):
             raise RuntimeError(f"could not swap compacted folder {rel}")
+        for late in fs.listStatus(aside):
+            name = late.getPath().getName()
+            if late.isFile() and _visible(name) and name not in f.names and not fs.rename(late.getPath(), old):
+                raise RuntimeError(f"could not return {name} to {rel}")
     return folders

@@ -16,22 +16,9 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    A large log arrives in many files and splits, and is left alone (no
-    shuffle). A small log written as one row group would otherwise be decoded
-    by a single task; a round-robin repartition of its raw bytes is cheap.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log: one row per Kafka-shaped record (the envelope)."""
-    return spread_small_input(_read(spark, table_path(data_dir, "message_log"), schemas.ENVELOPE))
+    return _read(spark, table_path(data_dir, "message_log"), schemas.ENVELOPE)
 
 
 def read_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.operators.joins import broadcast_if_small
 from trackflow.schemas import ENVELOPE
 
 
@@ -66,12 +65,11 @@ def from_positions(log: DataFrame, positions: DataFrame) -> DataFrame:
 
     ``positions`` has (topic, partition, position); partitions without one are
     read from their earliest record. The positions table has one row per
-    partition and is broadcast after a size check.
+    partition.
     """
     pos = positions.select(
         F.col("topic").alias("_pt"), F.col("partition").alias("_pp"), F.col("position").alias("_pos")
     )
-    pos = broadcast_if_small(pos)
     joined = log.join(pos, (log["topic"] == pos["_pt"]) & (log["partition"] == pos["_pp"]), "left")
     return joined.filter(F.col("offset") >= F.coalesce(F.col("_pos"), F.lit(0))).drop("_pt", "_pp", "_pos")
 

@@ -207,7 +207,7 @@ def encode_documents(docs: DataFrame, model: bytes, key: str = "doc_id", text: s
 
     def encode(batches):
         pieces = PieceSampler(*sampler.value)
-        for batch in small_batches(batches, "text", 4 << 20):
+        for batch in small_batches(batches, "text", 1 << 20):
             texts = batch.column("text")
             ids, begins = pieces.encode(texts, batch.column("seed").to_numpy())
             same = [t is None or t.encode() == d for t, d in zip(texts.to_pylist(), pieces.decode(ids, begins))]

@@ -137,10 +137,10 @@ class ToxicityModel:
 
 def _evidence(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per feature: how much likelier toxic documents contain it (log odds), and in how many they do."""
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    slots = np.concatenate(features) if features else np.zeros(0, np.int32)
-    bad = np.bincount(slots, toxic[rows], TABLE)
-    good = np.bincount(slots, (1 - toxic)[rows], TABLE)
+    bad, good = np.zeros(TABLE), np.zeros(TABLE)
+    for slots, y in zip(features, toxic):
+        np.add.at(bad, slots, y)
+        np.add.at(good, slots, 1 - y)
     odds = np.log((bad + 0.1) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((1 - toxic).sum() + 1))
     return odds, bad
 

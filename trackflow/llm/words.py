@@ -104,7 +104,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``most_bytes`` of text, or a single longer one."""
     for batch in batches:
         column = batch.column(text)

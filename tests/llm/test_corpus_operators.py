@@ -23,6 +23,7 @@ from trackflow.llm import (
     personal_data,
     piece_sampling,
     secret_scan,
+    tables,
     toxicity,
     warc,
 )
@@ -38,6 +39,21 @@ def documents(spark, rows):
 ODD = [(1, None), (2, ""), (3, "   \n\n "), (4, "word"), (4, "word"), (5, "long " * 40000), (None, "no id")]
 
 
+# Filters ahead of joins
+
+
+def test_key_filter_loses_no_row(spark):
+    rows = spark.createDataFrame([(i, -i) for i in range(500)] + [(None, 0), (7, 7)], "k int, _word int")
+    keys = spark.range(0, 1000, 7).withColumnRenamed("id", "k")
+    passed = {r.k for r in tables.prefilter(rows, keys, "k").collect()}
+    assert passed >= set(range(0, 500, 7)) and len(passed) < 100
+    left = tables.without_keys(rows, keys, "k")
+    assert left.columns == rows.columns
+    assert sorted(r.k for r in left.filter("k IS NOT NULL").collect()) == [i for i in range(500) if i % 7]
+    assert left.filter("k IS NULL").count() == 1
+    assert tables.without_keys(rows, keys.limit(0), "k").count() == 502
+
+
 # Secrets
 
 

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm.tables import prefilter, read_table
+from trackflow.llm.tables import prefilter, read_table, without_keys
 from trackflow.llm.words import UNSPACED, mix, small_batches, split_words, windows
 from trackflow.operators.graph import connected_components
 from trackflow.session import written_table
@@ -75,9 +75,8 @@ def shingle_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches):
         total = np.zeros(COUNTERS, np.int64)
         for batch in small_batches(batches, text):
-            sets = [s for s in shingle_sets(batch.column(text)) if len(s)]
-            if sets:
-                total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+            for shingles in shingle_sets(batch.column(text)):
+                np.add.at(total, _counter(shingles), 1)
         parts = [(k, total[k * SLICE : (k + 1) * SLICE]) for k in range(COUNTERS // SLICE)]
         parts = [(k, zlib.compress(p.tobytes(), 1)) for k, p in parts if p.any()]
         yield pa.RecordBatch.from_pydict({"slice": pa.array([k for k, _ in parts], pa.int32()), "counts": pa.array([p for _, p in parts], pa.binary())})
@@ -284,9 +283,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     groups = written_table(_groups(postings), "shingle-groups")
     nodes = index.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
     open_groups = written_table(_uncovered(groups), "shingle-open-groups")
-    needed = open_groups.select("node").union(open_groups.select(F.col("leader").alias("node"))).distinct()
-    wanted = written_table(nodes.join(needed, "node").select(F.col("first_id").alias("id"), "node"), "shingle-members")
-    texts = written_table(prefilter(docs, wanted, "id").join(wanted, "id").select("node", "text"), "shingle-texts")
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        """Texts come last and by document id, so that each is moved to its groups without a stop in between."""
+        return rows.join(prefilter(docs, rows, "id"), "id").drop("id")
 
     # Each group in blocks of bounded size, the leader in all of them.
     group = ["leader", "band"]
@@ -294,8 +294,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     members = open_groups.join(sizes.drop("top"), group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     own = sizes.select(*group, F.col("leader").alias("node"), F.lit(True).alias("query"), "top", "blocks", each("blocks").alias("block"))
-    placed = written_table(members.unionByName(own), "shingle-blocks")
-    first = _linked(placed.select(*group, "block", "node", "query").join(texts, "node"), (*group, "block"), order)
+    located = members.unionByName(own).join(nodes.withColumnRenamed("first_id", "id"), "node")
+    placed = written_table(located, "shingle-blocks")
+    first = _linked(with_texts(placed.select(*group, "block", "node", "query", "id")), (*group, "block"), order)
     first = written_table(first, "shingle-links")
 
     # In groups of several blocks, some members also meet the other blocks: those that the
@@ -305,16 +306,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         split.filter("node <> leader")
         .join(first.select(*group, "node", "apart"), [*group, "node"])
         .filter(F.when(F.col("top"), F.col("apart")).otherwise(F.col("query")))
-        .select(*group, "node", "blocks")
+        .select(*group, "node", "id", "blocks")
     )
     parts = apart.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     asking = (
         apart.join(parts, group)
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-        .select(*group, "node", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
+        .select(*group, "node", "id", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
     )
-    asked = split.join(parts, group).select(*group, "node", each("parts").alias("part"), "block", F.lit(False).alias("query"))
-    second = _linked(asking.unionByName(asked).join(texts, "node"), (*group, "block", "part"), order)
+    asked = split.join(parts, group).select(*group, "node", "id", each("parts").alias("part"), "block", F.lit(False).alias("query"))
+    meetings = written_table(asking.unionByName(asked), "shingle-meetings")
+    second = _linked(with_texts(meetings), (*group, "block", "part"), order)
 
     links = first.select("node", "root").union(second.select("node", "root"))
     connected = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -330,8 +332,8 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Documents without words and rows with a null id all stay. Rows that repeat the id
     that stays are one document and stay together.
     """
-    dropped = near_duplicates(docs, key, text).filter("id <> component_id").select(F.col("id").alias(key))
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    found = near_duplicates(docs, key, text).filter("id <> component_id").select(F.col("id").alias(key))
+    return without_keys(docs, written_table(found, "near-duplicates"), key)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trackflow.session import table_path
 
-#: Values of the hashed filter key; as a set of longs it takes about 16 MB at most.
-FILTER_BUCKETS = 1 << 20
+#: Words of 64 bits in the filter that ``prefilter`` sends to all tasks: about 20 MB in memory at most.
+FILTER_WORDS = 1 << 19
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,11 +27,31 @@ def unused_name(df: DataFrame, name: str) -> str:
 def prefilter(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Drop most rows whose ``key`` is not in ``keys`` before a join shuffles them.
 
-    The keys are reduced to ``FILTER_BUCKETS`` hash buckets, so the broadcast
-    has a fixed largest size however many keys there are. Rows that share a
-    bucket with a key pass as well: follow with the exact join.
+    The filter has a fixed largest size, however many keys there are. Rows that
+    share a bit with a key pass as well: follow with the exact join.
     """
-    bucket = unused_name(rows, "_bucket")
-    hashed = F.pmod(F.xxhash64(key), F.lit(FILTER_BUCKETS))
-    wanted = keys.select(hashed.alias(bucket)).distinct()
-    return rows.withColumn(bucket, hashed).join(F.broadcast(wanted), bucket, "left_semi").drop(bucket)
+    marked, hit = _marked(rows, keys, key)
+    return marked.filter(F.col(hit)).select(*(F.col(f"`{c}`") for c in rows.columns))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``keys``; rows with a null key stay.
+
+    Only rows that share a bit of the filter with one of the keys are shuffled.
+    """
+    marked, hit = _marked(rows, keys, key)
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    unsure = marked.filter(F.col(hit)).select(*columns)
+    return marked.filter(~F.col(hit)).select(*columns).union(unsure.join(keys.select(key), key, "left_anti").select(*columns))
+
+
+def _marked(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """Add a column that tells whether the bit of a row's key is set by any of ``keys``, and its name."""
+    word, bits, hit = (unused_name(rows, n) for n in ("_word", "_bits", "_hit"))
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS * 64))
+    at, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    same_type = keys.select(F.col(key).cast(rows.select(key).schema[0].dataType).alias(key))  # equal keys of other types hash differently
+    table = same_type.select(at.alias(word), one.alias(bits)).groupBy(word).agg(F.bit_or(bits).alias(bits))
+    found = rows.withColumn(word, at).join(F.broadcast(table), word, "left")
+    return found.withColumn(hit, F.coalesce(F.getbit(bits, bit) == 1, F.lit(False))), hit

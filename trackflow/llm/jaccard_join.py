@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.llm.tables import prefilter, read_table, without_keys
+from trackflow.llm.tables import prefilter, read_table, staged_table, without_keys
 from trackflow.llm.words import UNSPACED, mix, small_batches, split_words, windows
 from trackflow.operators.graph import connected_components
 from trackflow.session import written_table
@@ -278,9 +278,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 ["id", "node", "n_shingles", "matches", "prefix"],
             )
 
-    index = written_table(docs.mapInArrow(prefixes, "id long, node long, n_shingles long, matches int, prefix array<long>"), "shingle-index")
-    postings = index.select(F.explode("prefix").alias("shingle"), "node", "n_shingles", "matches")
+    schema = "id long, node long, n_shingles long, matches int, prefix array<long>"
+    prefixed, remove_prefixes = staged_table(docs.mapInArrow(prefixes, schema), "shingle-prefixes")
+    postings = prefixed.select(F.explode("prefix").alias("shingle"), "node", "n_shingles", "matches")
     groups = written_table(_groups(postings), "shingle-groups")
+    index = written_table(prefixed.select("id", "node", "n_shingles"), "shingle-index")
+    remove_prefixes()
     nodes = index.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
     open_groups = written_table(_uncovered(groups), "shingle-open-groups")
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.session import table_path
+from trackflow.session import run_folder, table_path
 
 #: Words of 64 bits in the filter that ``prefilter`` sends to all tasks: about 20 MB in memory at most.
 FILTER_WORDS = 1 << 19
@@ -16,6 +18,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def staged_table(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Write ``df`` to a new shared folder and read it back; also a function that removes that folder.
+
+    Call it once every result that depends on the table is written itself.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(f"{folder}/table")
+
+    def remove() -> None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return spark.read.schema(df.schema).parquet(f"{folder}/table"), remove
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer form of it that no column of ``df`` has (in any letter case)."""
     taken = {c.lower() for c in df.columns}

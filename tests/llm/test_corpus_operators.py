@@ -155,6 +155,9 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     for i in range(60):
         words = [w if random.random() > 0.01 * (i % 5) else f"x{i}{k}" for k, w in enumerate(base)]
         texts.append(" ".join(words if i % 7 else words[: 20 + i]))
+    # One text that many others contain: similar to each of them, while they are not similar to each other.
+    shared = " ".join(f"c{k}" for k in range(20))
+    texts += [shared] + [f"{shared} " + " ".join(f"o{i}x{k}" for k in range(4)) for i in range(200)]
     texts += ["a b", "A  b", "a", "", None, texts[0]]
     got = {r.id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(documents(spark, list(enumerate(texts)))).collect()}
     sets = []

@@ -206,8 +206,10 @@ def _groups(postings: DataFrame) -> DataFrame:
 
     ``postings`` has shingle, node, n_shingles and matches. Similar sets are of
     similar size, so a shingle's documents only meet within a band of two
-    neighbouring size classes. Documents with fewer shared prefix shingles than
-    they require are left out.
+    neighbouring size classes. A pair has to share as many prefix shingles as the
+    less demanding of the two requires. A document is left out of a band only if it
+    cannot reach that number with any document there: for no ``m`` does it have
+    ``m`` shingles that it shares within a group requiring ``m`` or fewer.
     """
     spread = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
     spread = written_table(spread.select("shingle"), "shared-shingles")
@@ -218,13 +220,15 @@ def _groups(postings: DataFrame) -> DataFrame:
     )
     leaders = (
         banded.groupBy("shingle", "band")
-        .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.max("class").alias("largest"))
+        .agg(F.min("node").alias("leader"), F.max("node").alias("last"), F.max("class").alias("largest"), F.min("matches").alias("least"))
         .filter("leader <> last AND largest = band")
-        .select("shingle", "band", "leader")
+        .select("shingle", "band", "leader", "least")
     )
-    members = written_table(banded.join(leaders, ["shingle", "band"]).select("shingle", "band", "leader", "node", "matches"), "group-members")
-    matched = members.select("node", "matches", "shingle").distinct().groupBy("node", "matches").count().filter("count >= matches")
-    return members.select("leader", "band", "node").distinct().join(matched.select("node"), "node").filter("node <> leader")
+    members = written_table(banded.join(leaders, ["shingle", "band"]).select("shingle", "band", "leader", "node", "least"), "group-members")
+    reached = [F.count_if(F.col("least") <= m) >= m for m in range(1, MOST_MATCHES + 1)]
+    shingles = members.select("node", "band", "shingle", "least").distinct()
+    matched = shingles.groupBy("node", "band").agg(F.array_contains(F.array(*reached), True).alias("matched")).filter("matched")
+    return members.select("leader", "band", "node").distinct().join(matched.select("node", "band"), ["node", "band"]).filter("node <> leader")
 
 
 def _uncovered(groups: DataFrame) -> DataFrame:

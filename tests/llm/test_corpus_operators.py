@@ -128,6 +128,12 @@ def test_boilerplate_is_relative_to_its_host(spark):
     assert got["n"] == (None, 0)
 
 
+def test_boilerplate_of_small_hosts_is_cut(spark):
+    for n in (3, 9):
+        pages = documents(spark, [(i, f"own {i}\nfooter") for i in range(n)])
+        assert {r.text for r in line_dedup.drop_boilerplate(pages, F.col("source")).collect()} == {f"own {i}" for i in range(n)}
+
+
 # Benchmarks
 
 

@@ -15,8 +15,8 @@ from trackflow.session import written_table
 
 #: Lines on more than this share of a host's pages are boilerplate.
 BOILERPLATE_RATIO = 0.08
-#: A line on fewer pages than this is never boilerplate, however small its host.
-LEAST_PAGES = 10
+#: The fewest pages that show a repetition: two pages with the same line may be copies of one page.
+LEAST_PAGES = 3
 
 
 def host_of(url: Column) -> Column:

@@ -9,6 +9,7 @@ from trackflow.functions.decode import decode_values
 from trackflow.functions.traces import parse_bodies
 
 BROKEN = ["{'id':5}", '{"lat":NaN}', '{"id":5}}', '{"id":1} {"id":2}', '{"id":1}\n}']
+TRAILING = ['{"id":5},{"id":6}', '{"id":5} x}', '{"id":5},0] }', '{"id":5}] }', '{"id":5},0],{"a":1}', '{"id":5},"end":0}']
 
 
 def test_readings_with_broken_json_are_rejected(spark):
@@ -19,6 +20,14 @@ def test_readings_with_broken_json_are_rejected(spark):
     assert all(got[len(BROKEN) : -3]) and got[-3:] == [None] * 3
 
 
+def test_no_text_may_follow_a_reading(spark):
+    fine = ['{"metaData":{"a":"]"},"id":5}', '{"x":[{"y":[1]}],"id":5}', '{"x":{},"id":4,"id":5}']
+    rows = [(v, "H02", 0, i, i) for i, v in enumerate([*TRAILING, *fine])]
+    got = [(r.reject_reason, r.id) for r in decode_values(envelopes(spark, rows)).orderBy("offset").collect()]
+    assert [reason for reason, _ in got[: len(TRAILING)]] == ["not_json"] * len(TRAILING)
+    assert got[len(TRAILING) :] == [(None, 5)] * len(fine)
+
+
 @pytest.mark.parametrize("body, status", [('[{"lat":1}] junk', "not_json"), ('[{"lat":1}]]', "not_json"), ("[ ]", "empty"), ('[{"lat":1}] ', "ok"), ("{}", "not_array")])
 def test_trace_bodies_end_with_their_array(spark, body, status):
     files = spark.createDataFrame([("f", body)], "source_file string, body string")

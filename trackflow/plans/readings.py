@@ -68,7 +68,7 @@ def readings_cte(body: str) -> str:
 
 
 # Part of the decoded-table key: change it whenever the decoding rules change.
-DECODER_VERSION = "readings-v2"
+DECODER_VERSION = "readings-v3"
 
 
 def log_fingerprint(spark: SparkSession, path: str) -> str:

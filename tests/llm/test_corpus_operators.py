@@ -78,7 +78,7 @@ def test_secret_patterns_match_a_plain_search(spark):
 
 def test_window_entropy_equals_a_recount(spark):
     text = "aZ3kQ9xL0pW7vB2nM5tR8yaaaaaaaaaaaaaaaaaaaaaaaa"
-    alphabet = secret_scan.CLASSES[1][1]
+    alphabet = secret_scan.CLASSES[-1][1]
     row = spark.createDataFrame([(text,)], "t string").select(secret_scan.peak_entropy(F.col("t"), alphabet).alias("h")).first()
 
     def entropy(s):
@@ -93,6 +93,13 @@ def test_entropy_reports_random_strings_and_respects_the_allow_list(spark):
     assert got == {1: ["entropy"], 2: [], 3: []}
 
 
+def test_entropy_reports_upper_case_hex_keys(spark):
+    random = np.random.default_rng(4)
+    keys = ["".join(random.choice(list("0123456789ABCDEF"), n)) for n in (32, 40, 64) for _ in range(20)]
+    found = secret_scan.scan_secrets(documents(spark, list(enumerate(keys)))).collect()
+    assert [[s.kind for s in r.secrets] for r in found] == [["entropy"]] * len(keys)
+
+
 # Exact duplicates
 
 

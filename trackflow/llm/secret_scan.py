@@ -34,6 +34,7 @@ WINDOW = 20
 #: Character classes from narrow to wide: name, alphabet, least peak entropy in bits per character.
 CLASSES = (
     ("hex", "0123456789abcdef", 3.0),
+    ("upper-case hex", "0123456789ABCDEF", 3.0),
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.8),
 )
 #: Strings that look random but are not secrets.

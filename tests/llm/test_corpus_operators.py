@@ -279,6 +279,15 @@ def test_salvage_recovers_records_after_damage():
         assert gaps[0] == (len(parts[0]), len(parts[0]) + len(broken) + 4) and len(gaps) == 2
 
 
+def test_salvage_reads_on_in_a_member_with_several_records():
+    random = np.random.default_rng(5)
+    records = [warc._record(i, "u", random.bytes(9000), None, warc.DEFAULT_DATE) for i in range(4)]
+    broken = bytearray(records[1])
+    broken[len(broken) // 2] ^= 0xFF  # deliberately corrupted
+    kinds = lambda data: [r.get("record_id") or r["kind"] for r in warc.salvage(data)]
+    assert kinds(warc._member(records[0] + bytes(broken) + records[2] + records[3])) == ["0", "gap", "2", "3"]
+
+
 # Odd rows and empty tables, for every operator on documents
 
 

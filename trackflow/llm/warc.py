@@ -143,24 +143,32 @@ def _unpack(data: bytes, at: int) -> tuple[bytes, int] | None:
     return (content, len(data) - len(reader.unused_data)) if reader.eof else None
 
 
+def _records(content: bytes) -> Iterator[dict]:
+    """The records of a member's content, and a ``gap`` for each damaged stretch between them."""
+    at, damaged = 0, False
+    while 0 <= at < len(content):
+        if record := _parse(content, at):
+            yield record[0]
+            at, damaged = record[1], False
+        else:
+            if not damaged:
+                yield {"kind": "gap"}
+            at, damaged = content.find(b"WARC/1.", at + 1), True
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All records that can be read from an archive's bytes, and a ``gap`` for each damaged stretch.
 
     start and end are positions in the archive. A record inside a gzip member has
-    the member's position. Bytes in a gap belong to no valid record.
+    the member's position, and so has a gap between such records. Bytes in any
+    other gap belong to no valid record.
     """
     at, gap = 0, None
     while at < len(data):
         found, after = [], at
         if data.startswith(MEMBER, at):
             if member := _unpack(data, at):
-                content, after = member
-                inner = 0
-                while inner < len(content) and (record := _parse(content, inner)):
-                    found.append(record[0])
-                    inner = record[1]
-                if inner < len(content):
-                    found.append({"kind": "gap"})
+                found, after = list(_records(member[0])), member[1]
         elif record := _parse(data, at):
             found, after = [record[0]], record[1]
         if after > at:

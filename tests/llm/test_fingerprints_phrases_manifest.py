@@ -126,7 +126,7 @@ def plain_collocations(rows, least, top):
 @pytest.mark.parametrize("trie_bytes", [phrases.MOST_BYTES, 60])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, trie_bytes):
     monkeypatch.setattr(phrases, "MOST_BYTES", trie_bytes)
-    monkeypatch.setattr(phrases, "MOST_PAIRS", trie_bytes)
+    monkeypatch.setattr(phrases, "MOST_HASHES", trie_bytes)
     rng = random.Random(11)
     vocabulary = ["New", "York", "city", "é", "naïve", "aa", "aaa", "a", "日本"]
     join = lambda: rng.choice([" ", " ", " ", "  ", "\t", ". ", "\n", ",", " "])

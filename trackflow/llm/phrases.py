@@ -4,8 +4,9 @@ A phrase can only be frequent if every shorter phrase in it is. So the candidate
 found from short to long, and counted once at the end:
 
 1. All pairs of neighbouring words are counted by hash. A total is never below the true
-   count, so pairs with a low one are out.
-2. A second reading collects the remaining pairs, and the triples made of two of them.
+   count, so pairs with a low one are out. Triples made of two remaining pairs are counted
+   the same way.
+2. The words behind the remaining hashes are read from the texts.
 3. The candidates become double-array tries of bounded size: from state s, byte c leads
    to state base[s] + c if check[base[s] + c] is s. Each trie is sent to all tasks. There,
    every word of a batch of texts is the start of a walk, and numpy moves all walks on
@@ -40,9 +41,9 @@ ENDS = np.zeros(256, dtype=bool)
 ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 LETTERS = UNSPACED & ~ENDS
 
-BATCH_BYTES = 1 << 22
-#: Pair hashes sent to the tasks at once: 32 MB.
-MOST_PAIRS = 1 << 22
+BATCH_BYTES = 1 << 20
+#: Hashes of phrases sent to the tasks at once: 32 MB.
+MOST_HASHES = 1 << 22
 #: Bytes of the phrases in one trie. Its two arrays take about ten times as much.
 MOST_BYTES = 1 << 23
 SPACE, BREAK = 0x20, 0x0A
@@ -63,76 +64,106 @@ def _joined(words: Words) -> np.ndarray:
     return joined
 
 
-def _pair_hashes(words: Words, langs: list[str], joined: np.ndarray) -> np.ndarray:
+def _pair_hashes(langs: list[str], words: Words) -> np.ndarray:
     """A hash of every word with the next one and the text's language; 0 where none follows."""
-    hashes = words.hashes()
+    hashes, joined = words.hashes(), _joined(words)
     salt = np.repeat(np.array([xxhash.xxh64_intdigest(lang.encode()) for lang in langs], np.uint64), np.diff(words.first))
     pairs = np.zeros(len(hashes), np.uint64)
     pairs[:-1] = mix(mix(hashes[:-1] + salt[:-1]) + hashes[1:])
     return np.where(joined, pairs, np.uint64(0)).view(np.int64)
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
-    """Hashes of the pairs that may occur ``least`` times or more (column pair)."""
+def _counted_hashes(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for hashes in batches:
+        found, n = np.unique(hashes, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["hash", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            words = split_words(batch.column("text"), LETTERS)
-            joined = _joined(words)
-            pairs, n = np.unique(_pair_hashes(words, batch.column("lang").to_pylist(), joined)[joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.filter(F.col("n") >= least).select("pair")
+def _frequent(texts: DataFrame, read, least: int) -> DataFrame:
+    """Hashes that ``read`` gives ``least`` times or more over all texts."""
+    counted = texts.mapInArrow(lambda batches: _counted_hashes(map(read, _split(batches))), "hash long, n long")
+    return counted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("hash")
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words]]:
+    for batch in small_batches(batches, "text", BATCH_BYTES):
+        yield batch.column("lang").to_pylist(), split_words(batch.column("text"), LETTERS)
+
+
+def _triple_hashes(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair with the next one; 0 where either is missing."""
+    triples = np.zeros(len(pairs), np.uint64)
+    triples[:-1] = mix(mix(pairs[:-1].view(np.uint64)) + pairs[1:].view(np.uint64))
+    triples[:-1][(pairs[:-1] == 0) | (pairs[1:] == 0)] = 0
+    return triples.view(np.int64)
+
 
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the hashes stand in the sorted ``table``, and which of them do."""
+    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return at, (hashes != 0) & (table[at] == hashes)
 
-def _phrase(words: Words, at: int, size: int) -> str:
-    return words.text(at, at + size).decode("utf-8", "surrogatepass")
+
+def _in_parts(hashes: DataFrame) -> Iterator[tuple[int, int, object]]:
+    """Send a table of hashes to the tasks, ``MOST_HASHES`` at a time: part, number of parts and the sorted hashes."""
+    parts = math.ceil(hashes.count() / MOST_HASHES)
+    for part in range(parts):
+        chosen = hashes.filter(F.pmod("hash", F.lit(parts)) == part).toArrow()
+        if chosen.num_rows:
+            sent = hashes.sparkSession.sparkContext.broadcast(np.sort(chosen.column("hash").to_numpy()))
+            yield part, parts, sent
+            sent.unpersist()
 
 
 def candidates(texts: DataFrame, least: int) -> DataFrame:
     """Every phrase of up to three words that may be frequent: lang and phrase, the single words included."""
-    pairs = written_table(frequent_pairs(texts, least), "phrase-pairs")
-    parts = math.ceil(pairs.count() / MOST_PAIRS)
-    found = None
-    for part in range(parts):
-        chosen = pairs.filter(F.pmod("pair", F.lit(parts)) == part).toArrow()
-        known = texts.sparkSession.sparkContext.broadcast(np.sort(chosen.column("pair").to_numpy()))
-        phrases = written_table(_collected(texts, known, part, parts).distinct(), "phrase-candidates")
-        known.unpersist()
-        found = phrases if found is None else found.union(phrases)
-    if found is None:
-        return texts.select("lang", F.lit("").alias("phrase")).limit(0)
-    # The last pair of a triple may belong to another part.
-    found = found.join(pairs.withColumnRenamed("pair", "last"), "last", "left_semi").select("lang", "phrase")
+    pairs = written_table(_frequent(texts, lambda batch: _present(_pair_hashes(*batch)), least), "phrase-pairs")
+    hashes = pairs
+    for part, parts, sent in _in_parts(pairs):
+
+        def triples(batch, part=part, parts=parts, sent=sent):
+            """Triples whose first pair is in this part, unless their second pair is known to be rare."""
+            found = _pair_hashes(*batch)
+            _, frequent = _find(sent.value, found)
+            possible = frequent | (np.mod(found, parts) != part)
+            both = np.zeros(len(found), bool)
+            both[:-1] = frequent[:-1] & possible[1:]
+            return _present(_triple_hashes(found)[both])
+
+        hashes = hashes.union(written_table(_frequent(texts, triples, least), "phrase-triples"))
+    found = texts.select("lang", F.lit("").alias("phrase")).limit(0)
+    for _, _, sent in _in_parts(hashes.distinct()):
+        found = found.union(written_table(_spelled(texts, sent).distinct(), "phrase-candidates"))
     words = found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     return found.union(words)
 
 
-def _collected(texts: DataFrame, known, part: int, parts: int) -> DataFrame:
-    """Phrases whose first pair is among ``known``, with the hash of their last pair."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            langs = batch.column("lang").to_pylist()
-            words = split_words(batch.column("text"), LETTERS)
-            joined = _joined(words)
-            pairs = _pair_hashes(words, langs, joined)
-            at = np.minimum(np.searchsorted(table, pairs), len(table) - 1)
-            alive = joined & (table[at] == pairs)
-            open_pairs = alive | (joined & (np.mod(pairs, parts) != part))
-            triple = np.flatnonzero(alive[:-1] & open_pairs[1:])
+def _present(hashes: np.ndarray) -> np.ndarray:
+    return hashes[hashes != 0]
+
+
+def _spelled(texts: DataFrame, known) -> DataFrame:
+    """The language and words of the phrases in ``known``; every task gives each of its phrases once."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        new = np.ones(len(known.value), bool)
+        for langs, words in _split(batches):
+            pairs = _pair_hashes(langs, words)
+            stream, begin = _stream(words)
             owner = np.repeat(np.arange(len(langs)), np.diff(words.first))
-            rows: list[tuple[str, str, int]] = []
-            _, first = np.unique(pairs[alive], return_index=True)
-            rows += [(langs[owner[i]], _phrase(words, i, 2), int(pairs[i])) for i in np.flatnonzero(alive)[first].tolist()]
-            _, first = np.unique(mix(pairs[triple].view(np.uint64)) + pairs[triple + 1].view(np.uint64), return_index=True)
-            rows += [(langs[owner[i]], _phrase(words, i, 3), int(pairs[i + 1])) for i in triple[first].tolist()]
-            columns = list(zip(*rows)) or [[]] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "last"])
+            for size, hashes in ((2, pairs), (3, _triple_hashes(pairs))):
+                at, found = _find(known.value, hashes)
+                first = np.flatnonzero(found & new[at])
+                _, once = np.unique(at[first], return_index=True)
+                first = first[once]
+                new[at[first]] = False
+                last = first + size - 1
+                length = begin[last] + words.ends[last] - words.starts[last] - begin[first]
+                offsets = np.concatenate(([0], np.cumsum(length)))
+                spelled = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(stream[_ragged(begin[first], length)])])
+                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(owner[first])), spelled.cast(pa.string())], ["lang", "phrase"])
 
-    return texts.mapInArrow(collect, "lang string, phrase string, last long")
+    return texts.mapInArrow(spell, "lang string, phrase string")
 
 
 def _ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -271,11 +302,15 @@ def _counted(texts: DataFrame, sent) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, check, last, ids, roots = sent.value
         total = np.zeros(len(base), np.int64)
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            words = split_words(batch.column("text"), LETTERS)
+        waiting: list[np.ndarray] = []
+        for langs, words in _split(batches):
             stream, begin = _stream(words)
-            root = np.repeat(np.array([roots.get(lang, -1) for lang in batch.column("lang").to_pylist()], np.int64), np.diff(words.first))
-            total += np.bincount(walk(base, check, stream, begin[root >= 0], root[root >= 0]), minlength=len(total))
+            root = np.repeat(np.array([roots.get(lang, -1) for lang in langs], np.int64), np.diff(words.first))
+            waiting.append(walk(base, check, stream, begin[root >= 0], root[root >= 0]))
+            if sum(map(len, waiting)) > len(total):
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                waiting = []
+        total += np.bincount(np.concatenate([np.zeros(0, np.int64), *waiting]), minlength=len(total))
         seen = np.flatnonzero(total[last])
         yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(total[last[seen]])], ["id", "f"])
 

@@ -45,7 +45,7 @@ BATCH_BYTES = 1 << 20
 #: Hashes of phrases sent to the tasks at once: 32 MB.
 MOST_HASHES = 1 << 22
 #: Bytes of the phrases in one trie. Its two arrays take about ten times as much.
-MOST_BYTES = 1 << 23
+MOST_BYTES = 1 << 24
 SPACE, BREAK = 0x20, 0x0A
 TRIES = 40
 
@@ -73,21 +73,34 @@ def _pair_hashes(langs: list[str], words: Words) -> np.ndarray:
     return np.where(joined, pairs, np.uint64(0)).view(np.int64)
 
 
-def _counted_hashes(batches: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for hashes in batches:
-        found, n = np.unique(hashes, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["hash", "n"])
+def _frequent(texts: DataFrame, reader, least: int) -> DataFrame:
+    """Hashes that occur ``least`` times or more over all texts.
 
+    Every task calls ``reader`` once for a function of languages and words that returns
+    a hash for each word, or 0. Column ``mark`` is the smallest
+    mark of the texts that hold the hash, so that it can be found again in few texts.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = reader()
+        for langs, words, marks in _split(batches):
+            hashes = read(langs, words)
+            present = np.flatnonzero(hashes)
+            found, first, n = np.unique(hashes[present], return_index=True, return_counts=True)
+            mark = np.repeat(marks, np.diff(words.first))[present[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(mark)], ["hash", "n", "mark"])
 
-def _frequent(texts: DataFrame, read, least: int) -> DataFrame:
-    """Hashes that ``read`` gives ``least`` times or more over all texts."""
-    counted = texts.mapInArrow(lambda batches: _counted_hashes(map(read, _split(batches))), "hash long, n long")
-    return counted.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("hash")
+    counted = texts.mapInArrow(count, "hash long, n long, mark int")
+    return counted.groupBy("hash").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= least).select("hash", "mark")
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words]]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words, np.ndarray]]:
+    """Languages, words and marks of some texts at a time, in order of their marks. Equal texts have equal marks."""
     for batch in small_batches(batches, "text", BATCH_BYTES):
-        yield batch.column("lang").to_pylist(), split_words(batch.column("text"), LETTERS)
+        marks = np.array([xxhash.xxh32_intdigest(t.as_buffer()) & 0xFFFF for t in batch.column("text").cast(pa.binary())], np.int32)
+        order = np.argsort(marks)
+        batch = batch.take(pa.array(order))
+        yield batch.column("lang").to_pylist(), split_words(batch.column("text"), LETTERS), marks[order]
 
 
 def _triple_hashes(pairs: np.ndarray) -> np.ndarray:
@@ -98,65 +111,83 @@ def _triple_hashes(pairs: np.ndarray) -> np.ndarray:
     return triples.view(np.int64)
 
 
-def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the hashes stand in the sorted ``table``, and which of them do."""
-    at = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
-    return at, (hashes != 0) & (table[at] == hashes)
+class HashTable:
+    """A set of hashes in which most absent ones are told apart by a few of their bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.sorted = np.sort(hashes)
+        self.mask = (1 << max(16, 4 + len(hashes).bit_length())) - 1
+        self.bits = np.zeros(self.mask + 1, bool)
+        self.bits[hashes & self.mask] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are in the set, by position, and where they stand in it."""
+        likely = np.flatnonzero(self.bits[hashes & self.mask])
+        at = np.minimum(np.searchsorted(self.sorted, hashes[likely]), len(self.sorted) - 1)
+        sure = self.sorted[at] == hashes[likely]
+        return likely[sure], at[sure]
+
+
+def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """One hash of a hash and a mark; 0 stays."""
+    return np.where(hashes == 0, 0, hashes ^ marks.astype(np.int64) * 0x1E3779B97F4A7C15)
 
 
 def _in_parts(hashes: DataFrame) -> Iterator[tuple[int, int, object]]:
-    """Send a table of hashes to the tasks, ``MOST_HASHES`` at a time: part, number of parts and the sorted hashes."""
+    """Send a table of hashes to the tasks, ``MOST_HASHES`` at a time: part, number of parts, and the hashes with their marks."""
     parts = math.ceil(hashes.count() / MOST_HASHES)
     for part in range(parts):
         chosen = hashes.filter(F.pmod("hash", F.lit(parts)) == part).toArrow()
         if chosen.num_rows:
-            sent = hashes.sparkSession.sparkContext.broadcast(np.sort(chosen.column("hash").to_numpy()))
+            sent = hashes.sparkSession.sparkContext.broadcast((chosen.column("hash").to_numpy(), chosen.column("mark").to_numpy()))
             yield part, parts, sent
             sent.unpersist()
 
 
 def candidates(texts: DataFrame, least: int) -> DataFrame:
     """Every phrase of up to three words that may be frequent: lang and phrase, the single words included."""
-    pairs = written_table(_frequent(texts, lambda batch: _present(_pair_hashes(*batch)), least), "phrase-pairs")
+    pairs = written_table(_frequent(texts, lambda: _pair_hashes, least), "phrase-pairs")
     hashes = pairs
     for part, parts, sent in _in_parts(pairs):
 
-        def triples(batch, part=part, parts=parts, sent=sent):
-            """Triples whose first pair is in this part, unless their second pair is known to be rare."""
-            found = _pair_hashes(*batch)
-            _, frequent = _find(sent.value, found)
-            possible = frequent | (np.mod(found, parts) != part)
-            both = np.zeros(len(found), bool)
-            both[:-1] = frequent[:-1] & possible[1:]
-            return _present(_triple_hashes(found)[both])
+        def triples(part=part, parts=parts, sent=sent):
+            table = HashTable(sent.value[0])
+
+            def read(langs, words):
+                """Triples whose first pair is in this part, unless their second pair is known to be rare."""
+                pairs = _pair_hashes(langs, words)
+                frequent = np.zeros(len(pairs), bool)
+                frequent[table.find(pairs)[0]] = True
+                both = np.zeros(len(pairs), bool)
+                both[:-1] = frequent[:-1] & (frequent | (np.mod(pairs, parts) != part))[1:]
+                return np.where(both, _triple_hashes(pairs), 0)
+
+            return read
 
         hashes = hashes.union(written_table(_frequent(texts, triples, least), "phrase-triples"))
     found = texts.select("lang", F.lit("").alias("phrase")).limit(0)
-    for _, _, sent in _in_parts(hashes.distinct()):
+    for _, _, sent in _in_parts(hashes.dropDuplicates(["hash"])):
         found = found.union(written_table(_spelled(texts, sent).distinct(), "phrase-candidates"))
     words = found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
     return found.union(words)
 
 
-def _present(hashes: np.ndarray) -> np.ndarray:
-    return hashes[hashes != 0]
-
-
 def _spelled(texts: DataFrame, known) -> DataFrame:
-    """The language and words of the phrases in ``known``; every task gives each of its phrases once."""
+    """The language and words of the phrases in ``known``, read from the texts that have a phrase's mark."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        new = np.ones(len(known.value), bool)
-        for langs, words in _split(batches):
+        table = HashTable(_marked(*known.value))
+        new = np.ones(len(table.sorted), bool)
+        for langs, words, marks in _split(batches):
             pairs = _pair_hashes(langs, words)
             stream, begin = _stream(words)
             owner = np.repeat(np.arange(len(langs)), np.diff(words.first))
             for size, hashes in ((2, pairs), (3, _triple_hashes(pairs))):
-                at, found = _find(known.value, hashes)
-                first = np.flatnonzero(found & new[at])
-                _, once = np.unique(at[first], return_index=True)
-                first = first[once]
-                new[at[first]] = False
+                found, at = table.find(_marked(hashes, marks[owner]))
+                once = np.unique(at, return_index=True)[1]
+                once = once[new[at[once]]]
+                first = found[once]
+                new[at[once]] = False
                 last = first + size - 1
                 length = begin[last] + words.ends[last] - words.starts[last] - begin[first]
                 offsets = np.concatenate(([0], np.cumsum(length)))
@@ -301,18 +332,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counted(texts: DataFrame, sent) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, check, last, ids, roots = sent.value
-        total = np.zeros(len(base), np.int64)
-        waiting: list[np.ndarray] = []
-        for langs, words in _split(batches):
+        total = np.zeros(len(base), np.int32)
+        for langs, words, _ in _split(batches):
             stream, begin = _stream(words)
             root = np.repeat(np.array([roots.get(lang, -1) for lang in langs], np.int64), np.diff(words.first))
-            waiting.append(walk(base, check, stream, begin[root >= 0], root[root >= 0]))
-            if sum(map(len, waiting)) > len(total):
-                total += np.bincount(np.concatenate(waiting), minlength=len(total))
-                waiting = []
-        total += np.bincount(np.concatenate([np.zeros(0, np.int64), *waiting]), minlength=len(total))
+            np.add.at(total, walk(base, check, stream, begin[root >= 0], root[root >= 0]), np.int32(1))
         seen = np.flatnonzero(total[last])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(total[last[seen]])], ["id", "f"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(total[last[seen]].astype(np.int64))], ["id", "f"])
 
     return texts.mapInArrow(count, "id long, f long")
 

@@ -1,9 +1,8 @@
-"""Archive maintenance: compaction, resume positions, totals upsert and missing archives."""
+"""Archive maintenance: resume positions, totals upsert and missing archives."""
 
 from __future__ import annotations
 
 import os
-from collections import Counter
 
 from helpers import envelopes
 from trackflow.plans.archive import (
@@ -14,8 +13,6 @@ from trackflow.plans.archive import (
     upsert_totals,
 )
 from trackflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITIONS, LEGACY_ARCHIVE
-from trackflow.sinks import compaction
-from trackflow.sinks.compaction import compact_archive, list_partition_folders
 from trackflow.sources.tables import read_archive
 
 
@@ -26,43 +23,6 @@ def _log(spark, n=60):
     return envelopes(spark, rows)
 
 
-def test_compaction_keeps_rows_and_folders(spark, tmp_path):
-    path = str(tmp_path / "archive")
-    rows = archive_log_batch(_log(spark))
-    for _ in range(3):
-        rows.repartition(4).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
-    rows.limit(5).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
-    before = Counter(tuple(r) for r in read_archive(spark, path).select(*ARCHIVE_COLUMNS).collect())
-    folders_before = {(f.topic, f.kafka_partition): f.files for f in list_partition_folders(spark, path)}
-    compact_archive(spark, path)
-    after = Counter(tuple(r) for r in read_archive(spark, path).select(*ARCHIVE_COLUMNS).collect())
-    folders_after = {(f.topic, f.kafka_partition): f.files for f in list_partition_folders(spark, path)}
-    assert before == after
-    assert folders_after.keys() == folders_before.keys()
-    assert all(n == 1 for n in folders_after.values())
-
-
-def test_compaction_keeps_files_appended_meanwhile(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "archive")
-    rows = archive_log_batch(_log(spark))
-
-    def append():
-        rows.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
-
-    append()
-    append()
-    listing = compaction.list_partition_folders
-
-    def list_then_append(*args):
-        found = listing(*args)
-        append()
-        return found
-
-    monkeypatch.setattr(compaction, "list_partition_folders", list_then_append)
-    compact_archive(spark, path)
-    assert read_archive(spark, path).count() == 3 * rows.count()
-
-
 def test_missing_archive_means_no_position(spark, tmp_path):
     empty = read_archive(spark, str(tmp_path / "nothing-here"), LEGACY_ARCHIVE)
     assert empty.count() == 0 and resume_positions(empty).count() == 0

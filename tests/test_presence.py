@@ -1,12 +1,9 @@
-"""Device newness, running totals, expiry and the stream job against the batch job."""
+"""Device newness, running totals and expiry."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import time
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,8 +13,7 @@ from trackflow.functions.decode import decode_readings
 from trackflow.operators import presence as P
 from trackflow.plans.archive import archive_log_batch
 from trackflow.plans.streams import live_totals_as_of
-from trackflow.streaming.connected_devices import DEVICES, ConnectedDevicesJob, totals_rows
-from trackflow.streaming.source import read_log_stream
+from trackflow.streaming.connected_devices import totals_rows
 
 # (batch_time, [(id, protocol), ...]) in offset order: the timeout scenario.
 SCENARIO = [
@@ -91,56 +87,6 @@ def test_demo_fleet(spark):
     assert totals_of(P.running_totals(readings)) == [(0, "H02", 3)]
 
 
-def _write_split(spark, rows, folder, cuts):
-    """Append envelope rows to a folder as one file per slice, in order (one trigger each)."""
-    bounds = [0, *cuts, len(rows)]
-    for a, b in zip(bounds, bounds[1:]):
-        envelopes(spark, rows[a:b]).coalesce(1).write.mode("append").parquet(folder)
-        time.sleep(0.02)
-
-
-@pytest.mark.parametrize("cuts", [[3], [4, 5, 10]])
-def test_stream_equals_batch_across_triggers_and_restart(spark, scratch, cuts):
-    rows = scenario_rows()
-    src = os.path.join(scratch, "log")
-    first, rest = cuts[:1], cuts[1:]
-    # First run sees only the first slices.
-    _write_split(spark, rows[: first[0]], src, [])
-    out = os.path.join(scratch, "job")
-    job = ConnectedDevicesJob(spark, out, lateness_s=0, chunk_s=60)
-    job.run_to_end(read_log_stream(spark, src, max_files_per_trigger=1), finish=False)
-    # Restart with a new job object on the same folders, after more data landed.
-    _write_split(spark, rows[first[0]:], src, [c - first[0] for c in rest])
-    job = ConnectedDevicesJob(spark, out, lateness_s=0, chunk_s=60)
-    job.run_to_end(read_log_stream(spark, src, max_files_per_trigger=1))
-    got = sorted(
-        (int(r["written_at"].replace(tzinfo=dt.timezone.utc).timestamp() - T0.timestamp()), r["protocol"], r["total"])
-        for r in job.read_totals().collect()
-    )
-    assert got == EXPECTED
-    arrivals = job.read_arrivals().count()
-    assert arrivals == sum(n for _, _, n in [(0, "H02", 2), (0, "X9", 1), (5, "H02", 1), (3605, "H02", 1), (3605, "X9", 1), (7210, "H02", 1)])
-    archived = job.read_archive()
-    assert archived.count() == len(rows)
-    # Idle state is evicted: only devices seen within the timeout of the last bound remain.
-    devices = job.state.read("devices", 10**9, DEVICES)
-    assert {r["id"] for r in devices.collect()} <= {1, 2}
-
-
-def test_late_records_are_archived_but_not_counted(spark, scratch):
-    rows = scenario_rows()
-    # A made-up record for batch 0 that arrives after batch 7210 was seen.
-    late = [('{"id":99,"protocol":"H02"}', "H02", 0, len(rows), 1.0)]
-    folder = os.path.join(scratch, "log")
-    _write_split(spark, rows + late, folder, [len(rows)])
-    job = ConnectedDevicesJob(spark, os.path.join(scratch, "job"), lateness_s=60, chunk_s=60)
-    job.run_to_end(read_log_stream(spark, folder, max_files_per_trigger=1))
-    assert totals_of(
-        job.read_totals().select(F.unix_seconds("written_at").alias("batch_time"), "protocol", "total")
-    ) == EXPECTED
-    assert job.read_archive().filter(F.col("id") == 99).count() == 1
-
-
 def sequential_totals(readings, device_timeout=3600, protocol_timeout=3600):
     """A plain sequential model of the rules, one batch at a time in order."""
     last_seen, runs, out = {}, {}, []
@@ -186,49 +132,3 @@ def test_batch_totals_match_sequential_model(spark, readings):
     )
     model = sequential_totals([(bt, off, dev, proto) for off, (bt, dev, proto) in enumerate(readings)])
     assert got == model
-
-
-def test_replayed_epoch_changes_nothing(spark, scratch):
-    """A micro-batch retried after a failure recomputes the same totals and state."""
-    rows = scenario_rows()
-    job = ConnectedDevicesJob(spark, os.path.join(scratch, "job"), lateness_s=0, chunk_s=60)
-    first = envelopes(spark, rows[:5])
-    second = envelopes(spark, rows[5:])
-    job.process_batch(first, 0)
-    job.process_batch(second, 1)
-    before = sorted(tuple(r) for r in job.read_totals().collect())
-    devices_before = sorted(tuple(r) for r in job.state.read("devices", 10**9, DEVICES).collect())
-    job.process_batch(second, 1)
-    assert sorted(tuple(r) for r in job.read_totals().collect()) == before
-    assert sorted(tuple(r) for r in job.state.read("devices", 10**9, DEVICES).collect()) == devices_before
-    job.finish()
-    got = sorted((r["written_at"], r["protocol"], r["total"]) for r in job.read_totals().collect())
-    assert [(int(t.replace(tzinfo=dt.timezone.utc).timestamp()) - T0_S, p, n) for t, p, n in got] == EXPECTED
-
-
-def test_hourly_stream_restart_equals_batch(spark, scratch):
-    from trackflow.streaming.hourly import HourlyDevicesJob
-
-    # Made-up readings over three hours, one of them arriving late.
-    rows = [
-        ('{"id":1,"protocol":"H02"}', "H02", 0, 0, 10),
-        ('{"id":2,"protocol":"H02"}', "H02", 0, 1, 20),
-        ('{"id":1,"protocol":"H02"}', "H02", 0, 2, 3700),
-        ('{"id":3}', "H02", 1, 0, 3710),
-        ('{"id":2,"protocol":"H02"}', "H02", 0, 3, 30),
-        ('{"id":4,"protocol":"X9"}', "X9", 0, 0, 7300),
-    ]
-    src = os.path.join(scratch, "log")
-    out = os.path.join(scratch, "job")
-    _write_split(spark, rows[:3], src, [1])
-    HourlyDevicesJob(spark, out, lateness_s=3600).run_to_end(
-        read_log_stream(spark, src, max_files_per_trigger=1), finish=False
-    )
-    _write_split(spark, rows[3:], src, [1])
-    job = HourlyDevicesJob(spark, out, lateness_s=3600)
-    job.run_to_end(read_log_stream(spark, src, max_files_per_trigger=1))
-    got = sorted((
-        (int(r["hour"].replace(tzinfo=dt.timezone.utc).timestamp()) - T0_S, r["protocol"], r["devices"], r["readings"])
-        for r in job.read_hours().collect()
-    ), key=repr)
-    assert got == sorted([(0, "H02", 2, 3), (3600, "H02", 1, 1), (3600, None, 1, 1), (7200, "X9", 1, 1)], key=repr)

@@ -79,6 +79,8 @@ STREAM_CASES = [
     (streams.archive_ingest_stream, archive.ARCHIVE_ROWS_SQL),
     (archive.archive_compact, archive.ARCHIVE_ROWS_SQL),
     (archive.totals_rebuild_from_archive, archive.TOTALS_REBUILD_SQL),
+    (streams.live_totals_during_run, streams.LIVE_TOTALS_DURING_RUN_SQL),
+    (steps.progress_commit, steps.PROGRESS_COMMIT_SQL),
 ]
 
 
@@ -103,7 +105,7 @@ def test_stream_query_matches_sql(spark, small_dir, fn, sql):
     _check(spark, small_dir, fn, sql)
 
 
-ODD_STREAM_CASES = [STREAM_CASES[0], STREAM_CASES[4]]
+ODD_STREAM_CASES = [STREAM_CASES[i] for i in (0, 1, 4, 7, 8)]
 
 
 @pytest.mark.parametrize("fn,sql", ODD_STREAM_CASES, ids=[f.__name__ for f, _ in ODD_STREAM_CASES])

@@ -83,22 +83,6 @@ def test_decoded_log_is_reused_per_log_version(spark, small_dir, scratch):
     assert load_readings(spark, data_dir).count() > cached.count()
 
 
-def test_event_time_job_archives_late_records(spark, small_dir):
-    from trackflow.operators.lineage import exact_rows
-    from trackflow.plans.streams import run_connected_devices
-
-    job = run_connected_devices(spark, small_dir, lateness_s=60)
-    archived = exact_rows(job.read_archive()).withColumnRenamed("kafkaPartition", "partition")
-    readings = load_readings(spark, small_dir)
-    key = ["topic", "partition", "offset"]
-    assert archived.count() == readings.count()
-    assert archived.select(*key).exceptAll(readings.select(*key)).count() == 0
-    # With a one-minute allowance some late records are left out of the totals,
-    # so the count of arrivals can only come from records the job finalized.
-    arrivals = job.read_arrivals()
-    assert arrivals.join(readings.select(*key), key, "left_anti").count() == 0
-
-
 def test_catalog_lists_every_query_once():
     from trackflow.catalog import all_queries
 

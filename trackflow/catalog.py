@@ -29,7 +29,7 @@ _MODULES = (
     streams, archive, places, behaviour, steps,
 )
 _EXCLUDED = {
-    "load_readings", "load_rejects", "log_stream", "run_connected_devices", "live_totals_as_of",
+    "load_readings", "load_rejects", "log_stream", "run_connected_devices", "run_archive", "live_totals_as_of",
     "decoded_log", "readable_records", "device_arrivals_batch",
 }
 _RENAMED = {"offset_high_water_query": "offset_high_water"}

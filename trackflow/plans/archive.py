@@ -12,10 +12,9 @@ from trackflow.functions.decode import decode_values
 from trackflow.operators import presence as P
 from trackflow.operators.lineage import archive_rows, exact_rows, offset_high_water
 from trackflow.plans.readings import readings_cte
-from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_connected_devices
+from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, run_archive
 from trackflow.schemas import ARCHIVE_COLUMNS, ARCHIVE_PARTITIONS, LEGACY_ARCHIVE, TOTALS
 from trackflow.session import reliable_checkpoint, run_folder, table_path
-from trackflow.sinks.compaction import compact_archive
 from trackflow.sources.tables import read_archive, read_message_log
 from trackflow.streaming.connected_devices import totals_rows
 
@@ -56,10 +55,10 @@ def archive_log_batch(log: DataFrame, width_s: int = 5) -> DataFrame:
 
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into an archive, compact its partition folders, and read it back."""
-    job = run_connected_devices(spark, data_dir, with_presence=False)
-    compact_archive(spark, job.archive_path)
-    return read_archive(spark, job.archive_path).select(*ARCHIVE_COLUMNS)
+    """Stream the log into an archive, compact it, and read it back."""
+    archiver = run_archive(spark, data_dir)
+    archiver.compact()
+    return archiver.read_archive_by_batch()
 
 
 def resume_positions(existing_archive: DataFrame) -> DataFrame:
@@ -141,8 +140,8 @@ def _totals_with_day() -> T.StructType:
 
 def totals_rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the totals table by replaying the archive (after a lost totals checkpoint)."""
-    job = run_connected_devices(spark, data_dir, with_presence=False)
+    archive = run_archive(spark, data_dir).read_archive()
     out = run_folder(spark, "totals-rebuild")
-    upsert_totals(spark, rebuild_totals(read_archive(spark, job.archive_path)), f"{out}/totals")
+    upsert_totals(spark, rebuild_totals(archive), f"{out}/totals")
     return spark.read.schema(_totals_with_day()).parquet(f"{out}/totals").select(*TOTALS.fieldNames())
 

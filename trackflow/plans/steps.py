@@ -20,7 +20,7 @@ from trackflow.operators.lineage import attach_lineage, offset_high_water
 from trackflow.plans.archive import ARCHIVE_ROWS_SQL, archive_log_batch, resume_positions
 from trackflow.plans.presence import BATCH_GAPS_SQL, CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
 from trackflow.plans.readings import load_readings, load_rejects, readings_cte
-from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, log_stream, run_connected_devices
+from trackflow.plans.streams import CONNECTED_DEVICES_STREAM_SQL, log_stream, run_archive, run_connected_devices
 from trackflow.plans.traces import load_traces, stamp_and_route, trace_backfill_publish
 from trackflow.schemas import ENVELOPE, LEGACY_ARCHIVE
 from trackflow.session import run_folder, table_path
@@ -174,7 +174,7 @@ def archive_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the log to a partitioned archive with the stream job; the archive read back."""
-    return run_connected_devices(spark, data_dir, with_presence=False).read_archive()
+    return run_archive(spark, data_dir).read_archive_by_batch()
 
 
 def micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,17 +227,14 @@ def offset_high_water_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_high_water(read_archive(spark, table_path(data_dir, "legacy_archive"), LEGACY_ARCHIVE))
 
 
-def progress_commit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions the stream job has committed with its outputs: next offset per partition.
+# The next offset after the last record of each partition (DuckDB SQL).
+PROGRESS_COMMIT_SQL = 'SELECT topic, "partition", max("offset") + 1 AS next_offset FROM message_log GROUP BY ALL'
 
-    Spark's checkpoint records the consumed source offsets after both writes of
-    each epoch; per partition, the next offset to read is the end of the last
-    batch range the job has finalized into the archive (rejected records count).
-    """
-    job = run_connected_devices(spark, data_dir, with_presence=False)
-    return offset_high_water(job.read_archive()).select(
-        "topic", F.col("kafkaPartition").alias("partition"), F.col("untilOffset").alias("next_offset")
-    )
+
+def progress_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next offset of each partition after all that the stream job has consumed, rejected records included."""
+    consumed = run_archive(spark, data_dir).read_ledger().groupBy("topic", "partition")
+    return consumed.agg(F.max("until_offset").alias("next_offset"))
 
 
 def connected_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each query runs its job in a fresh folder under the shared checkpoint root:
 the log is read as a file stream of envelopes (a Kafka source takes its place
-in production), consumed with ``availableNow``, and the open periods are closed
-at the end of the input. The query returns the job's output table read back.
+in production). Some land it in several deliveries, to restart the job or read its
+tables in between. The query returns the job's output table read back.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.defaults import TOTALS_TTL_S
+from trackflow.functions.columns import utc_date
 from trackflow.operators.lineage import exact_rows
 from trackflow.plans.presence import CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
-from trackflow.session import is_directory, run_folder, table_path
+from trackflow.schemas import ARCHIVE_COLUMNS, ENVELOPE
+from trackflow.session import is_directory, run_folder, table_path, written_table
+from trackflow.sources.tables import read_message_log
+from trackflow.streaming.archiver import TRIGGERS_PER_RUN, LogArchiver
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
-from trackflow.streaming.source import read_log_stream
+from trackflow.streaming.hourly import HourlyDevicesJob
+from trackflow.streaming.source import from_positions, read_log_stream
 
 DAY_S = 24 * 3600
 
@@ -35,28 +40,26 @@ def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_stream(spark, path=data_dir, file_glob="message_log.parquet")
 
 
-def run_connected_devices(
-    spark: SparkSession,
-    data_dir: str,
-    lateness_s: int = DAY_S,
-    with_presence: bool = True,
-    out_dir: str | None = None,
-) -> ConnectedDevicesJob:
+def run_connected_devices(spark: SparkSession, data_dir: str, lateness_s: int = DAY_S) -> ConnectedDevicesJob:
     """Run the connected-devices stream job over the whole message log of ``data_dir``."""
-    out = out_dir or run_folder(spark, "connected-devices-stream")
-    job = ConnectedDevicesJob(spark, out, lateness_s=lateness_s, with_presence=with_presence)
+    job = ConnectedDevicesJob(spark, run_folder(spark, "connected-devices-stream"), lateness_s)
     job.run_to_end(log_stream(spark, data_dir))
     return job
 
 
+def run_archive(spark: SparkSession, data_dir: str) -> LogArchiver:
+    """Stream the whole message log of ``data_dir`` into a new archive."""
+    archiver = LogArchiver(spark, run_folder(spark, "archive-stream"))
+    archiver.start(log_stream(spark, data_dir)).awaitTermination()
+    return archiver
+
+
 def connected_devices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole stream job; returns the expiring totals table it appended."""
+    """The whole stream job; returns the expiring totals table it wrote."""
     return run_connected_devices(spark, data_dir).read_totals()
 
 
-def connected_devices_event_time_stream(
-    spark: SparkSession, data_dir: str, lateness_s: int = 600
-) -> DataFrame:
+def connected_devices_event_time_stream(spark: SparkSession, data_dir: str, lateness_s: int = 600) -> DataFrame:
     """The stream job with a short allowed lateness (10 minutes by default).
 
     Records behind the watermark are still archived, but left out of the
@@ -67,20 +70,90 @@ def connected_devices_event_time_stream(
 
 
 def device_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device arrival, appended by the stream job as it is finalized."""
-    return run_connected_devices(spark, data_dir).read_arrivals()
+    """Each device arrival, written in the trigger that sees it."""
+    job = ConnectedDevicesJob(spark, run_folder(spark, "device-arrivals-stream"), DAY_S)
+    job.start_arrivals(log_stream(spark, data_dir)).awaitTermination()
+    return job.read_arrivals()
 
 
 def archive_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the typed archive with batch lineage; one row per archived record."""
-    job = run_connected_devices(spark, data_dir, with_presence=False)
-    return exact_rows(job.read_archive())
+    return run_archive(spark, data_dir).read_archive_by_batch()
 
 
 def archive_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly-once view of the at-least-once archive: one row per source record."""
-    job = run_connected_devices(spark, data_dir, with_presence=False)
-    return exact_rows(job.read_archive())
+    """One row per source record, also from an archive whose writer repeated some."""
+    return exact_rows(run_archive(spark, data_dir).read_archive_by_batch())
+
+
+def archive_partition_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes that a reader of the archive reads per partition, to decide when to compact."""
+    return run_archive(spark, data_dir).partition_files()
+
+
+def deliveries(log: DataFrame, parts: int) -> DataFrame:
+    """Cut every partition's offsets into ``parts`` even ranges: the log with the range's number, ``delivery``."""
+    ends = log.groupBy("topic", "partition").agg(F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
+    share = (F.col("offset") - F.col("_first")) * parts / (F.col("_end") - F.col("_first"))
+    return log.join(ends, ["topic", "partition"]).withColumn("delivery", F.floor(share).cast("int")).select(*log.columns, "delivery")
+
+
+def land(rows: DataFrame, folder: str) -> None:
+    """Add records to the folder that a stream reads."""
+    rows.select(*ENVELOPE.fieldNames()).write.mode("append").parquet(folder)
+
+
+def consumed_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log in four deliveries, with a restart after each; returns what every trigger consumed."""
+    job = ConnectedDevicesJob(spark, run_folder(spark, "offset-ledger"), DAY_S)
+    landed = f"{job.out}/landed"
+    parts = deliveries(read_message_log(spark, data_dir), 4)
+    for part in range(4):
+        land(parts.filter(F.col("delivery") == part), landed)
+        job.run_to_end(read_log_stream(spark, path=landed))
+    return job.archiver.read_ledger()
+
+
+def archive_stream_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the log in two runs, the second without the first one's checkpoint.
+
+    The second run starts each partition at the position that the archive itself holds.
+    """
+    out = run_folder(spark, "archive-failover")
+    parts = deliveries(read_message_log(spark, data_dir), 4)
+    first = LogArchiver(spark, out, run=1)
+    for part in range(2):
+        land(parts.filter(F.col("delivery") == part), f"{out}/landed")
+        first.start(read_log_stream(spark, path=f"{out}/landed")).awaitTermination()
+    positions = written_table(first.positions(), "archive-positions")
+    land(parts.filter(F.col("delivery") >= 2), f"{out}/landed")
+    second = LogArchiver(spark, out, run=2)
+    second.start(from_positions(read_log_stream(spark, path=f"{out}/landed"), positions)).awaitTermination()
+    run = F.floor(F.col("trigger_id") / TRIGGERS_PER_RUN).cast("int").alias("run")
+    return second.read_archive().select(*ARCHIVE_COLUMNS, run)
+
+
+def live_totals_during_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the running job one day of records at a time and read the totals table in between.
+
+    ``readable_after`` is the day after whose delivery a total could first be read.
+    """
+    log = read_message_log(spark, data_dir).withColumn("day", utc_date("timestamp"))
+    job = ConnectedDevicesJob(spark, run_folder(spark, "live-totals"), DAY_S)
+    landed = f"{job.out}/landed"
+    land(log.limit(0), landed)
+    query = job.start_totals(read_log_stream(spark, path=landed), trigger={"processingTime": "0 seconds"})
+    seen = None
+    try:
+        for row in log.select("day").distinct().orderBy("day").collect():
+            land(log.filter(F.col("day") == row.day), landed)
+            query.processAllAvailable()
+            now = written_table(job.read_totals().withColumn("readable_after", F.lit(row.day)), "live-totals-seen")
+            seen = now if seen is None else seen.union(now)
+    finally:
+        query.stop()
+    first = (seen if seen is not None else job.read_totals().withColumn("readable_after", F.lit(None).cast("date"))).groupBy("id").agg(F.min("readable_after").alias("readable_after"))
+    return job.read_totals().join(first, "id").select("protocol", "total", "written_at", "expires_at", "readable_after")
 
 
 def live_totals_as_of(totals: DataFrame, as_of=None) -> DataFrame:
@@ -123,11 +196,15 @@ SELECT * FROM s WHERE written_at <= (SELECT max(written_at) FROM s)
 
 DEVICE_ARRIVALS_STREAM_SQL = DEVICE_ARRIVALS_SQL
 
+# Every total can be read on the day it belongs to (DuckDB SQL).
+LIVE_TOTALS_DURING_RUN_SQL = f"""
+WITH s AS ({CONNECTED_DEVICES_STREAM_SQL})
+SELECT protocol, total, written_at, expires_at, CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS readable_after FROM s
+"""
+
 
 def hourly_devices_stream(spark: SparkSession, data_dir: str, lateness_s: int = DAY_S) -> DataFrame:
     """Streaming distinct devices and readings per protocol and hour, each hour written once."""
-    from trackflow.streaming.hourly import HourlyDevicesJob
-
     job = HourlyDevicesJob(spark, run_folder(spark, "hourly-devices-stream"), lateness_s=lateness_s)
     job.run_to_end(log_stream(spark, data_dir))
     return job.read_hours()

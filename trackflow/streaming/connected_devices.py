@@ -1,80 +1,29 @@
 """The connected-devices stream job.
 
-One input (the message log) feeds:
-
-* the archive: every accepted reading with the offset range of its
-  micro-batch, appended as Parquet partitioned by topic and kafkaPartition;
-* the quarantine: rejected records with their reason;
-* the arrivals table: each (batch_time, id) in which a device is new;
-* the totals table: the running count of new devices per protocol, with a
-  deterministic id, ``written_at`` (the batch time) and ``expires_at``.
-
-Micro-batches are message-time periods (``batch_time``), finalized once the
-watermark (largest timestamp seen minus the allowed lateness) has passed them,
-so the stream gives exactly the batch job's rows whatever the split into
-triggers, and across restarts. Records later than the allowance are archived
-but not counted. Device and protocol state is evicted once idle beyond its
-timeout, because a device idle that long is new again anyway.
+Two streams read the message log, each with its own checkpoint:
+
+* the archive (``archiver``): accepted readings, rejected records and consumed offsets;
+* the totals (``arrivals``): the running count of newly connected devices per protocol.
+
+A total is readable as soon as the trigger that counts it ends. A later trigger that
+changes it, because it brings more devices of the same moment or a late record, replaces
+it: readers take the newest total of a protocol and moment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from trackflow.defaults import (
-    BATCH_WIDTH_S,
-    DEVICE_TIMEOUT_S,
-    PROTOCOL_TIMEOUT_S,
-    TOTALS_TTL_S,
-)
-from trackflow.functions.columns import batch_time, uuid_from
-from trackflow.functions.decode import decode_values
-from trackflow.operators import presence as P
-from trackflow.operators.lineage import archive_rows
-from trackflow.schemas import ARCHIVE_PARTITIONS, TOTALS
-from trackflow.streaming.finalizing import FinalizingJob, read_versioned_output
-
-PENDING = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("batch_time", T.LongType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("id", T.IntegerType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("speed", T.IntegerType()),
-        T.StructField("protocol", T.StringType()),
-        T.StructField("fuel", T.IntegerType()),
-    ]
-)
-DEVICES = T.StructType(
-    [T.StructField("id", T.IntegerType()), T.StructField("last_batch_time", T.LongType())]
-)
-PROTOCOLS = T.StructType(
-    [
-        T.StructField("protocol", T.StringType()),
-        T.StructField("last_batch_time", T.LongType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-ARRIVALS = T.StructType(
-    [
-        T.StructField("batch_time", T.LongType()),
-        T.StructField("id", T.IntegerType()),
-        T.StructField("protocol", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
+from pyspark.sql.streaming import StreamingQuery
+
+from trackflow.defaults import TOTALS_TTL_S
+from trackflow.functions.columns import uuid_from
+from trackflow.functions.decode import decode_readings
+from trackflow.session import path_exists
+from trackflow.streaming.archiver import LogArchiver
+from trackflow.streaming.arrivals import ARRIVAL_CHANGES, TOTAL_CHANGES, arrival_changes, total_changes
 
 
 def totals_rows(totals: DataFrame, ttl_s: int = TOTALS_TTL_S) -> DataFrame:
@@ -91,165 +40,65 @@ def totals_rows(totals: DataFrame, ttl_s: int = TOTALS_TTL_S) -> DataFrame:
     )
 
 
-class ConnectedDevicesJob(FinalizingJob):
-    """Archive, quarantine, arrivals and expiring running totals from the message log."""
+class ConnectedDevicesJob:
+    """Archive, quarantine, ledger, arrivals and expiring running totals from the message log.
 
-    name = "connected-devices"
-    pending_schema = PENDING
+    ``lateness_s`` is the largest delay of a record that still counts: devices and totals
+    keep what they need to correct themselves for as long. ``totals_sink`` also receives
+    each trigger's totals rows and its number, for example to insert them into a database
+    table with a time to live.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str,
-        width_s: int = BATCH_WIDTH_S,
-        device_timeout_s: int = DEVICE_TIMEOUT_S,
-        protocol_timeout_s: int = PROTOCOL_TIMEOUT_S,
-        ttl_s: int = TOTALS_TTL_S,
-        lateness_s: int = 24 * 3600,
-        chunk_s: int = 3600,
-        with_presence: bool = True,
-        totals_sink: Callable[[DataFrame, int], None] | None = None,
+        self, spark: SparkSession, out_dir: str, lateness_s: int = 24 * 3600, ttl_s: int = TOTALS_TTL_S, totals_sink: Callable[[DataFrame, int], None] | None = None
     ):
-        """``totals_sink``, when given, also receives each epoch's totals rows and the
-        version number, for example to insert them into a database table with a
-        time to live; the Parquet totals table is always written."""
-        super().__init__(spark, out_dir, lateness_s, chunk_s)
-        self.totals_sink = totals_sink
-        self.width_s = width_s
-        self.device_timeout_s = device_timeout_s
-        self.protocol_timeout_s = protocol_timeout_s
+        self.spark = spark
+        self.out = out_dir.rstrip("/")
+        self.lateness_s = lateness_s
         self.ttl_s = ttl_s
-        self.with_presence = with_presence
-        self.archive_path = f"{self.out}/archive"
-        self.quarantine_path = f"{self.out}/quarantine"
-        self.totals_path = f"{self.out}/totals"
-        self.arrivals_path = f"{self.out}/arrivals"
-
-    # Stages ----------------------------------------------------------------
-    def prepare(self, batch: DataFrame, version: int) -> DataFrame:
-        return decode_values(batch).withColumns(
-            {
-                "batch_time": batch_time("timestamp", self.width_s),
-                "accepted": F.col("reject_reason").isNull(),
-            }
-        ).select(*PENDING.fieldNames(), "value", "reject_reason")
-
-    def side_outputs(self, rows: DataFrame, version: int) -> None:
-        rejects = rows.filter(~F.col("accepted")).select(
-            "topic", "partition", "offset", "value", F.col("reject_reason").alias("reason")
-        )
-        rejects.write.mode("overwrite").parquet(f"{self.quarantine_path}/version={version}")
-
-    def _archive(self, records: DataFrame) -> None:
-        rows = archive_rows(records)
-        rows.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(self.archive_path)
-
-    def emit_late(self, late: DataFrame, version: int) -> None:
-        self._archive(late)
-
-    def emit(self, final: DataFrame, version: int, bound: int) -> None:
-        # The finalized records feed the archive and the presence state: read them once.
-        final = final.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._archive(final)
-            if self.with_presence:
-                self._presence(final.filter("accepted"), version, bound)
-        finally:
-            final.unpersist()
-
-    def _presence(self, readings: DataFrame, version: int, bound: int) -> None:
-        batches = P.first_reading_per_batch(readings, self.width_s).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._advance_presence(batches, version, bound)
-        finally:
-            batches.unpersist()
-
-    def _advance_presence(self, batches: DataFrame, version: int, bound: int) -> None:
-        """Arrivals, totals and new state for the finalized batches of one epoch.
-
-        A device's previous batch is the one before it among these batches,
-        or its stored last batch. State keeps only devices and protocols seen
-        within their timeout of ``bound``: anything idle longer is new again
-        for every later batch, so dropping it changes no result.
-        """
-        devices = self.read_state("devices", DEVICES)
-        by_device = Window.partitionBy("id").orderBy("batch_time")
-        flagged = batches.withColumn("_lag", F.lag("batch_time").over(by_device)).join(
-            devices.withColumnRenamed("last_batch_time", "_state_last"), "id", "left"
-        )
-        prev = F.coalesce(F.col("_lag"), F.col("_state_last"))
-        is_new = prev.isNull() | ((F.col("batch_time") - prev) > F.lit(self.device_timeout_s))
-        arrivals = flagged.filter(is_new).select(*ARRIVALS.fieldNames())
-        arrivals.write.mode("overwrite").parquet(f"{self.arrivals_path}/version={version}")
-
-        seen = batches.groupBy("id").agg(F.max("batch_time").alias("last_batch_time"))
-        new_devices = (
-            devices.unionByName(seen)
-            .groupBy("id")
-            .agg(F.max("last_batch_time").alias("last_batch_time"))
-            .filter(F.col("last_batch_time") >= F.lit(bound - self.device_timeout_s))
-        )
-        self.write_state("devices", version, new_devices)
-
-        protocols = self.read_state("protocols", PROTOCOLS)
-        totals, new_protocols = self._running_totals(
-            self.spark.read.schema(ARRIVALS).parquet(f"{self.arrivals_path}/version={version}"),
-            protocols,
-            bound,
-        )
-        totals_rows(totals, self.ttl_s).write.mode("overwrite").parquet(
-            f"{self.totals_path}/version={version}"
-        )
-        if self.totals_sink is not None:
-            written = self.spark.read.schema(TOTALS).parquet(f"{self.totals_path}/version={version}")
-            self.totals_sink(written, version)
-        self.write_state("protocols", version, new_protocols)
-
-    def _running_totals(
-        self, arrivals: DataFrame, protocols: DataFrame, bound: int
-    ) -> tuple[DataFrame, DataFrame]:
-        counts = P.count_arrivals(arrivals)
-        state = protocols.select(
-            F.col("protocol").alias("_sp"),
-            F.col("last_batch_time").alias("_slast"),
-            F.col("total").alias("_stotal"),
-        )
-        joined = counts.join(state, counts["protocol"].eqNullSafe(state["_sp"]), "left").drop("_sp")
-        by_protocol = Window.partitionBy("protocol").orderBy("batch_time")
-        prev = F.coalesce(F.lag("batch_time").over(by_protocol), F.col("_slast"))
-        start = F.when(
-            prev.isNotNull() & ((F.col("batch_time") - prev) <= F.lit(self.protocol_timeout_s)), 0
-        ).otherwise(1)
-        upto = by_protocol.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        runs = joined.withColumn("_start", start).withColumn("_run", F.sum("_start").over(upto))
-        in_run = (
-            Window.partitionBy("protocol", "_run")
-            .orderBy("batch_time")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        base = F.when(F.col("_run") == 0, F.coalesce(F.col("_stotal"), F.lit(0))).otherwise(F.lit(0))
-        totals = runs.withColumn("total", (base + F.sum("n").over(in_run)).cast("long")).select(
-            "batch_time", "protocol", "total"
-        )
-        latest = totals.select("protocol", F.col("batch_time").alias("last_batch_time"), "total")
-        merged = (
-            protocols.unionByName(latest)
-            .groupBy("protocol")
-            .agg(F.max(F.struct("last_batch_time", "total")).alias("_l"))
-            .select("protocol", "_l.last_batch_time", "_l.total")
-            .filter(F.col("last_batch_time") >= F.lit(bound - self.protocol_timeout_s))
-        )
-        return totals, merged
-
-    # Readers ---------------------------------------------------------------
+        self.totals_sink = totals_sink
+        self.archiver = LogArchiver(spark, f"{self.out}/log")
+
+    # Writing ---------------------------------------------------------------
+    def _write_changes(self, changes: DataFrame, name: str, trigger: dict | None) -> StreamingQuery:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            path = f"{self.out}/{name}/trigger_id={batch_id}"
+            batch.write.mode("overwrite").parquet(path)  # a repeated trigger replaces its own rows
+            if name == "totals" and self.totals_sink is not None:
+                written = self.spark.read.schema(TOTAL_CHANGES).parquet(path).filter("total > 0")
+                self.totals_sink(totals_rows(written, self.ttl_s), batch_id)
+
+        writer = changes.writeStream.foreachBatch(write).trigger(**(trigger or {"availableNow": True}))
+        return writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}").start()
+
+    def start_totals(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Count newly connected devices; by default until everything that is there now is consumed."""
+        return self._write_changes(total_changes(arrival_changes(decode_readings(stream), self.lateness_s)), "totals", trigger)
+
+    def start_arrivals(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Write each arrival of a device, for alerts."""
+        return self._write_changes(arrival_changes(decode_readings(stream), self.lateness_s), "arrivals", trigger)
+
+    def run_to_end(self, stream: DataFrame) -> None:
+        """Archive and count everything that is there now. The next call continues from there."""
+        for query in [self.archiver.start(stream), self.start_totals(stream)]:
+            query.awaitTermination()
+
+    # Reading ---------------------------------------------------------------
+    def _read_changes(self, name: str, schema: str) -> DataFrame:
+        full = f"{schema}, trigger_id long"
+        if not path_exists(self.spark, f"{self.out}/{name}"):
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(f"{self.out}/{name}")
+
     def read_totals(self) -> DataFrame:
-        """The totals table: the last row written per (protocol, written_at)."""
-        return read_versioned_output(self.spark, self.totals_path, TOTALS, ["protocol", "written_at"])
+        """The totals table as it is now: the newest total of every protocol and moment."""
+        newest = F.max(F.struct("trigger_id", "total")).alias("newest")
+        totals = self._read_changes("totals", TOTAL_CHANGES).groupBy("protocol", "batch_time").agg(newest)
+        return totals_rows(totals.select("protocol", "batch_time", "newest.total").filter("total > 0"), self.ttl_s)
 
     def read_arrivals(self) -> DataFrame:
-        return read_versioned_output(self.spark, self.arrivals_path, ARRIVALS, ["batch_time", "id"])
-
-    def read_archive(self) -> DataFrame:
-        from trackflow.sources.tables import read_archive
-
-        return read_archive(self.spark, self.archive_path)
+        """The arrivals that still stand."""
+        columns = ["batch_time", "id", "protocol", "topic", "partition", "offset"]
+        changes = self._read_changes("arrivals", ARRIVAL_CHANGES).groupBy(*columns).agg(F.sum("change").alias("change"))
+        return changes.filter("change > 0").select(*columns)

@@ -1,65 +1,56 @@
-"""Streaming hourly distinct devices per protocol, each hour written once when it closes.
+"""Distinct devices per protocol and hour on a stream, each hour written once when it closes.
 
-Every trigger pre-aggregates its accepted readings to (hour, protocol, id,
-readings), so pending state holds one row per device and hour rather than one
-per record. An hour is closed when the watermark (largest timestamp seen minus
-the allowed lateness) passes its end; its rows are then counted and appended
-once. Records for an hour that is already closed are not counted.
+The watermark closes an hour. It follows the records' time and so never passes the end
+of the input. A bounded replay ends with a closing record, which has a time beyond the
+allowed lateness and no value.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from trackflow.functions.columns import epoch_floor
-from trackflow.functions.decode import accepted_readings, decode_values
-from trackflow.streaming.finalizing import FinalizingJob, read_versioned_output
 
-PENDING = T.StructType(
-    [
-        T.StructField("batch_time", T.LongType()),
-        T.StructField("protocol", T.StringType()),
-        T.StructField("id", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-    ]
-)
-HOURLY = T.StructType(
-    [
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("protocol", T.StringType()),
-        T.StructField("devices", T.LongType()),
-        T.StructField("readings", T.LongType()),
-    ]
-)
+from trackflow.functions.decode import decode_readings
+from trackflow.schemas import ENVELOPE
+from trackflow.sources.tables import read_archive
+from trackflow.streaming.source import read_log_stream
 
+HOURLY = "hour timestamp, protocol string, devices long, readings long"
 
-class HourlyDevicesJob(FinalizingJob):
-    """Closed hours of distinct devices and readings per protocol."""
 
-    name = "hourly-devices"
-    pending_schema = PENDING
+def hourly_devices(stream: DataFrame, lateness_s: int) -> DataFrame:
+    """Devices and readings per protocol and closed hour."""
+    readings = decode_readings(stream.withWatermark("timestamp", f"{lateness_s} seconds"))
+    per_device = readings.groupBy(F.window("timestamp", "1 hour"), "protocol", "id").agg(F.count("*").alias("n"))
+    hours = per_device.groupBy(F.window(F.window_time("window"), "1 hour"), "protocol").agg(F.count("*").alias("devices"), F.sum("n").alias("readings"))
+    return hours.select(F.col("window.start").alias("hour"), "protocol", "devices", "readings")
 
-    def __init__(self, spark: SparkSession, out_dir: str, lateness_s: int = 24 * 3600):
-        super().__init__(spark, out_dir, lateness_s, chunk_s=3600)
-        self.output_path = f"{self.out}/hourly"
 
-    def prepare(self, batch: DataFrame, version: int) -> DataFrame:
-        readings = accepted_readings(decode_values(batch))
-        return readings.groupBy(
-            epoch_floor("timestamp", 3600).alias("batch_time"), "protocol", "id"
-        ).agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("timestamp"))
+class HourlyDevicesJob:
+    """Closed hours in ``out_dir``, written by Spark's file sink exactly once."""
 
-    def emit(self, final: DataFrame, version: int, bound: int) -> None:
-        per_device = final.groupBy("batch_time", "protocol", "id").agg(F.sum("n").alias("n"))
-        hours = per_device.groupBy("batch_time", "protocol").agg(
-            F.count(F.lit(1)).alias("devices"), F.sum("n").cast("long").alias("readings")
-        )
-        hours.select(
-            F.timestamp_seconds("batch_time").alias("hour"), "protocol", "devices", "readings"
-        ).write.mode("overwrite").parquet(f"{self.output_path}/version={version}")
+    def __init__(self, spark: SparkSession, out_dir: str, lateness_s: int = 24 * 3600):
+        self.spark = spark
+        self.out = out_dir.rstrip("/")
+        self.lateness_s = lateness_s
+        self.closing = f"{self.out}/closing"
+        spark.createDataFrame([], ENVELOPE).write.mode("ignore").parquet(self.closing)
+
+    def run_to_end(self, stream: DataFrame, finish: bool = True) -> None:
+        """Consume everything that is there now; ``finish`` also closes the last hours, after which only later hours count."""
+        both = hourly_devices(stream.union(read_log_stream(self.spark, path=self.closing)), self.lateness_s)
+        writer = both.writeStream.option("checkpointLocation", f"{self.out}/checkpoint").option("path", f"{self.out}/hours").trigger(availableNow=True)
+        query = writer.start()
+        query.awaitTermination()
+        latest = [p.eventTime["max"] for p in query.recentProgress if "max" in (p.eventTime or {})]
+        if finish and latest:
+            end = F.lit(max(latest)).cast("timestamp") + F.lit(timedelta(seconds=self.lateness_s + 7200))
+            row = self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields))
+            row.withColumn("timestamp", end).write.mode("append").parquet(self.closing)
+            writer.start().awaitTermination()
 
     def read_hours(self) -> DataFrame:
-        return read_versioned_output(self.spark, self.output_path, HOURLY, ["hour", "protocol"])
+        """Every closed hour so far."""
+        return read_archive(self.spark, f"{self.out}/hours", HOURLY)

@@ -17,6 +17,7 @@ from trackflow.plans import (
     steps,
     streams,
     traces,
+    tracks,
 )
 
 BATCH_CASES = [
@@ -61,6 +62,7 @@ BATCH_CASES = [
     (traces.manifest_conflicts, traces.MANIFEST_CONFLICTS_SQL),
     (places.stop_place_regions, places.STOP_PLACE_REGIONS_SQL),
     (archive.archive_resume_from_position, archive.ARCHIVE_RESUME_SQL),
+    (tracks.clean_track_points, tracks.CLEAN_TRACK_POINTS_SQL),
     (steps.scan_from_offsets, steps.SCAN_FROM_OFFSETS_SQL),
     (steps.archive_project, steps.ARCHIVE_PROJECT_SQL),
     (steps.batch_dedup, steps.BATCH_DEDUP_SQL),

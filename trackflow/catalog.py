@@ -16,17 +16,19 @@ from trackflow.plans import (
     places,
     presence,
     readings,
+    recovery,
     sketches,
     steps,
     streams,
     traces,
+    tracks,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     readings, presence, devices, log_audit, commits, legacy, traces, sketches,
-    streams, archive, places, behaviour, steps,
+    streams, archive, places, behaviour, steps, tracks, recovery,
 )
 _EXCLUDED = {
     "load_readings", "load_rejects", "log_stream", "run_connected_devices", "run_archive", "live_totals_as_of",

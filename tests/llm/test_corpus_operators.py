@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -318,3 +319,39 @@ def test_odd_and_empty_tables(spark, scratch):
 def test_digest_of_no_spans_is_that_of_an_empty_text(spark, small_dir):
     row = secret_scan.secret_scan(spark, small_dir).filter("spans = ''").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+# Cases that once went wrong
+
+
+def test_blank_lines_of_any_white_space_stay(spark):
+    rows = documents(spark, [(i, f"own {i}\r\n\r\n\t\n\u00a0\nmenu \r\nnext {i}") for i in range(9)])
+    texts = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(rows, F.col("source")).collect()}
+    assert texts == {i: f"own {i}\r\n\r\n\t\n\u00a0\nnext {i}" for i in range(9)}
+
+
+def test_a_long_list_of_numbers_takes_seconds():
+    text = "".join(f"4111 1111 1111 1111, 555-{i % 900 + 100}-{i % 9000 + 1000}; " for i in range(25000))
+    started = time.perf_counter()
+    spans = personal_data.all_spans(text)
+    assert time.perf_counter() - started < 30
+    assert sum(kind == "card" for kind, _, _ in spans) == 25000
+    ordered = sorted((a, b) for _, a, b in personal_data.all_spans(text[:2000]))
+    assert len(ordered) == len(set(ordered))
+
+
+def test_languages_without_any_label_are_unknown(spark):
+    docs = documents(spark, [(1, "some words"), (2, None)]).withColumn("lang", F.lit(None).cast("string"))
+    network = language_id.train_from_table(docs, F.lit(True))
+    got = language_id.identify_languages(docs, network).collect()
+    assert {(r.doc_id, r.lang_pred, r.score) for r in got} == {(1, "und", 0.0), (2, "und", 0.0)}
+
+
+def test_toxicity_learns_from_tables_without_held_out_rows(spark):
+    # Made-up insults; the labels of odd ids are wrong on purpose and must not be used.
+    bad, good = "you zorgly blimfark", "the river runs slowly"
+    rows = [(i, f"{bad if i % 4 < 2 else good} {i}") for i in range(400)]
+    labels = spark.createDataFrame([(i, int((i % 4 < 2) == (i % 2 == 0))) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.train_from_tables(documents(spark, rows), labels, F.col("doc_id") % 2 == 0)
+    low, high = model.score(pa.array([good, bad]))
+    assert low < 0.5 < high

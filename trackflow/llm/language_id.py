@@ -88,6 +88,8 @@ class ByteNetwork:
 
     def classify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and its probability; texts without a letter are unknown with score 0."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         rows, doc = byte_windows(texts)
         belief = np.zeros((len(texts), len(self.languages)))
         # The share of each window's own bytes is its weight.
@@ -96,7 +98,7 @@ class ByteNetwork:
         chance = softmax(belief / np.sqrt(weight))
         has_letter = [t is not None and any(c.isalpha() for c in t) for t in texts.to_pylist()]
         best = chance.argmax(1)
-        known = np.array(has_letter) & bool(self.languages)
+        known = np.array(has_letter, bool)
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, chance.max(1), 0.0)
 
 

@@ -19,6 +19,14 @@ BOILERPLATE_RATIO = 0.08
 LEAST_PAGES = 3
 
 
+#: White space of any kind; a line that holds nothing else is blank.
+SPACES = " \t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _bare(line: Column) -> Column:
+    return F.trim(line, F.lit(SPACES))
+
+
 def host_of(url: Column) -> Column:
     """The lower-case host name of a URL, or null if it has none."""
     return F.lower(F.try_parse_url(url, F.lit("HOST")))
@@ -26,7 +34,7 @@ def host_of(url: Column) -> Column:
 
 def _line_keys(lines: Column) -> Column:
     """A hash per line, ignoring white space around it; null for blank lines."""
-    return F.transform(lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    return F.transform(lines, lambda line: F.when(_bare(line) != "", F.xxhash64(_bare(line))))
 
 
 def boilerplate_lines(
@@ -75,9 +83,7 @@ def drop_boilerplate(
     site, known, lines = (unused_name(pages, n) for n in ("_site", "_known", "_lines"))
     found = found.select(F.col("host").alias(site), F.col("lines").alias(known))
     split = F.split(F.col(text), "\n")
-    kept = F.filter(
-        split, lambda line: (F.trim(line) == "") | ~F.array_contains(F.col(known), F.xxhash64(F.trim(line)))
-    )
+    kept = F.filter(split, lambda line: (_bare(line) == "") | ~F.array_contains(F.col(known), F.xxhash64(_bare(line))))
     joined = pages.withColumn(site, F.coalesce(host, F.lit(""))).join(found, site, "left")
     out = joined.withColumn(lines, F.when(F.col(known).isNotNull() & F.col(text).isNotNull(), kept))
     columns = [

@@ -13,6 +13,7 @@ proposed spans are personal data; spans of the exact patterns always stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,10 +94,17 @@ def all_spans(text: str) -> list[tuple[str, int, int]]:
     if not TRIGGER.search(text):
         return []
     found = list(base_spans(text))
-    base = sorted((a, b) for _, a, b in found)
+    covered: list[list[int]] = []  # the base spans, joined where they overlap
+    for a, b in sorted((a, b) for _, a, b in found):
+        if covered and a < covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], b)
+        else:
+            covered.append([a, b])
+    ends = [b for _, b in covered]
     for kind, pattern in LOOSE.items():
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, b in base):
+            after = bisect_right(ends, m.start())  # the first one that ends behind the match's start
+            if after == len(covered) or covered[after][0] >= m.end():
                 found.append((kind, m.start(), m.end()))
     return found
 

@@ -2,9 +2,9 @@
 
 Many simple voters look at a document: lexicons of insults, and patterns of word
 beginnings that catch derived and compound forms. None is reliable alone, and
-several react to the same words. A generative label model estimates, without
-knowing every true label, how accurate each voter is and how voters depend on each
-other, and turns their votes into a probability per document. A linear classifier
+several react to the same words. A generative label model estimates from
+labelled and unlabelled documents how accurate each voter is and how voters depend on
+each other, and turns their votes into a probability per document. A linear classifier
 over word features is then trained on those probabilities; it also scores
 documents on which no voter has an opinion.
 
@@ -29,8 +29,11 @@ INSULTS = (
     "clown creep disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic scum stupid trash ugly vermin worthless"
 ).split()
 
-#: Labelled rows per class in the training sample.
+#: Labelled rows per class in the training sample, and rows without a label.
 SAMPLE_PER_LABEL = 4000
+SAMPLE_UNLABELLED = 500
+#: How often an annotator's label is right. It votes on the documents that have one.
+LABEL_ACCURACY = 0.999
 #: Word features: whole words, and their first bytes for these lengths.
 BEGINNINGS = (4, 5, 6, 7, 8, 9)
 TABLE = 1 << 20
@@ -64,12 +67,16 @@ class LabelModel:
     parent: list[int]
     table: np.ndarray  # voter x label x parent's vote x vote
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability that each row of 0/1 votes belongs to a toxic document."""
+    def posterior(self, votes: np.ndarray, more_odds: np.ndarray | float = 0.0) -> np.ndarray:
+        """The probability that each row of 0/1 votes belongs to a toxic document.
+
+        ``more_odds`` is the evidence of a voter outside the model, as log odds.
+        """
         score = np.log([1 - self.prior, self.prior])[None, :].repeat(len(votes), 0)
         for v, p in enumerate(self.parent):
             given = votes[:, p] if p >= 0 else np.zeros(len(votes), int)
             score += np.log(self.table[v][:, given, votes[:, v]]).T
+        score[:, 1] += more_odds
         score -= score.max(1, keepdims=True)
         odds = np.exp(score)
         return odds[:, 1] / odds.sum(1)
@@ -167,9 +174,9 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     for v, slots in enumerate(voters):
         table[v, slots] = True
     votes = np.array([[t[w].any() or t[p].any() for t in table] for w, p in features], int)
-    model = fit_label_model(votes, labels)
-    target = np.where(known, 0.9 * labels + 0.1 * model.posterior(votes), model.posterior(votes))
-    return _fit_linear([np.concatenate(f) for f in features], target)
+    odds = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * np.where(known, 2 * labels - 1, 0)
+    beliefs = fit_label_model(votes, labels).posterior(votes, odds)
+    return _fit_linear([np.concatenate(f) for f in features], beliefs)
 
 
 def _fit_linear(features: list[np.ndarray], target: np.ndarray, most: int = 4000, rounds: int = 300) -> ToxicityModel:
@@ -197,17 +204,37 @@ def _fit_linear(features: list[np.ndarray], target: np.ndarray, most: int = 4000
     return ToxicityModel(weights, float(bias), 1.0)
 
 
-def train_from_tables(docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Train on about ``per_label`` usable documents of each label.
+def train_from_tables(
+    docs: DataFrame, labels: DataFrame, usable: Column, per_label: int = SAMPLE_PER_LABEL, unlabelled: int = SAMPLE_UNLABELLED
+) -> ToxicityModel:
+    """Train on about ``per_label`` usable documents of each label and ``unlabelled`` other ones.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. Documents that
-    repeat an id are used as often as they occur.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic; ``usable`` refers to doc_id.
+    Documents that repeat an id are used as often as they occur. The sample has a fixed
+    largest size: one task trains on it, and only the weights reach the driver.
     """
     marked = labels.filter(usable & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     chosen = training_sample(marked, "toxic", "doc_id", per_label)
-    # The sample has a fixed largest size, so it can be sent to every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text", "toxic").toArrow()
-    return train(rows.column("text").fill_null("").to_pylist(), rows.column("toxic").to_numpy().astype(int))
+    place = F.pmod(F.xxhash64(F.lit("unlabelled"), F.col("doc_id")), F.lit(1 << 30)) / float(1 << 30)
+    more = usable & (place < unlabelled / max(docs.count(), 1))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").filter(F.col("toxic").isNotNull() | more)
+
+    def fit(batches):
+        texts, known = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            known += batch.column("toxic").to_pylist()
+        model = train(texts, np.array(known, int))
+        slots = np.flatnonzero(model.weights)
+        columns = [pa.array([slots.tolist()], pa.list_(pa.int32())), pa.array([model.weights[slots].tolist()], pa.list_(pa.float32())), pa.array([model.bias]), pa.array([model.scale])]
+        yield pa.RecordBatch.from_arrays(columns, ["slots", "weights", "bias", "scale"])
+
+    sample = rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("toxic").cast("int"), F.lit(-1)).alias("toxic"))
+    in_order = sample.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+    found = in_order.mapInArrow(fit, "slots array<int>, weights array<float>, bias double, scale double").first()
+    weights = np.zeros(TABLE, np.float32)
+    weights[found.slots] = found.weights
+    return ToxicityModel(weights, found.bias, found.scale)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:

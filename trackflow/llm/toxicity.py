@@ -154,13 +154,25 @@ def _evidence(features: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray
 
 def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fit voters, label model and classifier on a sample; ``labels`` is 1, 0 or -1 for unknown."""
+    sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    return train_on_features([f for part in small_batches([sample], "text") for f in document_features(part.column("text"))], labels)
+
+
+def train_on_features(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> ToxicityModel:
+    """``train`` for texts whose features are known. Changes ``features``, to save memory."""
     insults = np.unique(np.concatenate([w for w, _ in document_features(pa.array(INSULTS))]))
     if not (labels == 1).any() or not (labels == 0).any():
         weights = np.zeros(TABLE, np.float32)
         weights[insults] = 1
         return ToxicityModel(weights, -0.5, 4.0)
-    sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    features = [f for part in small_batches([sample], "text") for f in document_features(part.column("text"))]
+    # Features of one or two documents teach nothing.
+    seen = np.zeros(TABLE, np.int32)
+    for of_document in features:
+        for slots in of_document:
+            seen[slots] += 1
+    seen[insults] += 3
+    for i, (words, patterns) in enumerate(features):
+        features[i] = words[seen[words] > 2], patterns[seen[patterns] > 2]
     known = labels >= 0
     voters = [insults]
     for kind in (0, 1):
@@ -176,7 +188,9 @@ def train(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     votes = np.array([[t[w].any() or t[p].any() for t in table] for w, p in features], int)
     odds = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * np.where(known, 2 * labels - 1, 0)
     beliefs = fit_label_model(votes, labels).posterior(votes, odds)
-    return _fit_linear([np.concatenate(f) for f in features], beliefs)
+    for i, both in enumerate(features):
+        features[i] = np.concatenate(both)
+    return _fit_linear(features, beliefs)
 
 
 def _fit_linear(features: list[np.ndarray], target: np.ndarray, most: int = 4000, rounds: int = 300) -> ToxicityModel:
@@ -220,11 +234,11 @@ def train_from_tables(
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").filter(F.col("toxic").isNotNull() | more)
 
     def fit(batches):
-        texts, known = [], []
-        for batch in batches:
-            texts += batch.column("text").to_pylist()
+        features, known = [], []
+        for batch in small_batches(batches, "text"):
+            features += document_features(batch.column("text"))
             known += batch.column("toxic").to_pylist()
-        model = train(texts, np.array(known, int))
+        model = train_on_features(features, np.array(known, int))
         slots = np.flatnonzero(model.weights)
         columns = [pa.array([slots.tolist()], pa.list_(pa.int32())), pa.array([model.weights[slots].tolist()], pa.list_(pa.float32())), pa.array([model.bias]), pa.array([model.scale])]
         yield pa.RecordBatch.from_arrays(columns, ["slots", "weights", "bias", "scale"])

@@ -191,6 +191,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
 # Learned operators
 
 
+def test_bitmaps_never_separate_similar_sets():
+    rng = np.random.default_rng(5)
+    share, whole = jaccard_join.THRESHOLD
+    for size in (1, 4, 40, 511, 513, 3000):
+        base = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
+        sets = [np.unique(base[a : a + size]) for a in (0, size // 8, size // 7, size // 2, size)]
+        sets.append(base[: size * whole // share])
+        bitmaps = jaccard_join._same_width([jaccard_join.bitmap(s) for s in sets])
+        for i, one in enumerate(sets):
+            near = [len(np.intersect1d(one, s)) * whole >= share * len(np.union1d(one, s)) for s in sets]
+            for j in range(len(sets)):
+                if i != j and near[j]:
+                    pair = [i, j]
+                    assert jaccard_join.may_link(np.array([0, 1]), np.array([True, False]), np.array([len(sets[k]) for k in pair]), bitmaps[pair]).all()
+    unrelated = [rng.integers(0, 2**63, 300, dtype=np.uint64) for _ in range(20)]
+    bitmaps = jaccard_join._same_width([jaccard_join.bitmap(s) for s in unrelated])
+    assert not jaccard_join.may_link(np.arange(20), np.full(20, True), np.full(20, 300), bitmaps).any()
+
+
 def test_toxicity_learns_unseen_words():
     random = np.random.default_rng(2)
     text = lambda bad: " ".join([f"w{random.integers(300)}" for _ in range(40)] + ["blargword"] * bad)

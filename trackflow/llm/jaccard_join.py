@@ -12,17 +12,22 @@ pairs:
 2. Documents that share a prefix shingle meet in the group of that shingle's
    smallest document, its leader. Every candidate pair shares a group; pairs that
    also share the group of a smaller leader are left to that one.
-3. A group compares its members in blocks: first the prefix matches are counted,
+3. Each set has a short bitmap: for every slot of a hash, whether it holds an odd
+   number of shingles. Two bitmaps never differ in more bits than their sets differ
+   in shingles, so members whose bitmap is too far from all others leave the group
+   before any text is moved, and no link is lost.
+4. A group compares its members in blocks: first the prefix matches are counted,
    then the full sets of pairs with enough matches. Members already connected are
    not compared again, so a large group of near copies takes one comparison per
    member. Blocks exchange only the members that did not connect to the leader.
-4. The links found connect documents to components.
+5. The links found connect documents to components.
 
 Documents with equal sets are one node throughout, so exact copies cost nothing.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Callable, Iterator
@@ -46,8 +51,11 @@ SLICE = 1 << 14
 MOST_MATCHES = 8
 #: Cost of one more prefix shingle, in units of one comparison of two shingles.
 POSTING_COST = 50
-#: Members of a group that one task compares with each other.
+#: Members of a group that one task compares with each other, and their shingles in all.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 22
+#: Least bits of a set's bitmap; one with more shingles has about as many bits.
+BITMAP = 512
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -126,6 +134,38 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(both).astype(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """For each slot of a hash, whether an odd number of the shingles falls into it."""
+    slots = max(BITMAP, 1 << (len(shingles) - 1).bit_length())
+    at = (shingles & np.uint64(slots - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=slots) & 1).tobytes()
+
+
+def _same_width(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of one array, the wider ones folded to the narrowest."""
+    width = min(map(len, bitmaps))
+    if max(map(len, bitmaps)) > width:
+        bitmaps = [np.bitwise_xor.reduce(np.frombuffer(b, np.uint8).reshape(-1, width)).tobytes() for b in bitmaps]
+    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(-1, width // 8)
+
+
+def may_link(nodes: np.ndarray, queries: np.ndarray, sizes: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
+    """Which members may be similar to another one, by size and bitmap, if one of the two is in ``queries``.
+
+    Sets that reach the threshold differ in at most (whole - share) / (whole + share)
+    of their shingles, counted over both.
+    """
+    share, whole = THRESHOLD
+    keep = np.zeros(len(nodes), dtype=bool)
+    for i in np.flatnonzero(queries):
+        differing = np.bitwise_count(bitmaps ^ bitmaps[i]).sum(axis=1, dtype=np.int64)
+        near = (whole + share) * differing <= (whole - share) * (sizes + sizes[i])
+        near &= (whole * np.minimum(sizes, sizes[i]) >= share * np.maximum(sizes, sizes[i])) & (nodes != nodes[i])
+        keep |= near
+        keep[i] |= near.any()
+    return keep
+
+
 def link_members(sets: list[np.ndarray], prefixes: list[int], matches: list[int], queries: list[int]) -> np.ndarray:
     """Connect similar sets: the component of each member, named by a member's position.
 
@@ -159,6 +199,33 @@ def link_members(sets: list[np.ndarray], prefixes: list[int], matches: list[int]
     return label
 
 
+def _candidates(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The members of each group that may be similar to another one there (see ``may_link``): keys, node, query and id."""
+    kept = [*keys, "node", "query", "id"]
+
+    def choose(batches):
+        rest = []
+        for batch in itertools.chain(batches, [None]):
+            parts = [b for b in (*rest, batch) if b is not None and b.num_rows]
+            if not parts:
+                continue
+            held = pa.Table.from_batches(parts).combine_chunks()
+            at = np.stack([held.column(k).to_numpy() for k in keys])
+            cuts = [0, *(np.flatnonzero((at[:, 1:] != at[:, :-1]).any(axis=0)) + 1).tolist()]
+            if batch is None:
+                cuts.append(held.num_rows)
+            nodes, queries, sizes = (held.column(c).to_numpy() for c in ("node", "query", "n_shingles"))
+            bitmaps = held.column("bitmap").to_pylist()
+            keep = np.zeros(len(nodes), dtype=bool)
+            for a, b in itertools.pairwise(cuts):
+                keep[a:b] = may_link(nodes[a:b], queries[a:b], sizes[a:b], _same_width(bitmaps[a:b]))
+            rest = held.slice(cuts[-1]).to_batches()  # the last group may go on in the next batch
+            yield from held.select(kept).filter(pa.array(keep)).to_batches()
+
+    dealt = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInArrow(choose, rows.select(*kept).schema)
+
+
 def _linked(rows: DataFrame, keys: tuple[str, ...], order: Callable[[np.ndarray], tuple[np.ndarray, int, int]]) -> DataFrame:
     """Link the members of each group; ``query`` marks those to compare with all others.
 
@@ -201,7 +268,7 @@ def _linked(rows: DataFrame, keys: tuple[str, ...], order: Callable[[np.ndarray]
     return dealt.mapInArrow(link, "leader long, band int, node long, root long, apart boolean")
 
 
-def _groups(postings: DataFrame) -> DataFrame:
+def _groups(postings: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """Who may be similar to whom: leader, band and node for each member of a group.
 
     ``postings`` has shingle, node, n_shingles and matches. Similar sets are of
@@ -209,11 +276,13 @@ def _groups(postings: DataFrame) -> DataFrame:
     neighbouring size classes. A pair has to share as many prefix shingles as the
     less demanding of the two requires. A document is left out of a band only if it
     cannot reach that number with any document there: for no ``m`` does it have
-    ``m`` shingles that it shares within a group requiring ``m`` or fewer.
+    ``m`` shingles that it shares within a group requiring ``m`` or fewer. Also
+    returns a function that removes the table.
     """
     spread = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high")
-    spread = written_table(spread.select("shingle"), "shared-shingles")
-    shared = written_table(prefilter(postings, spread, "shingle").join(spread, "shingle"), "shared-postings")
+    spread, remove_spread = staged_table(spread.select("shingle"), "shared-shingles")
+    shared, remove_shared = staged_table(prefilter(postings, spread, "shingle").join(spread, "shingle"), "shared-postings")
+    remove_spread()
     size_class = F.floor(F.log("n_shingles") / math.log(THRESHOLD[1] / THRESHOLD[0])).cast("int")
     banded = shared.select("shingle", "node", "matches", size_class.alias("class")).select(
         "*", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("band")
@@ -224,11 +293,17 @@ def _groups(postings: DataFrame) -> DataFrame:
         .filter("leader <> last AND largest = band")
         .select("shingle", "band", "leader", "least")
     )
-    members = written_table(banded.join(leaders, ["shingle", "band"]).select("shingle", "band", "leader", "node", "least"), "group-members")
+    members, remove_members = staged_table(
+        banded.join(leaders, ["shingle", "band"]).select("shingle", "band", "leader", "node", "least"), "group-members"
+    )
+    remove_shared()
     reached = [F.count_if(F.col("least") <= m) >= m for m in range(1, MOST_MATCHES + 1)]
     shingles = members.select("node", "band", "shingle", "least").distinct()
     matched = shingles.groupBy("node", "band").agg(F.array_contains(F.array(*reached), True).alias("matched")).filter("matched")
-    return members.select("leader", "band", "node").distinct().join(matched.select("node", "band"), ["node", "band"]).filter("node <> leader")
+    groups = members.select("leader", "band", "node").distinct().join(matched.select("node", "band"), ["node", "band"]).filter("node <> leader")
+    groups, remove_groups = staged_table(groups, "shingle-groups")
+    remove_members()
+    return groups, remove_groups
 
 
 def _uncovered(groups: DataFrame) -> DataFrame:
@@ -269,7 +344,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def prefixes(batches):
         for batch in small_batches(batches, "text"):
-            nodes, sizes, required, chosen = [], [], [], []
+            nodes, sizes, required, chosen, bitmaps = [], [], [], [], []
             for doc, shingles in zip(batch.column("id").to_pylist(), shingle_sets(batch.column("text"))):
                 usable = len(shingles) and doc is not None
                 nodes.append(_node(shingles) if usable else None)
@@ -277,53 +352,73 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 ordered, length, matches = order(shingles) if usable else (shingles, 0, 0)
                 required.append(matches)
                 chosen.append(ordered[:length].view(np.int64))
+                bitmaps.append(bitmap(shingles) if usable else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(required, pa.int32()), pa.array(chosen, pa.list_(pa.int64()))],
-                ["id", "node", "n_shingles", "matches", "prefix"],
+                [
+                    batch.column("id"),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(required, pa.int32()),
+                    pa.array(chosen, pa.list_(pa.int64())),
+                    pa.array(bitmaps, pa.binary()),
+                ],
+                ["id", "node", "n_shingles", "matches", "prefix", "bitmap"],
             )
 
-    schema = "id long, node long, n_shingles long, matches int, prefix array<long>"
+    schema = "id long, node long, n_shingles long, matches int, prefix array<long>, bitmap binary"
     prefixed, remove_prefixes = staged_table(docs.mapInArrow(prefixes, schema), "shingle-prefixes")
     postings = prefixed.select(F.explode("prefix").alias("shingle"), "node", "n_shingles", "matches")
-    groups = written_table(_groups(postings), "shingle-groups")
-    index = written_table(prefixed.select("id", "node", "n_shingles"), "shingle-index")
+    groups, remove_groups = _groups(postings)
+    index = written_table(prefixed.select("id", "node", "n_shingles", "bitmap"), "shingle-index")
     remove_prefixes()
-    nodes = index.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
-    open_groups = written_table(_uncovered(groups), "shingle-open-groups")
+    by_node = index.filter("node IS NOT NULL").groupBy("node")
+    nodes = by_node.agg(F.min("id").alias("first_id"))
+    open_groups, remove_open = staged_table(_uncovered(groups), "shingle-open-groups")
+    remove_groups()
 
     def with_texts(rows: DataFrame) -> DataFrame:
         """Texts come last and by document id, so that each is moved to its groups without a stop in between."""
         return rows.join(prefilter(docs, rows, "id"), "id").drop("id")
 
-    # Each group in blocks of bounded size, the leader in all of them.
+    # Each group in blocks of bounded size, the leader in all of them. A band bounds the size of its sets.
     group = ["leader", "band"]
-    sizes = open_groups.groupBy(*group, "top").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    largest = F.pow(F.lit(THRESHOLD[1] / THRESHOLD[0]), F.col("band") + 1)
+    in_blocks = F.ceil(F.count("*") * F.greatest(F.lit(1 / BLOCK), F.first(largest) / BLOCK_SHINGLES)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sizes = open_groups.groupBy(*group, "top").agg(in_blocks.alias("blocks"))
     members = open_groups.join(sizes.drop("top"), group).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     own = sizes.select(*group, F.col("leader").alias("node"), F.lit(True).alias("query"), "top", "blocks", each("blocks").alias("block"))
-    located = members.unionByName(own).join(nodes.withColumnRenamed("first_id", "id"), "node")
-    placed = written_table(located, "shingle-blocks")
-    first = _linked(with_texts(placed.select(*group, "block", "node", "query", "id")), (*group, "block"), order)
-    first = written_table(first, "shingle-links")
+    described = by_node.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
+    placed, remove_placed = staged_table(members.unionByName(own).join(described, "node"), "shingle-blocks")
+    remove_open()
+    keys = (*group, "block")
+    near, remove_near = staged_table(_candidates(placed, keys), "shingle-candidates")
+    first = written_table(_linked(with_texts(near), keys, order), "shingle-links")
+    remove_near()
 
     # In groups of several blocks, some members also meet the other blocks: those that the
     # parent doesn't hold or, without a parent, those that didn't connect to the leader.
+    about = ["node", "id", "n_shingles", "bitmap"]
     split = placed.filter("blocks > 1")
     apart = (
         split.filter("node <> leader")
-        .join(first.select(*group, "node", "apart"), [*group, "node"])
-        .filter(F.when(F.col("top"), F.col("apart")).otherwise(F.col("query")))
-        .select(*group, "node", "id", "blocks")
+        .join(first.select(*group, "node", "apart"), [*group, "node"], "left")
+        .filter(F.when(F.col("top"), F.coalesce("apart", F.lit(True))).otherwise(F.col("query")))
+        .select(*group, *about, "blocks")
     )
-    parts = apart.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = apart.groupBy(*group).agg(in_blocks.alias("parts"))
     asking = (
         apart.join(parts, group)
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-        .select(*group, "node", "id", "part", each("blocks").alias("block"), F.lit(True).alias("query"))
+        .select(*group, *about, "part", each("blocks").alias("block"), F.lit(True).alias("query"))
     )
-    asked = split.join(parts, group).select(*group, "node", "id", each("parts").alias("part"), "block", F.lit(False).alias("query"))
-    meetings = written_table(asking.unionByName(asked), "shingle-meetings")
-    second = _linked(with_texts(meetings), (*group, "block", "part"), order)
+    asked = split.join(parts, group).select(*group, *about, each("parts").alias("part"), "block", F.lit(False).alias("query"))
+    keys = (*group, "block", "part")
+    meetings, remove_meetings = staged_table(_candidates(asking.unionByName(asked), keys), "shingle-meetings")
+    remove_placed()
+    second = written_table(_linked(with_texts(meetings), keys, order), "shingle-links")
+    remove_meetings()
+    counters.unpersist()
 
     links = first.select("node", "root").union(second.select("node", "root"))
     connected = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -8,7 +8,7 @@ tables in between. The query returns the job's output table read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ from trackflow.operators.lineage import exact_rows
 from trackflow.plans.presence import CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
 from trackflow.schemas import ARCHIVE_COLUMNS, ENVELOPE
 from trackflow.session import is_directory, run_folder, table_path, written_table
-from trackflow.sources.tables import read_message_log
+from trackflow.sources.tables import read_message_log, read_routes, read_trace_files, read_trace_manifest
 from trackflow.streaming.archiver import TRIGGERS_PER_RUN, LogArchiver
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
 from trackflow.streaming.hourly import HourlyDevicesJob
 from trackflow.streaming.source import from_positions, read_log_stream
+from trackflow.streaming.trace_publisher import TracePublisher
 
 DAY_S = 24 * 3600
 
@@ -208,3 +209,21 @@ def hourly_devices_stream(spark: SparkSession, data_dir: str, lateness_s: int =
     job = HourlyDevicesJob(spark, run_folder(spark, "hourly-devices-stream"), lateness_s=lateness_s)
     job.run_to_end(log_stream(spark, data_dir))
     return job.read_hours()
+
+
+def trace_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish trace files while they land, one day of files at a time, with a restart after each.
+
+    Returns the published log; ``readable_after`` is the day after whose delivery a record could first be read.
+    """
+    files = read_trace_files(spark, data_dir).withColumn("day", utc_date("landed_at"))
+    out = run_folder(spark, "trace-landing")
+    publisher = TracePublisher(spark, out, read_trace_manifest(spark, data_dir), read_routes(spark, data_dir))
+    day_of: dict[str, date | None] = {}
+    for row in files.select("day").distinct().orderBy("day").collect():
+        files.filter(F.col("day").eqNullSafe(F.lit(row.day))).drop("day").write.mode("append").parquet(f"{out}/landed")
+        publisher.start(f"{out}/landed").awaitTermination()
+        for part in publisher.live.read()["folders"]:
+            day_of.setdefault(part.removeprefix("part="), row.day)
+    days = spark.createDataFrame(list(day_of.items()), "part string, readable_after date")
+    return publisher.read_log().join(F.broadcast(days), "part").select("source_file", "element_index", "topic", "key", "value", "readable_after")

@@ -32,3 +32,9 @@ def test_no_text_may_follow_a_reading(spark):
 def test_trace_bodies_end_with_their_array(spark, body, status):
     files = spark.createDataFrame([("f", body)], "source_file string, body string")
     assert parse_bodies(files).first().status == status
+
+
+def test_numbers_beyond_the_range_of_a_double_are_rejected(spark):
+    values = ['{"lat":1e400}', '{"lon":-1e400}', '{"lat":1e300,"lon":null}']
+    rows = decode_values(envelopes(spark, [(v, "H02", 0, i, i) for i, v in enumerate(values)])).orderBy("offset").collect()
+    assert [r.reject_reason for r in rows] == ["bad_type", "bad_type", None]

@@ -13,7 +13,7 @@ Reject reasons, in order of precedence:
     null_value  the record has no value
     not_json    the value is not valid JSON (for example cut off mid-object)
     not_object  valid JSON, but not an object (``[5]``, ``null``, ``"x"``, ``7``)
-    bad_type    an object whose known field has the wrong JSON type
+    bad_type    an object whose known field has the wrong JSON type or a number out of range
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ _PARSE_SCHEMA = (
 )
 
 
+def _finite(field: str) -> Column:
+    """Null or a number within the range of a double: the parser reads ``1e400`` as infinity."""
+    return F.coalesce(F.abs(F.col(f"_r.{field}")) < float("inf"), F.lit(True))
+
+
 def _string_ok(field: str) -> Column:
     t = F.schema_of_variant(F.col(f"_r.{field}"))
     return t.isNull() | t.isin("VOID", "STRING")
@@ -121,7 +126,7 @@ def decode_values(
         .when(~kind.startswith("OBJECT"), F.lit("not_object"))
         .otherwise(F.lit("bad_type"))
     )
-    types_ok = _string_ok("protocol") & _string_map_ok("metaData")
+    types_ok = _string_ok("protocol") & _string_map_ok("metaData") & _finite("lat") & _finite("lon")
     if lenient_speed:
         types_ok = types_ok & _lenient_speed_ok()
     reason = (

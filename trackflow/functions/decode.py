@@ -76,6 +76,19 @@ _PARSE_OPTIONS = {
 }
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether nothing follows the JSON value in a text that ends in a closing brace."""
+    # Trailing text that ends in a brace follows the brace that ends the value, so
+    # only texts with two closing braces can have any. As the first of two array
+    # elements, only a whole value parses, unless the trailing text closes the array
+    # itself. That takes a bracket, which can't close an object.
+    may_trail = text.rlike(r"\}[^}]*\}")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _PARSE_OPTIONS)
+    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')), "end int", _PARSE_OPTIONS)
+    whole = (F.size(pair) == 2) & (~text.contains("]") | member["end"].isNotNull())
+    return F.when(may_trail, F.coalesce(whole, F.lit(False))).otherwise(True)
+
+
 def decode_values(
     envelopes: DataFrame, value_col: str = "value", lenient_speed: bool = False
 ) -> DataFrame:
@@ -102,15 +115,7 @@ def decode_values(
     ends_as_object = F.expr(
         f"endswith(rtrim('{_JSON_SPACE}', CAST({value_col} AS STRING)), '}}')"
     )
-    # Trailing text that ends in a brace follows the brace that ends the value, so
-    # only texts with two closing braces can have any. As the first of two array
-    # elements, only a whole value parses, unless the trailing text closes the array
-    # itself. That takes a bracket, which can't close an object.
-    may_trail = text.rlike(r"\}[^}]*\}")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _PARSE_OPTIONS)
-    member = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')), "end int", _PARSE_OPTIONS)
-    whole = (F.size(pair) == 2) & (~text.contains("]") | member["end"].isNotNull())
-    one_value = F.when(may_trail, F.coalesce(whole, F.lit(False))).otherwise(True)
+    one_value = is_one_value(text)
     strict = F.try_parse_json(text)
     kind = F.schema_of_variant(strict)
     trimmed = F.expr(f"rtrim('{_JSON_SPACE}', ltrim('{_JSON_SPACE}', CAST({value_col} AS STRING)))")

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from helpers import T0, envelopes
 from trackflow.functions.decode import decode_readings
 from trackflow.operators import presence as P
-from trackflow.plans import streams
+from trackflow.plans import steps, streams
 from trackflow.schemas import ARCHIVE_COLUMNS
 from trackflow.streaming.archiver import LogArchiver
-from trackflow.streaming.arrivals import joined_periods, running_totals
+from trackflow.session import STATE_STORE
+from trackflow.streaming.arrivals import ConnectedPeriods, joined_periods, running_totals
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
 from trackflow.streaming.hourly import HourlyDevicesJob
 from trackflow.streaming.source import read_log_stream
@@ -201,3 +206,29 @@ def test_hourly_stream_restart_equals_batch(spark, scratch):
     hours = job.read_hours().select(F.unix_seconds("hour").alias("hour"), "protocol", "devices", "readings").collect()
     want = [(0, "H02", 2, 3), (3600, "H02", 1, 1), (3600, None, 1, 1), (7200, "X9", 1, 1)]
     assert sorted(((r.hour - START, *r[1:]) for r in hours), key=repr) == sorted(want, key=repr)
+
+
+def test_keyed_state_loads_where_the_library_is_not_installed(scratch):
+    code = "import pickle, sys; p = pickle.load(sys.stdin.buffer); print(p.timeout, 'trackflow' in sys.modules)"
+    paths = os.pathsep.join(p for p in sys.path if "pyspark" in p or "py4j" in p)
+    sent = cloudpickle.dumps(ConnectedPeriods(60), pickle.DEFAULT_PROTOCOL)
+    found = subprocess.run([sys.executable, "-c", code], input=sent, capture_output=True, cwd=scratch, env=os.environ | {"PYTHONPATH": paths})
+    assert found.stdout.split() == [b"60", b"False"], found.stderr
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        steps.connected_devices,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_jobs_run_in_a_session_with_the_default_state_store(spark, small_dir, query):
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    try:
+        default = spark.conf.get(STATE_STORE)
+        assert query(spark, small_dir).count() > 0
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, before)

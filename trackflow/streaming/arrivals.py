@@ -12,9 +12,11 @@ State is dropped once no record that is still allowed can change it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
@@ -27,6 +29,10 @@ TOTAL_CHANGES = "protocol string, batch_time long, total long"
 PERIODS = "periods array<struct<start: bigint, last: bigint, topic: string, partition: int, offset: bigint, protocol: string>>"
 TOTALS = "batches array<struct<batch_time: bigint, n: bigint>>, before bigint, total bigint"
 
+# Spark prepares a stateful step in a process that does not see files added with addPyFile,
+# so the processors travel with their code instead of an import of this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def joined_periods(periods: list[tuple], timeout: int) -> list[tuple]:
     """Join periods (start, last, position and protocol at the start) that are at most ``timeout`` apart."""

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackflow.defaults import TOTALS_TTL_S
 from trackflow.functions.columns import uuid_from
 from trackflow.functions.decode import decode_readings
-from trackflow.session import path_exists
+from trackflow.session import keyed_state, path_exists
 from trackflow.streaming.archiver import LogArchiver
 from trackflow.streaming.arrivals import ARRIVAL_CHANGES, TOTAL_CHANGES, arrival_changes, total_changes
 
@@ -69,7 +69,8 @@ class ConnectedDevicesJob:
                 self.totals_sink(totals_rows(written, self.ttl_s), batch_id)
 
         writer = changes.writeStream.foreachBatch(write).trigger(**(trigger or {"availableNow": True}))
-        return writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}").start()
+        with keyed_state(self.spark):
+            return writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}").start()
 
     def start_totals(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Count newly connected devices; by default until everything that is there now is consumed."""

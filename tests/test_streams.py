@@ -223,6 +223,7 @@ def test_keyed_state_loads_where_the_library_is_not_installed(scratch):
         streams.connected_devices_event_time_stream,
         streams.connected_devices_stream,
         streams.consumed_offset_ledger,
+        streams.device_arrivals_stream,
     ],
     ids=lambda query: query.__name__,
 )

@@ -224,6 +224,7 @@ def test_keyed_state_loads_where_the_library_is_not_installed(scratch):
         streams.connected_devices_stream,
         streams.consumed_offset_ledger,
         streams.device_arrivals_stream,
+        streams.live_totals,
     ],
     ids=lambda query: query.__name__,
 )

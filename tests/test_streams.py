@@ -225,6 +225,7 @@ def test_keyed_state_loads_where_the_library_is_not_installed(scratch):
         streams.consumed_offset_ledger,
         streams.device_arrivals_stream,
         streams.live_totals,
+        streams.live_totals_during_run,
     ],
     ids=lambda query: query.__name__,
 )

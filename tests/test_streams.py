@@ -226,6 +226,7 @@ def test_keyed_state_loads_where_the_library_is_not_installed(scratch):
         streams.device_arrivals_stream,
         streams.live_totals,
         streams.live_totals_during_run,
+        steps.totals_append,
     ],
     ids=lambda query: query.__name__,
 )

@@ -142,6 +142,31 @@ def test_collocations_of_odd_rows(spark):
     assert phrases.collocations(documents(spark, [])).collect() == []
 
 
+def test_collocations_read_the_texts_three_times_for_any_number_of_phrases(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "MOST_BYTES", 60)
+    monkeypatch.setattr(phrases, "MOST_HASHES", 60)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, " ".join(f"w{i % 40}x{j}" for j in range(6)), "en") for i in range(200)]
+    docs = documents(spark, rows)
+    assert phrases.collocations(docs.mapInArrow(counted, docs.schema), least=4).count() == 160
+    assert read.value == 3 * len(rows)
+
+
+def test_words_with_equal_simple_hashes_are_counted_apart(spark):
+    """Made-up words of a and b whose polynomial hashes are equal for every base."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(i, f"x {one if i % 3 else other}", "en") for i in range(30)]
+    got = sorted(tuple(r) for r in phrases.collocations(documents(spark, rows), least=4).collect())
+    assert got == plain_collocations(rows, 4, 2000)
+
+
 # Merkle manifest
 
 

@@ -1,30 +1,25 @@
 """Phrases whose words occur together more often than alone (collocations), per language.
 
-A phrase can only be frequent if every shorter phrase in it is. So the candidates are
-found from short to long, and counted once at the end:
-
-1. All pairs of neighbouring words are counted by hash. A total is never below the true
-   count, so pairs with a low one are out. Triples made of two remaining pairs are counted
-   the same way.
-2. The words behind the remaining hashes are read from the texts.
-3. The candidates become double-array tries of bounded size: from state s, byte c leads
-   to state base[s] + c if check[base[s] + c] is s. Each trie is sent to all tasks. There,
-   every word of a batch of texts is the start of a walk, and numpy moves all walks on
-   by one byte at a time. The states where a word ends are counted; the counts of all
-   tasks are added up.
-
-The corpus is read once for each trie. Their number grows with that of the candidates.
+The corpus is read three times, however many phrases there are:
+
+1. Every word is counted. From here on a 64-bit hash stands for a word of a language. If
+   two words share one, all words get other hashes, so every later count is exact.
+2. All pairs of neighbouring words are counted.
+3. A phrase can only be frequent if every shorter phrase in it is. So triples are counted
+   where both pairs may be frequent, which a bit table of the frequent pairs tells.
+
+Parts, scores and words of the frequent phrases then come from joins of these tables.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.llm.tables import read_table
@@ -32,7 +27,6 @@ from trackflow.llm.words import UNSPACED, Words, mix, small_batches, split_words
 from trackflow.operators.topk import top_k_per_group
 from trackflow.session import written_table
 
-LONGEST = 3
 LEAST_COUNT = 10
 #: A phrase is left out if this share of its occurrences, in percent, lies inside one longer candidate.
 COVERED = 50
@@ -42,12 +36,10 @@ ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 LETTERS = UNSPACED & ~ENDS
 
 BATCH_BYTES = 1 << 20
-#: Hashes of phrases sent to the tasks at once: 32 MB.
+#: Largest size of the bit table of frequent pairs. Beyond it, more rare triples are counted as well.
+MOST_BYTES = 1 << 26
+#: Places for hashes in one block of the bit table. A task fills a block at a time.
 MOST_HASHES = 1 << 22
-#: Bytes of the phrases in one trie. Its two arrays take about ten times as much.
-MOST_BYTES = 1 << 24
-SPACE, BREAK = 0x20, 0x0A
-TRIES = 40
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -64,283 +56,124 @@ def _joined(words: Words) -> np.ndarray:
     return joined
 
 
-def _pair_hashes(langs: list[str], words: Words) -> np.ndarray:
-    """A hash of every word with the next one and the text's language; 0 where none follows."""
-    hashes, joined = words.hashes(), _joined(words)
-    salt = np.repeat(np.array([xxhash.xxh64_intdigest(lang.encode()) for lang in langs], np.uint64), np.diff(words.first))
-    pairs = np.zeros(len(hashes), np.uint64)
-    pairs[:-1] = mix(mix(hashes[:-1] + salt[:-1]) + hashes[1:])
-    return np.where(joined, pairs, np.uint64(0)).view(np.int64)
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds texts of one language."""
+    for batch in batches:
+        langs = batch.column("lang").dictionary_encode().indices.to_numpy()
+        order = np.argsort(langs, kind="stable")
+        batch = batch.take(pa.array(order))
+        cuts = [0, *(np.flatnonzero(np.diff(langs[order])) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
-def _frequent(texts: DataFrame, reader, least: int) -> DataFrame:
-    """Hashes that occur ``least`` times or more over all texts.
+def _split(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts of one language at a time.
 
-    Every task calls ``reader`` once for a function of languages and words that returns
-    a hash for each word, or 0. Column ``mark`` is the smallest
-    mark of the texts that hold the hash, so that it can be found again in few texts.
+    Gives the language, its different words and their hashes, and for each word in the
+    texts its place among these and whether the next one follows in the same piece.
     """
+    for batch in small_batches(_by_language(batches), "text", BATCH_BYTES):
+        words = split_words(batch.column("text"), LETTERS)
+        if not len(words.starts):
+            continue
+        lang = batch.column("lang")[0].as_py()
+        offsets = np.concatenate(([0], np.cumsum(words.ends - words.starts)))
+        letters = words.data[LETTERS[words.data]]
+        spelled = pa.Array.from_buffers(pa.large_binary(), len(words.starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        salt = xxhash.xxh64_intdigest(lang.encode(), seed)
+        hashes = np.array([xxhash.xxh64_intdigest(word, salt) for word in spelled.dictionary.to_pylist()], np.uint64)
+        yield lang, spelled.dictionary, hashes.view(np.int64), spelled.indices.to_numpy().astype(np.int64), _joined(words)
+
+
+def _word_counts(texts: DataFrame, seed: int) -> DataFrame:
+    """Every word of every language: hash, lang, word and n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = reader()
-        for langs, words, marks in _split(batches):
-            hashes = read(langs, words)
-            present = np.flatnonzero(hashes)
-            found, first, n = np.unique(hashes[present], return_index=True, return_counts=True)
-            mark = np.repeat(marks, np.diff(words.first))[present[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(mark)], ["hash", "n", "mark"])
-
-    counted = texts.mapInArrow(count, "hash long, n long, mark int")
-    return counted.groupBy("hash").agg(F.sum("n").alias("n"), F.min("mark").alias("mark")).filter(F.col("n") >= least).select("hash", "mark")
-
-
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], Words, np.ndarray]]:
-    """Languages, words and marks of some texts at a time, in order of their marks. Equal texts have equal marks."""
-    for batch in small_batches(batches, "text", BATCH_BYTES):
-        marks = np.array([xxhash.xxh32_intdigest(t.as_buffer()) & 0xFFFF for t in batch.column("text").cast(pa.binary())], np.int32)
-        order = np.argsort(marks)
-        batch = batch.take(pa.array(order))
-        yield batch.column("lang").to_pylist(), split_words(batch.column("text"), LETTERS), marks[order]
-
-
-def _triple_hashes(pairs: np.ndarray) -> np.ndarray:
-    """A hash of each pair with the next one; 0 where either is missing."""
-    triples = np.zeros(len(pairs), np.uint64)
-    triples[:-1] = mix(mix(pairs[:-1].view(np.uint64)) + pairs[1:].view(np.uint64))
-    triples[:-1][(pairs[:-1] == 0) | (pairs[1:] == 0)] = 0
-    return triples.view(np.int64)
-
-
-class HashTable:
-    """A set of hashes in which most absent ones are told apart by a few of their bits."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.sorted = np.sort(hashes)
-        self.mask = (1 << max(16, 4 + len(hashes).bit_length())) - 1
-        self.bits = np.zeros(self.mask + 1, bool)
-        self.bits[hashes & self.mask] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``hashes`` are in the set, by position, and where they stand in it."""
-        likely = np.flatnonzero(self.bits[hashes & self.mask])
-        at = np.minimum(np.searchsorted(self.sorted, hashes[likely]), len(self.sorted) - 1)
-        sure = self.sorted[at] == hashes[likely]
-        return likely[sure], at[sure]
-
-
-def _marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """One hash of a hash and a mark; 0 stays."""
-    return np.where(hashes == 0, 0, hashes ^ marks.astype(np.int64) * 0x1E3779B97F4A7C15)
-
-
-def _in_parts(hashes: DataFrame) -> Iterator[tuple[int, int, object]]:
-    """Send a table of hashes to the tasks, ``MOST_HASHES`` at a time: part, number of parts, and the hashes with their marks."""
-    parts = math.ceil(hashes.count() / MOST_HASHES)
-    for part in range(parts):
-        chosen = hashes.filter(F.pmod("hash", F.lit(parts)) == part).toArrow()
-        if chosen.num_rows:
-            sent = hashes.sparkSession.sparkContext.broadcast((chosen.column("hash").to_numpy(), chosen.column("mark").to_numpy()))
-            yield part, parts, sent
-            sent.unpersist()
-
-
-def candidates(texts: DataFrame, least: int) -> DataFrame:
-    """Every phrase of up to three words that may be frequent: lang and phrase, the single words included."""
-    pairs = written_table(_frequent(texts, lambda: _pair_hashes, least), "phrase-pairs")
-    hashes = pairs
-    for part, parts, sent in _in_parts(pairs):
-
-        def triples(part=part, parts=parts, sent=sent):
-            table = HashTable(sent.value[0])
-
-            def read(langs, words):
-                """Triples whose first pair is in this part, unless their second pair is known to be rare."""
-                pairs = _pair_hashes(langs, words)
-                frequent = np.zeros(len(pairs), bool)
-                frequent[table.find(pairs)[0]] = True
-                both = np.zeros(len(pairs), bool)
-                both[:-1] = frequent[:-1] & (frequent | (np.mod(pairs, parts) != part))[1:]
-                return np.where(both, _triple_hashes(pairs), 0)
-
-            return read
-
-        hashes = hashes.union(written_table(_frequent(texts, triples, least), "phrase-triples"))
-    found = texts.select("lang", F.lit("").alias("phrase")).limit(0)
-    for _, _, sent in _in_parts(hashes.dropDuplicates(["hash"])):
-        found = found.union(written_table(_spelled(texts, sent).distinct(), "phrase-candidates"))
-    words = found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    return found.union(words)
-
-
-def _spelled(texts: DataFrame, known) -> DataFrame:
-    """The language and words of the phrases in ``known``, read from the texts that have a phrase's mark."""
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = HashTable(_marked(*known.value))
-        new = np.ones(len(table.sorted), bool)
-        for langs, words, marks in _split(batches):
-            pairs = _pair_hashes(langs, words)
-            stream, begin = _stream(words)
-            owner = np.repeat(np.arange(len(langs)), np.diff(words.first))
-            for size, hashes in ((2, pairs), (3, _triple_hashes(pairs))):
-                found, at = table.find(_marked(hashes, marks[owner]))
-                once = np.unique(at, return_index=True)[1]
-                once = once[new[at[once]]]
-                first = found[once]
-                new[at[once]] = False
-                last = first + size - 1
-                length = begin[last] + words.ends[last] - words.starts[last] - begin[first]
-                offsets = np.concatenate(([0], np.cumsum(length)))
-                spelled = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(stream[_ragged(begin[first], length)])])
-                yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()).take(pa.array(owner[first])), spelled.cast(pa.string())], ["lang", "phrase"])
-
-    return texts.mapInArrow(spell, "lang string, phrase string")
-
-
-def _ragged(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The numbers begin[i] to begin[i] + count[i] - 1 for every i, in a row."""
-    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-
-
-class DoubleArray:
-    """A trie over bytes in two arrays. States 0 to ``roots`` - 1 are its starting points."""
-
-    def __init__(self, roots: int):
-        self.base = np.zeros(roots + 512, np.int32)
-        self.check = np.full(roots + 512, -1, np.int32)
-        self.taken = np.arange(roots + 512) < roots
-        self.filled = roots
-        self.random = np.random.default_rng(7)
-
-    def _grow(self, size: int) -> None:
-        more = size - len(self.base)
-        if more > 0:
-            self.base = np.concatenate((self.base, np.zeros(more, np.int32)))
-            self.check = np.concatenate((self.check, np.full(more, -1, np.int32)))
-            self.taken = np.concatenate((self.taken, np.zeros(more, bool)))
-
-    def add_children(self, parents: np.ndarray, bytes_: np.ndarray) -> np.ndarray:
-        """Add a child for each (parent, byte); equal parents stand together. Returns the new states."""
-        begin = np.flatnonzero(np.concatenate(([True], parents[1:] != parents[:-1])))
-        count = np.diff(np.append(begin, len(parents)))
-        base = np.zeros(len(begin), np.int64)
-        self.filled += len(parents)
-        self._grow(2 * self.filled + 512)
-        owner = np.full(len(self.base), -1, np.int32)
-        todo = np.argsort(count, kind="stable")  # where two guesses meet, the larger family wins
-        for _ in range(TRIES):
-            if not len(todo):
-                break
-            guess = self.random.integers(0, len(self.base) - 256, len(todo))
-            family = np.repeat(np.arange(len(todo)), count[todo])
-            slots = guess[family] + bytes_[_ragged(begin[todo], count[todo])]
-            owner[slots] = family
-            clash = np.zeros(len(todo), bool)
-            clash[family[self.taken[slots] | (owner[slots] != family)]] = True
-            base[todo[~clash]] = guess[~clash]
-            self.taken[slots[~clash[family]]] = True
-            todo = todo[clash]
-        if len(todo):  # families that found no room get new room
-            base[todo] = len(self.base) + 256 * np.arange(len(todo))
-            self._grow(len(self.base) + 256 * (len(todo) + 1))
-        children = np.repeat(base, count) + bytes_
-        self.taken[children] = True
-        self.base[parents[begin]] = base
-        self.check[children] = parents
-        return children
-
-
-def build_trie(roots: np.ndarray, phrases: pa.Array, n_roots: int) -> tuple[DoubleArray, np.ndarray]:
-    """A trie of ``phrases``, each followed by a space, below their roots; also the last state of each phrase.
-
-    The rows are sorted by root and phrase (by bytes) and have no repeats.
-    """
-    phrases = phrases.cast(pa.large_binary())
-    offsets = np.frombuffer(phrases.buffers()[1], np.int64)[phrases.offset : phrases.offset + len(phrases) + 1]
-    data = np.append(np.frombuffer(phrases.buffers()[2], np.uint8), np.uint8(0))
-    sizes = np.diff(offsets)
-    trie = DoubleArray(n_roots)
-    state = roots.astype(np.int64)
-    depth, alive = 0, np.arange(len(phrases))
-    while len(alive):
-        byte = np.where(sizes[alive] == depth, SPACE, data[offsets[alive] + np.minimum(depth, sizes[alive])]).astype(np.int64)
-        parent = state[alive]
-        new = np.concatenate(([True], (parent[1:] != parent[:-1]) | (byte[1:] != byte[:-1])))
-        state[alive] = trie.add_children(parent[new], byte[new])[np.cumsum(new) - 1]
-        alive = alive[sizes[alive] > depth]
-        depth += 1
-    return trie, state
-
-
-def _stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words' bytes, each followed by a space and pieces by a break; also where each word begins."""
-    size = words.ends - words.starts + 1 + ~_joined(words)
-    begin = np.cumsum(size) - size
-    stream = words.data[np.minimum(_ragged(words.starts, size), max(len(words.data) - 1, 0))] if len(size) else np.zeros(0, np.uint8)
-    ends = begin + words.ends - words.starts
-    stream[begin + size - 1] = BREAK
-    stream[ends] = SPACE
-    return np.append(stream, np.uint8(BREAK)), begin
-
-
-def walk(base: np.ndarray, check: np.ndarray, stream: np.ndarray, at: np.ndarray, state: np.ndarray) -> np.ndarray:
-    """Move all walks through the trie at once; returns every state in which one of them ended a word."""
-    reached = [np.zeros(0, np.int64)]
-    while len(at):
-        byte = stream[at]
-        target = base[state] + byte
-        alive = check[target] == state
-        at, state, byte = at[alive] + 1, target[alive], byte[alive]
-        reached.append(state[byte == SPACE])
-    return np.concatenate(reached)
-
-
-def phrase_counts(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Exact number of occurrences of each phrase in its language, overlaps included: lang, phrase, f and n.
-
-    ``n`` is the number of words in the language. ``phrases`` holds the first words of
-    all its phrases as phrases of their own.
-    """
-    spark = texts.sparkSession
-    total = phrases.agg(F.sum(F.octet_length("phrase") + 1)).first()[0] or 0
-    parts = max(1, math.ceil(total / MOST_BYTES))
-    # Phrases with the same first word stay together, so that the trie holds their beginnings too.
-    part = F.pmod(F.xxhash64("lang", F.substring_index("phrase", " ", 1)), F.lit(parts)).cast("int")
-    listed = written_table(phrases.withColumn("part", part).withColumn("id", F.monotonically_increasing_id()), "phrase-list")
-    counts = None
-    for p in range(parts):
-        chosen = listed.filter(F.col("part") == p).select("lang", "phrase", "id").toArrow()
-        chosen = chosen.set_column(1, "phrase", chosen.column("phrase").cast(pa.binary())).sort_by([("lang", "ascending"), ("phrase", "ascending")])
-        langs, roots = np.unique(np.array(chosen.column("lang").to_pylist(), dtype=object), return_inverse=True) if chosen.num_rows else ([], np.zeros(0, np.int64))
-        order = np.argsort(roots, kind="stable")
-        chosen = chosen.take(pa.array(order))
-        trie, last = build_trie(roots[order], chosen.column("phrase").combine_chunks(), len(langs))
-        sent = spark.sparkContext.broadcast((trie.base, trie.check, last, chosen.column("id").to_numpy(), {lang: i for i, lang in enumerate(langs)}))
-        part_counts = written_table(_counted(texts, sent).groupBy("id").agg(F.sum("f").alias("f")), "phrase-counts")
-        sent.unpersist()
-        counts = part_counts if counts is None else counts.union(part_counts)
-    words = texts.mapInArrow(_count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
-    return listed.join(counts, "id").join(written_table(words, "phrase-words"), "lang").select("lang", "phrase", "f", "n")
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text", BATCH_BYTES):
-        n = np.diff(split_words(batch.column("text"), LETTERS).first)
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(n.astype(np.int64))], ["lang", "n"])
-
-
-def _counted(texts: DataFrame, sent) -> DataFrame:
+        for lang, words, hashes, at, _ in _split(batches, seed):
+            columns = [pa.array(hashes), pa.array([lang] * len(words), pa.string()), words.cast(pa.binary()).cast(pa.string()), pa.array(np.bincount(at))]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "word", "n"])
+
+    counted = texts.mapInArrow(count, "hash long, lang string, word string, n long")
+    return counted.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n"))
+
+
+def vocabulary(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The words of all languages with their counts, and a seed for which all their hashes differ."""
+    for seed in numbers():
+        words = written_table(_word_counts(texts, seed), "phrase-words")
+        if words.groupBy("hash").count().filter("count > 1").isEmpty():
+            return words, seed
+
+
+def _pair_counts(texts: DataFrame, seed: int) -> DataFrame:
+    """All pairs of neighbouring words, as hashes a and b, with their count n."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, hashes, at, joined in _split(batches, seed):
+            first = np.flatnonzero(joined)
+            pairs, n = np.unique(at[first] * len(hashes) + at[first + 1], return_counts=True)
+            a, b = np.divmod(pairs, len(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[a]), pa.array(hashes[b]), pa.array(n)], ["a", "b", "n"])
+
+    return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def _places(a: np.ndarray, b: np.ndarray, size: int, per_block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs stand in a bit table of ``size`` places: the block and the place in it."""
+    place = mix(mix(a.view(np.uint64)) + b.view(np.uint64)) % np.uint64(size)
+    return np.divmod(place.astype(np.int64), per_block)
+
+
+def pair_table(pairs: DataFrame, per_block: int) -> tuple[np.ndarray, int]:
+    """A bit table in which the place of every pair is set, one row per block, and its number of places."""
+    size = max(8, min(16 * pairs.count(), 8 * MOST_BYTES))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, at = _places(batch.column("a").to_numpy(), batch.column("b").to_numpy(), size, per_block)
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(at)], ["block", "at"])
+
+    def fill(places):
+        bits = np.zeros(per_block, bool)
+        bits[places.column("at").to_numpy()] = True
+        return pa.table({"block": places.column("block").slice(0, 1), "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    table = np.zeros((-(-size // per_block), -(-per_block // 8)), np.uint8)
+    for row in pairs.select("a", "b").mapInArrow(place, "block long, at long").groupBy("block").applyInArrow(fill, "block long, bits binary").toLocalIterator():
+        table[row.block] = np.frombuffer(row.bits, np.uint8)
+    return table, size
+
+
+def _triple_counts(texts: DataFrame, seed: int, pairs: DataFrame) -> DataFrame:
+    """Triples of words a, b and c with their count n: all those of which both pairs are in ``pairs``, and a few others."""
+    per_block = MOST_HASHES
+    table, size = pair_table(pairs, per_block)
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, check, last, ids, roots = sent.value
-        total = np.zeros(len(base), np.int32)
-        for langs, words, _ in _split(batches):
-            stream, begin = _stream(words)
-            root = np.repeat(np.array([roots.get(lang, -1) for lang in langs], np.int64), np.diff(words.first))
-            np.add.at(total, walk(base, check, stream, begin[root >= 0], root[root >= 0]), np.int32(1))
-        seen = np.flatnonzero(total[last])
-        yield pa.RecordBatch.from_arrays([pa.array(ids[seen]), pa.array(total[last[seen]].astype(np.int64))], ["id", "f"])
+        table = sent.value
+        for _, _, hashes, at, joined in _split(batches, seed):
+            first = np.flatnonzero(joined)
+            block, place = _places(hashes[at[first]], hashes[at[first + 1]], size, per_block)
+            likely = np.zeros(len(at) + 1, bool)
+            likely[first] = table[block, place >> 3] >> (place & 7) & 1
+            first = np.flatnonzero(likely[:-1] & likely[1:])
+            # Numbers for the pairs keep the triples' numbers within 64 bits.
+            begins, number = np.unique(at[first] * len(hashes) + at[first + 1], return_inverse=True)
+            triples, n = np.unique(number * len(hashes) + at[first + 2], return_counts=True)
+            begin, c = np.divmod(triples, len(hashes))
+            a, b = np.divmod(begins[begin], len(hashes))
+            yield pa.RecordBatch.from_arrays([*(pa.array(hashes[w]) for w in (a, b, c)), pa.array(n)], ["a", "b", "c", "n"])
+
+    return texts.mapInArrow(count, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+
 
-    return texts.mapInArrow(count, "id long, f long")
+def _cut(k: int, left: str, right: str) -> Column:
+    """The score of a phrase of count n that is cut after ``k`` words, with the counts of both parts."""
+    score = F.expr(f"CAST(1000000 AS DECIMAL(7, 0)) * CAST(CAST(n AS DECIMAL(15, 0)) * n AS DECIMAL(30, 0)) div (CAST({left} AS DECIMAL(19, 0)) * CAST({right} AS DECIMAL(19, 0)))")
+    return F.struct(score.cast("long").alias("score"), F.lit(k).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) -> DataFrame:
@@ -356,25 +189,32 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = LEAST_COUNT) ->
     counts, repeated ones too. Other columns play no part. An empty table gives no rows.
     """
     texts = _texts(docs)
-    counts = written_table(phrase_counts(texts, written_table(candidates(texts, least), "phrase-candidates")), "phrase-totals")
-    size = F.size(F.split("phrase", " "))
-    found = counts.filter((F.col("f") >= least) & (size > 1)).select("lang", "phrase", F.col("f").alias("a"), "n", size.alias("size"))
-
-    part = lambda first, last: F.array_join(F.slice(F.split("phrase", " "), first, last), " ")
-    shorter = found.filter(F.col("size") == LONGEST).select("lang", "a", F.explode(F.array(part(F.lit(1), F.lit(2)), part(F.lit(2), F.lit(2)))).alias("phrase"))
-    covered = shorter.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    kept = found.join(covered, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < COVERED * F.col("a"), F.lit(True))).drop("longer")
-
-    cuts = kept.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    cuts = cuts.withColumn("left", part(F.lit(1), F.col("k"))).withColumn("right", part(F.col("k") + 1, F.col("size")))
-    part_count = lambda side, name: counts.select("lang", F.col("phrase").alias(side), F.col("f").alias(name))
-    scored = cuts.join(part_count("left", "l"), ["lang", "left"]).join(part_count("right", "r"), ["lang", "right"])
-    score = F.expr("CAST(1000000 AS DECIMAL(7, 0)) * CAST(CAST(a AS DECIMAL(15, 0)) * a AS DECIMAL(30, 0)) div (CAST(l AS DECIMAL(19, 0)) * CAST(r AS DECIMAL(19, 0)))")
-    weakest = F.min(F.struct(score.cast("long").alias("score"), "k", "l", "r")).alias("cut")
-    best = scored.groupBy("lang", "phrase", "a", "n").agg(weakest).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
-    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    ranked = top_k_per_group(best, ["lang"], order, top, F.xxhash64("phrase"))
-    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    words, seed = vocabulary(texts)
+    pairs = written_table(_pair_counts(texts, seed).filter(F.col("n") >= least), "phrase-pairs")
+    triples = written_table(_triple_counts(texts, seed, pairs).filter(F.col("n") >= least), "phrase-triples")
+
+    def with_word(phrases: DataFrame, at: str) -> DataFrame:
+        """Add the word behind the hash in column ``at``, and its count."""
+        known = words.filter(F.col("n") >= least)
+        return phrases.join(known.select(F.col("hash").alias(at), F.col("word").alias(f"{at}_word"), F.col("n").alias(f"{at}_n"), F.col("lang").alias(f"{at}_lang")), at)
+
+    def with_pair(phrases: DataFrame, a: str, b: str) -> DataFrame:
+        return phrases.join(pairs.select(F.col("a").alias(a), F.col("b").alias(b), F.col("n").alias(f"{a}{b}_n")), [a, b])
+
+    inside = triples.select(F.explode(F.array(F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("c").alias("b"), "n"))).alias("part"))
+    covered = inside.groupBy(F.col("part.a").alias("a"), F.col("part.b").alias("b")).agg(F.max("part.n").alias("longer"))
+    kept = pairs.join(covered, ["a", "b"], "left").filter(F.coalesce(100 * F.col("longer") < COVERED * F.col("n"), F.lit(True)))
+
+    phrase = lambda *at: F.concat_ws(" ", *(f"{w}_word" for w in at)).alias("phrase")
+    of_two = with_word(with_word(kept, "a"), "b").select(F.col("a_lang").alias("lang"), phrase("a", "b"), F.col("n").alias("a"), _cut(1, "a_n", "b_n").alias("cut"))
+    of_three = with_word(with_word(with_word(with_pair(with_pair(triples, "a", "b"), "b", "c"), "a"), "b"), "c")
+    weakest = F.array_min(F.array(_cut(1, "a_n", "bc_n"), _cut(2, "ab_n", "c_n")))
+    of_three = of_three.select(F.col("a_lang").alias("lang"), phrase("a", "b", "c"), F.col("n").alias("a"), weakest.alias("cut"))
+
+    scored = of_two.union(of_three).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    ranked = top_k_per_group(scored, ["lang"], [F.col("score").desc(), F.col("a").desc(), F.col("phrase")], top, F.xxhash64("phrase"))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from trackflow.operators import presence as P
 from trackflow.plans import steps, streams
 from trackflow.schemas import ARCHIVE_COLUMNS
 from trackflow.streaming.archiver import LogArchiver
-from trackflow.session import STATE_STORE
+from trackflow.session import SHUFFLE_PARTITIONS, STATE_STORE
 from trackflow.streaming.arrivals import ConnectedPeriods, joined_periods, running_totals
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
 from trackflow.streaming.hourly import HourlyDevicesJob
@@ -239,3 +239,16 @@ def test_jobs_run_in_a_session_with_the_default_state_store(spark, small_dir, qu
         assert spark.conf.get(STATE_STORE) == default
     finally:
         spark.conf.set(STATE_STORE, before)
+
+
+def test_a_replay_does_not_spread_its_state_over_empty_partitions(spark, small_dir):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, "40")
+    try:
+        job = streams.replay_job(spark, "replay-partitions")
+        job.start_arrivals(streams.log_stream(spark, small_dir)).awaitTermination()
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "40"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    state = f"{job.out}/checkpoints/arrivals/state/0".removeprefix("file:")
+    assert len([p for p in os.listdir(state) if p.isdigit()]) == max(16, 2 * spark.sparkContext.defaultParallelism)

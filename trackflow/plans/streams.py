@@ -18,7 +18,7 @@ from trackflow.functions.columns import utc_date
 from trackflow.operators.lineage import exact_rows
 from trackflow.plans.presence import CONNECTED_DEVICES_SQL, DEVICE_ARRIVALS_SQL
 from trackflow.schemas import ARCHIVE_COLUMNS, ENVELOPE
-from trackflow.session import is_directory, run_folder, table_path, written_table
+from trackflow.session import is_directory, replay_partitions, run_folder, table_path, written_table
 from trackflow.sources.tables import read_message_log, read_routes, read_trace_files, read_trace_manifest
 from trackflow.streaming.archiver import TRIGGERS_PER_RUN, LogArchiver
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
@@ -41,9 +41,14 @@ def log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log_stream(spark, path=data_dir, file_glob="message_log.parquet")
 
 
+def replay_job(spark: SparkSession, name: str, lateness_s: int = DAY_S) -> ConnectedDevicesJob:
+    """A connected-devices job in a fresh folder, for a log that ends."""
+    return ConnectedDevicesJob(spark, run_folder(spark, name), lateness_s, state_partitions=replay_partitions(spark))
+
+
 def run_connected_devices(spark: SparkSession, data_dir: str, lateness_s: int = DAY_S) -> ConnectedDevicesJob:
     """Run the connected-devices stream job over the whole message log of ``data_dir``."""
-    job = ConnectedDevicesJob(spark, run_folder(spark, "connected-devices-stream"), lateness_s)
+    job = replay_job(spark, "connected-devices-stream", lateness_s)
     job.run_to_end(log_stream(spark, data_dir))
     return job
 
@@ -72,7 +77,7 @@ def connected_devices_event_time_stream(spark: SparkSession, data_dir: str, late
 
 def device_arrivals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device arrival, written in the trigger that sees it."""
-    job = ConnectedDevicesJob(spark, run_folder(spark, "device-arrivals-stream"), DAY_S)
+    job = replay_job(spark, "device-arrivals-stream")
     job.start_arrivals(log_stream(spark, data_dir)).awaitTermination()
     return job.read_arrivals()
 
@@ -106,7 +111,7 @@ def land(rows: DataFrame, folder: str) -> None:
 
 def consumed_offset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in four deliveries, with a restart after each; returns what every trigger consumed."""
-    job = ConnectedDevicesJob(spark, run_folder(spark, "offset-ledger"), DAY_S)
+    job = replay_job(spark, "offset-ledger")
     landed = f"{job.out}/landed"
     parts = deliveries(read_message_log(spark, data_dir), 4)
     for part in range(4):
@@ -140,7 +145,7 @@ def live_totals_during_run(spark: SparkSession, data_dir: str) -> DataFrame:
     ``readable_after`` is the day after whose delivery a total could first be read.
     """
     log = read_message_log(spark, data_dir).withColumn("day", utc_date("timestamp"))
-    job = ConnectedDevicesJob(spark, run_folder(spark, "live-totals"), DAY_S)
+    job = replay_job(spark, "live-totals")
     landed = f"{job.out}/landed"
     land(log.limit(0), landed)
     query = job.start_totals(read_log_stream(spark, path=landed), trigger={"processingTime": "0 seconds"})

@@ -46,17 +46,25 @@ class ConnectedDevicesJob:
     ``lateness_s`` is the largest delay of a record that still counts: devices and totals
     keep what they need to correct themselves for as long. ``totals_sink`` also receives
     each trigger's totals rows and its number, for example to insert them into a database
-    table with a time to live.
+    table with a time to live. ``state_partitions`` counts from the first start of a stream,
+    by default it is the session's number of shuffle partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, lateness_s: int = 24 * 3600, ttl_s: int = TOTALS_TTL_S, totals_sink: Callable[[DataFrame, int], None] | None = None
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        lateness_s: int = 24 * 3600,
+        ttl_s: int = TOTALS_TTL_S,
+        totals_sink: Callable[[DataFrame, int], None] | None = None,
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.lateness_s = lateness_s
         self.ttl_s = ttl_s
         self.totals_sink = totals_sink
+        self.state_partitions = state_partitions
         self.archiver = LogArchiver(spark, f"{self.out}/log")
 
     # Writing ---------------------------------------------------------------
@@ -69,7 +77,7 @@ class ConnectedDevicesJob:
                 self.totals_sink(totals_rows(written, self.ttl_s), batch_id)
 
         writer = changes.writeStream.foreachBatch(write).trigger(**(trigger or {"availableNow": True}))
-        with keyed_state(self.spark):
+        with keyed_state(self.spark, self.state_partitions):
             return writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}").start()
 
     def start_totals(self, stream: DataFrame, trigger: dict | None = None) -> StreamingQuery:

@@ -8,9 +8,11 @@ import random
 import subprocess
 import sys
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from helpers import T0, envelopes
@@ -19,8 +21,8 @@ from trackflow.operators import presence as P
 from trackflow.plans import steps, streams
 from trackflow.schemas import ARCHIVE_COLUMNS
 from trackflow.streaming.archiver import LogArchiver
-from trackflow.session import SHUFFLE_PARTITIONS, STATE_STORE
-from trackflow.streaming.arrivals import ConnectedPeriods, joined_periods, running_totals
+from trackflow.session import PREALLOCATE, SHUFFLE_PARTITIONS, STATE_STORE, keyed_state
+from trackflow.streaming.arrivals import ROWS_AT_ONCE, ConnectedPeriods, joined_periods, running_totals
 from trackflow.streaming.connected_devices import ConnectedDevicesJob
 from trackflow.streaming.hourly import HourlyDevicesJob
 from trackflow.streaming.source import read_log_stream
@@ -99,6 +101,17 @@ def test_periods_and_totals():
     assert running_totals({5: 1, 15: 2, 40: 1}, 0, 7, 10) == {5: 8, 15: 10, 40: 1}
 
 
+def test_a_device_with_more_readings_than_are_taken_at_once():
+    # Made-up readings every 5 s in two periods, in any order; the second period begins after a gap.
+    times = [5 * i + (7200 if i >= ROWS_AT_ONCE else 0) for i in range(2 * ROWS_AT_ONCE + 1)]
+    rows = [Row(at=None, batch_time=t, id=1, protocol="H02", topic="H02", partition=0, offset=i) for i, t in enumerate(times)]
+    random.Random(1).shuffle(rows)
+    step = ConnectedPeriods(3600)
+    step.handle, step.state = Mock(), Mock(**{"get.return_value": None})
+    changes = sorted((r.batch_time, r.change, r.id, r.offset) for r in step.handleInputRows((1,), iter(rows), None))
+    assert changes == [(0, 1, 1, 0), (times[ROWS_AT_ONCE], 1, 1, ROWS_AT_ONCE)]
+
+
 # The archive
 
 
@@ -241,6 +254,13 @@ def test_jobs_run_in_a_session_with_the_default_state_store(spark, small_dir, qu
         spark.conf.set(STATE_STORE, before)
 
 
+def test_keyed_state_sets_no_disk_aside(spark):
+    before = spark.conf.get(PREALLOCATE, None)
+    with keyed_state(spark):
+        assert spark.conf.get(PREALLOCATE) == "false"
+    assert spark.conf.get(PREALLOCATE, None) == before
+
+
 def test_a_replay_does_not_spread_its_state_over_empty_partitions(spark, small_dir):
     before = spark.conf.get(SHUFFLE_PARTITIONS)
     spark.conf.set(SHUFFLE_PARTITIONS, "40")

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from itertools import islice
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -28,6 +29,7 @@ ARRIVAL_CHANGES = "at timestamp, change int, batch_time long, id int, protocol s
 TOTAL_CHANGES = "protocol string, batch_time long, total long"
 PERIODS = "periods array<struct<start: bigint, last: bigint, topic: string, partition: int, offset: bigint, protocol: string>>"
 TOTALS = "batches array<struct<batch_time: bigint, n: bigint>>, before bigint, total bigint"
+ROWS_AT_ONCE = 10_000
 
 # Spark prepares a stateful step in a process that does not see files added with addPyFile,
 # so the processors travel with their code instead of an import of this module.
@@ -55,25 +57,22 @@ class ConnectedPeriods(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("periods", PERIODS)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        old = [tuple(p) for p in self.state.get()[0]] if self.state.exists() else []
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        state = self.state.get()
+        old = [tuple(p) for p in state[0]] if state else []
         new = old
-        for part in rows:
-            part = part.sort_values(["batch_time", "topic", "partition", "offset"]).drop_duplicates("batch_time")
-            protocols = [None if pd.isna(p) else p for p in part["protocol"]]
-            columns = (part["batch_time"].tolist(), part["topic"].tolist(), part["partition"].tolist(), part["offset"].tolist(), protocols)
-            new = joined_periods([*new, *((t, t, *rest) for t, *rest in zip(*columns))], self.timeout)
+        while part := [(now, now, topic, partition, offset, protocol) for _, now, _, protocol, topic, partition, offset in islice(rows, ROWS_AT_ONCE)]:
+            new = joined_periods([*new, *part], self.timeout)
         if not old:
             self.handle.registerTimer((new[-1][1] + self.timeout + 1) * 1000)
         self.state.update((new,))
         arrivals = lambda periods: {(p[0], *p[2:]) for p in periods}
         changes = [(-1, a) for a in arrivals(old) - arrivals(new)] + [(1, a) for a in arrivals(new) - arrivals(old)]
-        yield pd.DataFrame(
-            [(pd.Timestamp(a[0], unit="s", tz="UTC"), change, a[0], key[0], a[4], a[1], a[2], a[3]) for change, a in changes],
-            columns=["at", "change", "batch_time", "id", "protocol", "topic", "partition", "offset"],
-        )
+        for change, (start, topic, partition, offset, protocol) in changes:
+            at = datetime.fromtimestamp(start, timezone.utc)
+            yield Row(at=at, change=change, batch_time=start, id=key[0], protocol=protocol, topic=topic, partition=partition, offset=offset)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs()
         open_periods = [tuple(p) for p in self.state.get()[0] if (p[1] + self.timeout + 1) * 1000 > now]
         if open_periods:
@@ -107,9 +106,7 @@ class ProtocolTotals(StatefulProcessor):
         self.state = handle.getValueState("totals", TOTALS)
 
     def _read(self) -> tuple[dict[int, int], int | None, int]:
-        if not self.state.exists():
-            return {}, None, 0
-        batches, before, total = self.state.get()
+        batches, before, total = self.state.get() or ([], None, 0)
         return {b[0]: b[1] for b in batches}, before, total
 
     def _keep(self, batches: dict[int, int], before: int | None, total: int, watermark_s: int) -> None:
@@ -119,22 +116,22 @@ class ProtocolTotals(StatefulProcessor):
             before, total = max(running_totals(closed, before, total, self.timeout).items())
         self.state.update(([(t, n) for t, n in sorted(batches.items()) if t not in closed], before, total))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         batches, before, total = self._read()
         if not self.state.exists():
             self.handle.registerTimer(timerValues.getCurrentWatermarkInMs() + (self.timeout + 1) * 1000)
         old = running_totals(batches, before, total, self.timeout)
-        for part in rows:
-            for now, change in part.groupby("batch_time")["change"].sum().items():
-                batches[int(now)] = batches.get(int(now), 0) + int(change)
+        for row in rows:
+            batches[row.batch_time] = batches.get(row.batch_time, 0) + row.change
         batches = {t: n for t, n in batches.items() if n}
         new = running_totals(batches, before, total, self.timeout)
         self._keep(batches, before, total, timerValues.getCurrentWatermarkInMs() // 1000)
         protocol = key[0][1:] if key[0] else None
-        changed = [(protocol, t, new.get(t, 0)) for t in sorted(old.keys() | new.keys()) if old.get(t) != new.get(t)]
-        yield pd.DataFrame(changed, columns=["protocol", "batch_time", "total"])
+        for now in sorted(old.keys() | new.keys()):
+            if old.get(now) != new.get(now):
+                yield Row(protocol=protocol, batch_time=now, total=new.get(now, 0))
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         batches, before, total = self._read()
         last = max([*batches, *([] if before is None else [before])], default=0)
         now = timerValues.getCurrentWatermarkInMs()
@@ -156,11 +153,11 @@ def arrival_changes(readings: DataFrame, lateness_s: int, width_s: int = BATCH_W
     return (
         rows.withWatermark("at", f"{lateness_s + width_s} seconds")
         .groupBy("id")
-        .transformWithStateInPandas(ConnectedPeriods(device_timeout_s), ARRIVAL_CHANGES, "Append", "EventTime", eventTimeColumnName="at")
+        .transformWithState(ConnectedPeriods(device_timeout_s), ARRIVAL_CHANGES, "Append", "EventTime", eventTimeColumnName="at")
     )
 
 
 def total_changes(arrivals: DataFrame, protocol_timeout_s: int = PROTOCOL_TIMEOUT_S) -> DataFrame:
     """Running totals per protocol and batch that changed arrivals change."""
     keyed = arrivals.withColumn("key", F.coalesce(F.concat(F.lit("p"), "protocol"), F.lit("")))
-    return keyed.groupBy("key").transformWithStateInPandas(ProtocolTotals(protocol_timeout_s), TOTAL_CHANGES, "Append", "EventTime")
+    return keyed.groupBy("key").transformWithState(ProtocolTotals(protocol_timeout_s), TOTAL_CHANGES, "Append", "EventTime")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from helpers import T0, envelopes
 from trackflow.functions.decode import decode_readings
 from trackflow.operators import presence as P
+from trackflow.operators.lineage import archive_project
 from trackflow.plans import steps, streams
 from trackflow.schemas import ARCHIVE_COLUMNS
 from trackflow.streaming.archiver import LogArchiver
@@ -159,6 +160,20 @@ def test_a_repeated_trigger_archives_nothing_twice(spark, scratch, monkeypatch):
     assert archiver.read_ledger().agg(F.sum("records")).first()[0] == 60
 
 
+def test_a_trigger_reads_its_offsets_once_and_leaves_readings_in_place(spark, scratch, monkeypatch):
+    seen = []
+    monkeypatch.setattr("trackflow.streaming.archiver.archive_project", lambda df: seen.append(df) or archive_project(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        LogArchiver(spark, scratch).write_trigger(envelopes(spark, made_up_log(30)), 0)
+        plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "FileScan" not in plan
+
+
 def readings_of(spark, rows):
     return decode_readings(envelopes(spark, rows)).withColumnRenamed("partition", "kafkaPartition").collect()
 

@@ -32,6 +32,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 ARCHIVED = T.StructType([*ARCHIVE.fields, T.StructField("trigger_id", T.LongType())])
 RANGES = "topic string, partition int, batch_time long, from_offset long, until_offset long, records long, accepted long, trigger_id long"
+OFFSETS = "topic string, partition int, fromOffset long, untilOffset long"
 QUARANTINED = "topic string, partition int, offset long, value binary, reason string, trigger_id long"
 
 
@@ -67,11 +68,12 @@ class LogArchiver:
             path = f"{self.out}/ranges/trigger_id={trigger}"
             ranges.write.mode("overwrite").parquet(path)
             read = self.spark.read.schema(RANGES).parquet(path).groupBy("topic", "partition")
-            consumed = read.agg(F.min("from_offset").alias("fromOffset"), F.max("until_offset").alias("untilOffset"), F.sum("accepted").alias("accepted"))
-            accepted = consumed.agg(F.sum("accepted")).first()[0]
-            if accepted is None:
+            consumed = read.agg(F.min("from_offset"), F.max("until_offset"), F.sum("accepted")).collect()  # a row per partition of the log
+            if not consumed:
                 return
-            readings = rows.filter("reject_reason IS NULL").join(consumed.drop("accepted"), ["topic", "partition"])
+            accepted = sum(row[-1] for row in consumed)
+            offsets = self.spark.createDataFrame([row[:-1] for row in consumed], OFFSETS)
+            readings = rows.filter("reject_reason IS NULL").join(F.broadcast(offsets), ["topic", "partition"])
             if accepted:
                 # One file per partition and trigger, or more for partitions that several tasks read.
                 with_trigger = archive_project(readings).withColumn("trigger_id", F.lit(trigger))

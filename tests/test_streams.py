@@ -16,7 +16,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from helpers import T0, envelopes
-from trackflow.functions.decode import decode_readings
+from trackflow.functions.decode import decode_readings, decode_values, rejected_records
 from trackflow.operators import presence as P
 from trackflow.operators.lineage import archive_project
 from trackflow.plans import steps, streams
@@ -174,6 +174,23 @@ def test_a_trigger_reads_its_offsets_once_and_leaves_readings_in_place(spark, sc
     assert "FileScan" not in plan
 
 
+def test_a_trigger_keeps_only_what_it_writes(spark, scratch, monkeypatch):
+    kept = []
+
+    def look(rows):
+        kept.append((set(rows.columns), rows.filter("reject_reason IS NULL AND value IS NOT NULL").count()))
+        return rejected_records(rows)
+
+    monkeypatch.setattr("trackflow.streaming.archiver.rejected_records", look)
+    rows = made_up_log(40)
+    archiver = LogArchiver(spark, scratch)
+    archiver.write_trigger(envelopes(spark, rows), 0)
+    assert not kept[0][0] & {"key", "timestampType", "metaData"} and kept[0][1] == 0
+    want = rejected_records(decode_values(envelopes(spark, rows))).collect()
+    assert None in {r.value for r in want} and len({r.value for r in want}) > 1
+    assert Counter(archiver.read_quarantine().drop("trigger_id").collect()) == Counter(want)
+
+
 def readings_of(spark, rows):
     return decode_readings(envelopes(spark, rows)).withColumnRenamed("partition", "kafkaPartition").collect()
 

@@ -57,7 +57,9 @@ class LogArchiver:
             return
         trigger = self.run * TRIGGERS_PER_RUN + batch_id
         decoded = decode_values(batch).withColumn("batch_time", batch_time("timestamp", self.width_s))
-        rows = decoded.withColumn("trigger_id", F.lit(trigger)).persist(StorageLevel.DISK_ONLY)
+        # Kept on disk for the three writes below, which need the raw value of rejected records only.
+        value = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+        rows = decoded.withColumn("value", value).drop("key", "timestampType", "metaData").persist(StorageLevel.DISK_ONLY)
         try:
             ranges = rows.groupBy("topic", "partition", "batch_time").agg(
                 F.min("offset").alias("from_offset"),
